@@ -13,7 +13,7 @@ A row goes to the left child when its feature value is ``<= threshold``
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -245,3 +245,23 @@ def leaf_rules(tree: Tree) -> list[tuple[int, int, str, float]]:
         stack.append((node.left, d + 1, conds + [left]))
         stack.append((node.right, d + 1, conds + [right]))
     return sorted(out)
+
+
+def depth_predictions_sql(tree: Tree, depths: Sequence[int], feature_map: Mapping[str, str]) -> str:
+    """SQL giving a row's predictions with the tree cut at each of ``depths``.
+
+    Cutting a greedily grown tree at depth d turns the nodes at depth d into
+    leaves; a row's prediction is then that of the deepest node on its path
+    not below d.  One expression yields every cut at once.
+    """
+
+    def walk(node_id: int, path: tuple[float, ...]) -> str:
+        node = tree[node_id]
+        path = path + (node.prediction,)
+        if node.is_leaf:
+            preds = [_double(path[min(d, len(path) - 1)]) for d in depths]
+            return f"array({', '.join(preds)})"
+        return (f"CASE WHEN {condition_sql(node, feature_map)} THEN {walk(node.left, path)} "
+                f"ELSE {walk(node.right, path)} END")
+
+    return walk(0, ())

@@ -25,7 +25,9 @@ from berth.layout import KEY, PASSENGER_SCHEMA
 
 # One CSV field: either a quoted field (doubled quotes inside) or any run of
 # non-comma characters; each field is preceded by the line start or a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# Possessive quantifiers keep the matcher from recursing once per character,
+# so fields of several kilobytes parse in constant stack.
+FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 
 # The byte-order mark some delivering systems put at the start of a file.
 BOM = "\ufeff"
