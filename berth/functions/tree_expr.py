@@ -100,7 +100,12 @@ def _double(value: float | None) -> str:
 
 
 def condition_sql(node: Node, feature_map: Mapping[str, str]) -> str:
-    """SQL text of the test sending a row to the left child."""
+    """SQL text of the test sending a row to the left child.
+
+    An internal node without a split sends every row right.
+    """
+    if node.feature is None or (node.threshold is None and node.categories is None):
+        return "FALSE"
     if node.feature not in feature_map:
         raise KeyError(f"tree splits on unknown feature {node.feature!r}")
     col = _ident(feature_map[node.feature])
@@ -236,14 +241,17 @@ def leaf_rules(tree: Tree) -> list[tuple[int, int, str, float]]:
         if node.is_leaf:
             out.append((node.node_id, d, " AND ".join(conds) if conds else "TRUE", node.prediction))
             continue
-        if node.threshold is not None:
+        if node.feature is None or (node.threshold is None and node.categories is None):
+            # No split: every row goes right, none left.
+            left, right = ["FALSE"], []
+        elif node.threshold is not None:
             t = fmt_threshold(node.threshold)
-            left, right = f"{node.feature} <= {t}", f"{node.feature} > {t}"
+            left, right = [f"{node.feature} <= {t}"], [f"{node.feature} > {t}"]
         else:
             cats = ", ".join(node.categories or ())
-            left, right = f"{node.feature} IN ({cats})", f"{node.feature} NOT IN ({cats})"
-        stack.append((node.left, d + 1, conds + [left]))
-        stack.append((node.right, d + 1, conds + [right]))
+            left, right = [f"{node.feature} IN ({cats})"], [f"{node.feature} NOT IN ({cats})"]
+        stack.append((node.left, d + 1, conds + left))
+        stack.append((node.right, d + 1, conds + right))
     return sorted(out)
 
 

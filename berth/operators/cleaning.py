@@ -164,13 +164,12 @@ def impute_and_trim(df: DataFrame, impute: Sequence[str], trim: str, upper_q: fl
     reach the driver and go back into the plan as literals.
     """
     medians = {c: exact_quantile(df, c, 0.5)[0] for c in impute}
-    filled = df
     flag_col = F.lit(False)
     for c in impute:
-        present = is_present(df, c)
-        flag_col = flag_col | ~present
-        filled = filled.withColumn(c, F.when(present, F.col(c)).otherwise(F.lit(medians[c])))
-    filled = filled.withColumn(flag, flag_col)
+        flag_col = flag_col | ~is_present(df, c)
+    filled = df.withColumn(flag, flag_col)
+    for c in impute:
+        filled = filled.withColumn(c, F.when(is_present(df, c), F.col(c)).otherwise(F.lit(medians[c])))
     bound, _ = exact_quantile(filled, trim, upper_q)
     if bound is not None:
         filled = filled.where(F.col(trim) <= F.lit(bound))

@@ -24,10 +24,11 @@ from pyspark.sql import types as T
 from berth.layout import KEY, PASSENGER_SCHEMA
 
 # One CSV field: either a quoted field (doubled quotes inside) or any run of
-# non-comma characters; each field is preceded by the line start or a comma.
-# Possessive quantifiers keep the matcher from recursing once per character,
-# so fields of several kilobytes parse in constant stack.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# non-comma characters, each preceded by a comma (a comma is put before the
+# line, so an empty first field still yields a match).  Possessive
+# quantifiers keep the matcher from recursing once per character, so fields
+# of several kilobytes parse in constant stack.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 # The byte-order mark some delivering systems put at the start of a file.
 BOM = "\ufeff"
@@ -41,7 +42,7 @@ def clean_line(line: str | Column = "line") -> Column:
 
 def split_fields(text: Column) -> Column:
     """Array of field values; empty unquoted fields become null."""
-    raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
     def unquote(x: Column) -> Column:
         quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
