@@ -85,7 +85,7 @@ def drop_tables(spark: SparkSession, database: str, tables: Iterable[str],
     if not spark.catalog.databaseExists(database):
         return dropped
     for table in tables:
-        if spark.catalog.tableExists(table, database):
+        if spark.catalog.tableExists(f"{quote_ident(database)}.{quote_ident(table)}"):
             dropped.append(table)
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
     remaining = spark.catalog.listTables(database)
