@@ -46,6 +46,52 @@ def order_blocks(df: DataFrame, order: str, block_rows: int = BLOCK_ROWS, out: s
     return bucketed.drop(tmp)
 
 
+def running_many(df: DataFrame, keys: Sequence[str], order: str, specs: Sequence[dict],
+                 block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Several running aggregates within ``keys`` along ``order`` over shared blocks.
+
+    Each spec is ``dict(value=..., how='sum'|'max'|'min', out=..., inclusive=True,
+    reverse=False)``: ``inclusive`` counts the current row, ``reverse`` runs
+    from the largest ``order`` down (a suffix aggregate).  ``order`` must be
+    unique within a key.  One block assignment, one block-total aggregation
+    and one join back serve every spec.
+    """
+    keys = list(keys)
+    staged = df
+    for i, spec in enumerate(specs):
+        value = spec["value"]
+        staged = staged.withColumn(f"_v{i}", F.col(value) if isinstance(value, str) else value)
+    staged = order_blocks(staged, order, block_rows)
+    totals_aggs, local_cols = [], []
+    for i, spec in enumerate(specs):
+        agg = _AGG[spec.get("how", "sum")]
+        ordering = F.col(order).desc() if spec.get("reverse") else F.col(order).asc()
+        frame_end = Window.currentRow if spec.get("inclusive", True) else -1
+        local_w = (Window.partitionBy(*keys, "_block").orderBy(ordering)
+                   .rowsBetween(Window.unboundedPreceding, frame_end))
+        local_cols.append(agg(f"_v{i}").over(local_w).alias(f"_l{i}"))
+        totals_aggs.append(agg(f"_v{i}").alias(f"_t{i}"))
+    with_local = staged.select("*", *local_cols)
+    totals = staged.groupBy(*keys, "_block").agg(*totals_aggs)
+    offsets = []
+    for i, spec in enumerate(specs):
+        agg = _AGG[spec.get("how", "sum")]
+        block_order = F.col("_block").desc() if spec.get("reverse") else F.col("_block").asc()
+        prev_w = Window.partitionBy(*keys).orderBy(block_order).rowsBetween(Window.unboundedPreceding, -1)
+        offsets.append(agg(f"_t{i}").over(prev_w).alias(f"_o{i}"))
+    offsets_df = totals.select(*keys, "_block", *offsets)
+    joined = with_local.join(offsets_df, [*keys, "_block"], "left")
+    outs = []
+    for i, spec in enumerate(specs):
+        how = spec.get("how", "sum")
+        result = _combine(how, F.col(f"_l{i}"), F.col(f"_o{i}"))
+        if how == "sum":
+            result = result.cast("bigint")
+        outs.append(result.alias(spec["out"]))
+    drop = [c for c in joined.columns if c.startswith(("_v", "_l", "_o")) and c[2:].isdigit()] + ["_block"]
+    return joined.select(*[c for c in joined.columns if c not in drop], *outs)
+
+
 def running(df: DataFrame, keys: Sequence[str], order: str, value: str | Column, how: str = "sum",
             out: str = "running", inclusive: bool = True, reverse: bool = False,
             block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -54,21 +100,5 @@ def running(df: DataFrame, keys: Sequence[str], order: str, value: str | Column,
     ``inclusive`` counts the current row; ``reverse`` runs from the largest
     ``order`` down (a suffix aggregate).  ``order`` must be unique within a key.
     """
-    keys = list(keys)
-    val = F.col(value) if isinstance(value, str) else value
-    agg = _AGG[how]
-    staged = order_blocks(df.withColumn("_v", val), order, block_rows)
-    ordering = F.col(order).desc() if reverse else F.col(order).asc()
-    frame_end = Window.currentRow if inclusive else -1
-    local_w = (Window.partitionBy(*keys, "_block").orderBy(ordering)
-               .rowsBetween(Window.unboundedPreceding, frame_end))
-    with_local = staged.withColumn("_local", agg("_v").over(local_w))
-    block_order = F.col("_block").desc() if reverse else F.col("_block").asc()
-    totals = staged.groupBy(*keys, "_block").agg(agg("_v").alias("_t"))
-    prev_w = Window.partitionBy(*keys).orderBy(block_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", agg("_t").over(prev_w)).drop("_t")
-    joined = with_local.join(offsets, [*keys, "_block"], "left")
-    result = _combine(how, F.col("_local"), F.col("_off"))
-    if how == "sum":
-        result = result.cast("bigint")
-    return joined.withColumn(out, result).drop("_v", "_local", "_off", "_block")
+    spec = {"value": value, "how": how, "out": out, "inclusive": inclusive, "reverse": reverse}
+    return running_many(df, keys, order, [spec], block_rows)

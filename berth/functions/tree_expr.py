@@ -168,10 +168,34 @@ def node_frame(spark: SparkSession, trees: Mapping[int, Tree]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+# Above this many nodes in total, many-tree scoring walks a broadcast node
+# table instead of compiling every tree into the projection, so the plan
+# size stays bounded.
+EXPRESSION_NODES = 20_000
+
+
 def score_many(df: DataFrame, trees: Mapping[int, Tree], feature_map: Mapping[str, str],
                keep: Iterable[str]) -> DataFrame:
     """Score every row with every tree: one output row per (row, tree).
 
+    Each row carries one array with every tree's leaf struct, computed by the
+    compiled trees and expanded in the same stage, so a following
+    aggregation merges partially before any shuffle.
+    """
+    keep = list(keep)
+    if sum(len(t) for t in trees.values()) > EXPRESSION_NODES:
+        return score_many_by_join(df, trees, feature_map, keep)
+    entries = ", ".join(
+        f"named_struct('artifact_id', CAST({int(a)} AS BIGINT), 's', {compile_tree_sql(t, feature_map)})"
+        for a, t in sorted(trees.items()))
+    expanded = df.select(*keep, F.expr(f"inline(array({entries}))"))
+    return expanded.select(*keep, "artifact_id", *[F.col(f"s.{f}").alias(f) for f in LEAF_FIELDS])
+
+
+def score_many_by_join(df: DataFrame, trees: Mapping[int, Tree], feature_map: Mapping[str, str],
+                       keep: Iterable[str]) -> DataFrame:
+    """Score every row with every tree by walking a broadcast node table.
+
     Each row is paired with every tree id (a fixed fan-out: the number of
     trees), then walks down one level per step through a broadcast join with
     the node table.  The node table is model-sized (checked when loaded), so
@@ -183,14 +207,11 @@ def score_many(df: DataFrame, trees: Mapping[int, Tree], feature_map: Mapping[st
         for n in t.values():
             if not n.is_leaf and (n.left not in t or n.right not in t):
                 raise ValueError("tree refers to a missing node")
-            if n.feature is not None and n.feature not in feature_map:
-                raise KeyError(f"tree splits on unknown feature {n.feature!r}")
     levels = max((depth(t) for t in trees.values()), default=0)
     nodes = F.broadcast(node_frame(df.sparkSession, trees))
     inputs = sorted(set(feature_map.values()))
     ids = F.array(*[F.lit(int(a)).cast("bigint") for a in sorted(trees)])
-    cur = df.select(*keep, *[F.col(c).alias(f"_f_{c}") for c in inputs if c not in keep],
-                    *[F.col(c).alias(f"_f_{c}") for c in inputs if c in keep],
+    cur = df.select(*keep, *[F.col(c).alias(f"_f_{c}") for c in inputs],
                     F.explode(ids).alias("artifact_id")).withColumn("_node", F.lit(0))
     num = F.lit(None).cast("double")
     txt = F.lit(None).cast("string")

@@ -43,14 +43,21 @@ def dedupe(events: DataFrame) -> DataFrame:
 def annotate(events: DataFrame) -> DataFrame:
     """Each event with ``n_registered`` (registrations of its name up to and
     including it), ``next_model_delete`` (seq of the next delete_model of its
-    name after it) and ``stage_name`` (canonical stage)."""
-    ev = dedupe(events).select("seq", "name", "action", "version", "stage", "source")
-    ev = scan.running(ev, ["name"], "seq", (F.col("action") == "register").cast("long"),
-                      how="sum", out="n_registered")
-    ev = scan.running(ev, ["name"], "seq",
-                      F.when(F.col("action") == "delete_model", F.col("seq")),
-                      how="min", out="next_model_delete", inclusive=False, reverse=True)
-    return ev.withColumn("stage_name", canonical_stage("stage"))
+    name after it), ``event_rank`` (its position among its name's events) and
+    ``stage_name`` (canonical stage).
+
+    The distinct events and the annotated result are checkpointed (written to
+    the checkpoint folder), so the several joins that replay the log read
+    materialized rows instead of recomputing the running aggregates.
+    """
+    ev = dedupe(events).select("seq", "name", "action", "version", "stage", "source").checkpoint()
+    ev = scan.running_many(ev, ["name"], "seq", [
+        {"value": (F.col("action") == "register").cast("long"), "how": "sum", "out": "n_registered"},
+        {"value": F.when(F.col("action") == "delete_model", F.col("seq")), "how": "min",
+         "out": "next_model_delete", "inclusive": False, "reverse": True},
+        {"value": F.lit(1).cast("long"), "how": "sum", "out": "event_rank"},
+    ])
+    return ev.withColumn("stage_name", canonical_stage("stage")).checkpoint()
 
 
 def registrations(annotated: DataFrame) -> DataFrame:
@@ -144,8 +151,7 @@ def production_timeline(annotated: DataFrame, life: DataFrame, stage: str = "Pro
     Work is O(events x levels) with equi-joins only: no per-name window over
     raw events and no pairing of events with intervals.
     """
-    ev = scan.running(annotated.select("seq", "name", "action"), ["name"], "seq", F.lit(1).cast("long"),
-                      how="sum", out="r")
+    ev = annotated.select("seq", "name", "action", F.col("event_rank").alias("r"))
     moves = valid_transitions(annotated, life).select("name", "version", "seq", "stage_name")
     moves = scan.running(moves, ["name", "version"], "seq", F.col("seq"), how="min",
                          out="next_move", inclusive=False, reverse=True)
