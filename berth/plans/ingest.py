@@ -24,11 +24,15 @@ def first_file(lines: DataFrame) -> str:
 
 
 def csv_scan(spark: SparkSession, base: str, file_name: str | None = None) -> DataFrame:
-    """Write one delivered file out as CSV text and read it with the passenger schema."""
+    """Write one delivered file out as CSV text and read it with the passenger schema.
+
+    The schema is given, so the header line only names columns; it is left
+    out of the written records and every part reads without a header.
+    """
     lines = _lines(spark, base)
     name = file_name or first_file(lines)
     path = delivered_csv.write_delivered_file(lines, name, f"{run_folder(spark, 'csv')}/file")
-    return delivered_csv.csv_scan(spark, path, layout.PASSENGER_SCHEMA)
+    return delivered_csv.csv_scan(spark, path, layout.PASSENGER_SCHEMA, header=False)
 
 
 def ingest_manifest_files(spark: SparkSession, base: str) -> DataFrame:

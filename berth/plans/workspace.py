@@ -57,8 +57,9 @@ def retire_model(events: DataFrame, name: str, start_seq: int) -> DataFrame:
     """Registry events that archive, then delete, every live version of ``name``."""
     annotated = registry.annotate(events)
     live = registry.live_versions(registry.lifecycle(annotated)).where(F.col("name") == name)
-    order = Window.orderBy("version")
-    steps = live.select("name", "version").withColumn("_i", F.row_number().over(order) - 1)
+    # Versions of a name are distinct integers from 1, so each gets its own two
+    # seq values without numbering the rows through a single window.
+    steps = live.select("name", "version").withColumn("_i", F.col("version").cast("bigint") - 1)
     archive = steps.select((F.lit(start_seq) + 2 * F.col("_i")).cast("bigint").alias("seq"), "name",
                            F.lit("transition").alias("action"), F.col("version"),
                            F.lit("Archived").alias("stage"), F.lit(None).cast("string").alias("source"))

@@ -146,21 +146,22 @@ def file_audit(lines: DataFrame, schema: T.StructType = PASSENGER_SCHEMA, key: s
     )
 
 
-def write_delivered_file(lines: DataFrame, file_name: str, path: str) -> str:
-    """Write one delivered file back out as CSV text, lines in ``line_no`` order.
-
-    A repeated (file_name, line_no) is written once.  One delivered file is
-    one output file, as it was delivered.
+def write_delivered_file(lines: DataFrame, file_name: str, path: str, lines_per_part: int = 2_000_000) -> str:
+    """Write one delivered file's records back out as CSV text, in ``line_no`` order.
+
+    A repeated (file_name, line_no) is written once.  The header (line 1) is
+    left out, so the folder reads back with the schema given and no header
+    line in any part; records are range-partitioned by line number into
+    ordered part files of about ``lines_per_part`` lines, so a large file is
+    written by many tasks.
     """
-    one = (
-        lines.where(F.col("file_name") == file_name)
-        .dropDuplicates(["line_no"])
-        .select("line_no", clean_line("line").alias("value"))
-        .repartition(1)
-        .sortWithinPartitions("line_no")
-        .select("value")
-    )
-    one.write.mode("overwrite").text(path)
+    one = (lines.where(F.col("file_name") == file_name).dropDuplicates(["line_no"])
+           .where(F.col("line_no") > 1)
+           .select("line_no", clean_line("line").alias("value")))
+    n = one.count()
+    parts = max(1, -(-n // lines_per_part))
+    (one.repartitionByRange(parts, "line_no").sortWithinPartitions("line_no").select("value")
+     .write.mode("overwrite").text(path))
     return path
 
 

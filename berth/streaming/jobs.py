@@ -204,8 +204,16 @@ def stream_score_with_registry(spark: SparkSession, base: str, model: str = "sur
         except Exception:
             return events
 
+    resolved: dict[tuple, tuple[int, int]] = {}
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        version, artifact = serving.production_artifact(current_events(), runs, model)
+        # The registry is append-only, so its row count and largest seq identify
+        # its state; the production pick is replayed only when that changes.
+        stamp = tuple(current_events().agg(F.count(F.lit(1)), F.max("seq")).first())
+        if stamp not in resolved:
+            resolved.clear()
+            resolved[stamp] = serving.production_artifact(current_events(), runs, model)
+        version, artifact = resolved[stamp]
         if artifact not in cache:
             cache.update(tree_expr.load_trees(nodes, [artifact]))
         if artifact not in cache:

@@ -50,8 +50,8 @@ def test_csv_scan_reads_written_file(spark, tmp_path):
     header = ",".join(layout.PASSENGER_COLUMNS)
     lines = [(1, header), (2, '7,1,2,"Doe, J",female,NaN,0,0,T,oops,,Q'), (3, "8,0,3,Short,male")]
     df = spark.createDataFrame([("g.csv", n, s) for n, s in lines] * 2, "file_name string, line_no long, line string")
-    path = delivered_csv.write_delivered_file(df, "g.csv", str(tmp_path / "g"))
-    rows = delivered_csv.csv_scan(spark, path).orderBy("PassengerId").collect()
+    path = delivered_csv.write_delivered_file(df, "g.csv", str(tmp_path / "g"), lines_per_part=1)
+    rows = delivered_csv.csv_scan(spark, path, header=False).orderBy("PassengerId").collect()
     assert len(rows) == 2
     assert rows[0].Name == "Doe, J" and rows[0].Fare is None and rows[0].Embarked == "Q"
     assert rows[1].Sex == "male" and rows[1].Age is None
