@@ -236,3 +236,21 @@ def test_deep_tree_cut_predicts_like_shallow_fit(spark):
         expr = F.expr(tree_expr.depth_predictions_sql(deep, [depth], fmap))
         cut = {r.PassengerId: r.p[0] for r in test.select(layout.KEY, expr.alias("p")).collect()}
         assert cut == direct
+
+
+def test_saved_pipeline_scores_identically(spark):
+    from pyspark.ml import PipelineModel
+
+    from berth.operators import mllib_trees
+    base = dataset("sf0.001")
+    clean = modeling.model_rows(common.clean_raw(common.passengers(spark, base, [layout.KEY] + layout.REQUIRED)))
+    model = modeling.fit_tree(common.train_part(clean), 3, 32)
+    path = f"{spark.conf.get('spark.checkpoint.dir')}/saved_pipeline"
+    nodes = mllib_trees.node_rows(spark, model, modeling.NUMERIC + modeling.CATEGORICAL, path)
+    loaded = PipelineModel.load(path)
+    before = {r.PassengerId: (r.prediction, tuple(r.probability)) for r in model.transform(clean).collect()}
+    after = {r.PassengerId: (r.prediction, tuple(r.probability)) for r in loaded.transform(clean).collect()}
+    assert before == after
+    as_rows = {r.PassengerId: r.prediction
+               for r in modeling.scored_by_tree(clean, mllib_trees.as_tree(nodes)).collect()}
+    assert as_rows == {k: v[0] for k, v in before.items()}
