@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from berth.functions import scan
 from berth.layout import STAGES
+from berth.session import cut_lineage
 
 
 def canonical_stage(col: str | Column = "stage") -> Column:
@@ -50,14 +51,14 @@ def annotate(events: DataFrame) -> DataFrame:
     the checkpoint folder), so the several joins that replay the log read
     materialized rows instead of recomputing the running aggregates.
     """
-    ev = dedupe(events).select("seq", "name", "action", "version", "stage", "source").checkpoint()
+    ev = cut_lineage(dedupe(events).select("seq", "name", "action", "version", "stage", "source"))
     ev = scan.running_many(ev, ["name"], "seq", [
         {"value": (F.col("action") == "register").cast("long"), "how": "sum", "out": "n_registered"},
         {"value": F.when(F.col("action") == "delete_model", F.col("seq")), "how": "min",
          "out": "next_model_delete", "inclusive": False, "reverse": True},
         {"value": F.lit(1).cast("long"), "how": "sum", "out": "event_rank"},
     ])
-    return ev.withColumn("stage_name", canonical_stage("stage")).checkpoint()
+    return cut_lineage(ev.withColumn("stage_name", canonical_stage("stage")))
 
 
 def registrations(annotated: DataFrame) -> DataFrame:

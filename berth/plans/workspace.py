@@ -40,9 +40,9 @@ def drop_tables(spark: SparkSession, base: str) -> DataFrame:
     tables.create_database(spark, db, run_folder(spark, "drop"))
     raw = common.passengers(spark, base)
     clean, _ = common.clean_passengers(raw)
-    tables.table_write(raw, "titanic", db)
-    tables.table_write(clean, "titanic_clean", db)
-    names = ["titanic", "titanic_clean", "titanic_missing"]
+    tables.table_write(raw, "passengers_raw", db)
+    tables.table_write(clean, "passengers_clean", db)
+    names = ["passengers_raw", "passengers_clean", "passengers_missing"]
     first = tables.drop_tables(spark, db, names)
     second = tables.drop_tables(spark, db, names)
     rows = [(db, t, t in first, t in second, spark.catalog.databaseExists(db)) for t in names]
@@ -79,8 +79,8 @@ def teardown_workspace(spark: SparkSession, base: str, model: str = "survival-cl
     db = users.orderBy("user_id").select("database").first()["database"]
     root = run_folder(spark, "workspace")
     tables.create_database(spark, db, f"{root}/{db}.db")
-    tables.table_write(common.passengers(spark, base, [layout.KEY, layout.LABEL]), "titanic", db)
-    tables.drop_tables(spark, db, ["titanic", "titanic_clean"], cascade=True)
+    tables.table_write(common.passengers(spark, base, [layout.KEY, layout.LABEL]), "passengers_raw", db)
+    tables.drop_tables(spark, db, ["passengers_raw", "passengers_clean"], cascade=True)
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

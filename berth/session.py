@@ -71,3 +71,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialize ``df`` in the checkpoint folder and return a DataFrame reading it.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    each branch reads the written rows instead of recomputing them; a lost
+    executor then recomputes from the checkpoint, not from the sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from berth import layout
 from berth.functions import tree_expr
-from berth.operators import registry
 from berth.plans import common, serving
 from berth.session import run_folder
 from berth.sources import tables
