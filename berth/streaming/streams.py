@@ -11,6 +11,7 @@ stop; only the queries started here are stopped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,38 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
+PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+DISK_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+MEMORY_PROVIDERS = {None, "", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"}
+
+
+@contextmanager
+def disk_backed_state(spark: SparkSession):
+    """Start queries with RocksDB state (kept on local disk, snapshotted to the
+    checkpoint) when the session uses the default in-memory provider.
+
+    Deduplication and alert state grows with distinct keys; RocksDB keeps it
+    off the executor heap.  The provider is recorded in each query's
+    checkpoint, so restarts keep it whatever the session says later.
+    """
+    current = spark.conf.get(PROVIDER_KEY, None)
+    if current in MEMORY_PROVIDERS:
+        spark.conf.set(PROVIDER_KEY, DISK_PROVIDER)
+    try:
+        yield
+    finally:
+        if current in MEMORY_PROVIDERS:
+            if current:
+                spark.conf.set(PROVIDER_KEY, current)
+            else:
+                spark.conf.unset(PROVIDER_KEY)
+
+
+def _start(writer, spark: SparkSession) -> StreamingQuery:
+    with disk_backed_state(spark):
+        return writer.start()
+
+
 def append_to_source(df: DataFrame, path: str) -> str:
     """Append rows to an append-only Parquet source folder."""
     df.write.mode("append").parquet(path)
@@ -59,22 +92,24 @@ def to_files(stream: DataFrame, path: str, checkpoint: str, name: str | None = N
         writer = writer.queryName(name)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return drain(writer.start())
+    return drain(_start(writer, stream.sparkSession))
 
 
 def to_table(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Append a stream to a catalog table; the checkpoint makes restarts add no duplicates."""
-    query = (stream.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).toTable(table))
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
+              .trigger(availableNow=True))
+    with disk_backed_state(stream.sparkSession):
+        query = writer.toTable(table)
     return drain(query)
 
 
 def per_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
               mode: str = "append") -> StreamingQuery:
     """Run ``fn(batch, batch_id)`` on each micro-batch (it must be idempotent per batch id)."""
-    query = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-             .outputMode(mode).trigger(availableNow=True).start())
-    return drain(query)
+    writer = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+              .outputMode(mode).trigger(availableNow=True))
+    return drain(_start(writer, stream.sparkSession))
 
 
 def versioned_upsert_writer(path: str) -> Callable[[DataFrame, int], None]:
