@@ -3,14 +3,15 @@ small scale factor and on the odd tables (nulls, repeated rows and keys)."""
 
 import pytest
 
-from berth.plans import evaluation, ingest, monitoring, preparation, profiling, serving, tracking, workspace
+from berth.plans import (evaluation, ingest, modeling, monitoring, preparation, profiling, serving, tracking,
+                         workspace)
 from berth.plans import sql as reference_sql
 from berth.streaming import jobs as streaming_jobs
 from compare import diff, duck, rows_of_spark, rows_of_sql
 from conftest import dataset
 
 JOBS = {}
-for module in (profiling, preparation, evaluation, tracking, ingest, workspace, serving, monitoring,
+for module in (profiling, preparation, evaluation, tracking, ingest, workspace, serving, monitoring, modeling,
                streaming_jobs):
     for name in reference_sql.names():
         if hasattr(module, name):
