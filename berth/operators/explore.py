@@ -160,8 +160,12 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     return wide.select(F.inline(F.array(*rows)))
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct-count estimates with exact non-null counts, one scan."""
+def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.015) -> DataFrame:
+    """HyperLogLog++ distinct-count estimates with exact non-null counts, one scan.
+
+    The default relative standard deviation of 1.5% (8,192 registers per
+    column) keeps a 5% error bound more than four deviations away.
+    """
     wide = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"d{i}") for i, c in enumerate(columns)],
                   *[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)])
     rows = [F.struct(F.lit(c).alias("column"), F.col(f"d{i}").alias("approx_distinct"),
