@@ -38,12 +38,12 @@ def model_rows(clean: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- exact trees
 
 def _exact_models(clean: DataFrame, with_full: bool) -> DataFrame:
-    """Training rows replicated once per model they train: fold models 0-4
-    (each leaves its own fold out) and, with ``with_full``, model 5 (all rows)."""
+    """Training rows with the models each trains: fold models 0-4 (each leaves
+    its own fold out) and, with ``with_full``, model 5 (all rows)."""
     train = splits.keyed_folds(common.train_part(clean), layout.KEY, FOLDS)
     ids = list(range(FOLDS)) + ([FOLDS] if with_full else [])
     models = F.filter(F.array(*[F.lit(i) for i in ids]), lambda m: m != F.col("fold"))
-    return train.withColumn("model", F.explode(models)), train
+    return train.withColumn("model", models), train
 
 
 def shallow_tree_exact_features(spark: SparkSession, base: str, depth: int = 2) -> DataFrame:
