@@ -46,19 +46,3 @@ def parse_double(col: str | Column) -> Column:
     """Text to double; 'NaN' gives NaN, empty or unparsable text gives null."""
     c = F.col(col) if isinstance(col, str) else col
     return c.try_cast("double")
-
-
-def parse_long(col: str | Column) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("bigint")
-
-
-def parse_int(col: str | Column) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("int")
-
-
-def double_text(col: str | Column) -> Column:
-    """A double written as text in the engine's shortest form, e.g. 80.0."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast("string")

@@ -109,14 +109,6 @@ def index_categories(model: StringIndexerModel, df: DataFrame, status_col: str |
     return out
 
 
-def dictionary_rows(model: StringIndexerModel) -> list[tuple[str, str, float]]:
-    """The fitted dictionaries as (column, value, index) tuples (model-sized)."""
-    rows = []
-    for col, labels in zip(model.getInputCols(), model.labelsArray):
-        rows += [(col, value, float(i)) for i, value in enumerate(labels)]
-    return rows
-
-
 def assemble_features(df: DataFrame, columns: Sequence[str], out: str = "features",
                       as_array: bool = False) -> DataFrame:
     """Pack numeric columns into one vector in the given order.

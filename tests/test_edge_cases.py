@@ -128,3 +128,19 @@ def test_registry_latest_production_and_deletion(spark):
     assert live == {(3, "None")}
     with pytest.raises(LookupError):
         registry.latest_in_stage(life, "m")
+
+
+def test_ordered_counts_sort_nulls_first(spark):
+    df = spark.createDataFrame([(3, 0), (None, 1), (1, 1), (3, 0), (1, 0)], "Pclass int, Survived int")
+    rows = explore.ordered_counts(df, ["Pclass", "Survived"], ["Pclass"]).collect()
+    assert [r.Pclass for r in rows] == [None, 1, 1, 3]
+    assert sum(r.n for r in rows) == 5
+
+
+def test_split_without_key_is_disjoint_and_exhaustive(spark):
+    df = spark.range(0, 1000)
+    train, test = splits.train_test_split(df, (0.8, 0.2), seed=10)
+    a, b = {r.id for r in train.collect()}, {r.id for r in test.collect()}
+    assert not a & b and len(a | b) == 1000
+    keyed_train, keyed_test = splits.train_test_split(df.withColumnRenamed("id", "PassengerId"), key="PassengerId")
+    assert keyed_train.count() + keyed_test.count() == 1000
