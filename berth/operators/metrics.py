@@ -6,7 +6,9 @@ scored row never leaves its partition before being counted.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,3 +70,10 @@ def rmse_against_constant(test: DataFrame, col: str, value: float | None) -> Dat
     """n_test and the root mean squared error of predicting ``value`` for ``col``."""
     err = F.pow(F.col(col) - F.lit(value), 2)
     return test.agg(F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(err)).alias("rmse"))
+
+
+def accuracy_text(value: float | None) -> str:
+    """An accuracy rounded half up to six decimals, written like 0.791234 ('NaN' if undefined)."""
+    if value is None or math.isnan(value):
+        return "NaN"
+    return str(Decimal(repr(float(value))).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,14 +95,6 @@ def saved_model_round_trip(spark: SparkSession, base: str, artifact_id: int | No
     return scored.select(layout.KEY, "probability", "prediction")
 
 
-def accuracy_text(value: float | None) -> str:
-    """Accuracy rounded half up to six decimals, written like 0.791234 ('NaN' if undefined)."""
-    if value is None or (isinstance(value, float) and math.isnan(value)):
-        return "NaN"
-    from decimal import ROUND_HALF_UP, Decimal
-    return str(Decimal(repr(value)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP))
-
-
 def evaluate_runs(spark: SparkSession, base: str) -> DataFrame:
     """Score each saved tree on the test rows and append one run per tree to a run log."""
     models, _, scored = _scored_test(spark, base)
@@ -113,7 +103,7 @@ def evaluate_runs(spark: SparkSession, base: str) -> DataFrame:
     records = []
     for a, tree in sorted(models.items()):
         records += [(a, "param", "maxDepth", str(tree_expr.depth(tree))),
-                    (a, "metric", "accuracy", accuracy_text(acc.get(a))),
+                    (a, "metric", "accuracy", metrics.accuracy_text(acc.get(a))),
                     (a, "artifact", "model", f"artifact:{a}")]
     schema = T.StructType([T.StructField("artifact_id", T.LongType()), T.StructField("kind", T.StringType()),
                            T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])

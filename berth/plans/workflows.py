@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from berth import layout
 from berth.functions import tree_expr
 from berth.operators import history, metrics, mllib_trees, registry, splits
-from berth.plans import common, modeling, serving
+from berth.plans import common, ingest, modeling, serving
 from berth.session import run_folder
 from berth.sources import delivered_csv, tables
 from berth.streaming import streams
@@ -40,7 +41,7 @@ class Logs:
         stored = common.read(self.spark, self.base, name, columns)
         try:
             extra = self.spark.read.parquet(appended)
-        except Exception:
+        except AnalysisException:
             return stored
         return stored.unionByName(extra.select(*stored.columns))
 
@@ -83,7 +84,7 @@ def log_run(logs: Logs, run_name: str, params: dict[str, str], accuracy: float |
             artifact: int | None) -> tuple[str, DataFrame]:
     """Append one run (params, accuracy metric, model artifact) to the run log."""
     records = [("0", "param", k, v) for k, v in params.items()]
-    records.append(("0", "metric", "accuracy", accuracy_text(accuracy)))
+    records.append(("0", "metric", "accuracy", metrics.accuracy_text(accuracy)))
     if artifact is not None:
         records.append(("0", "artifact", "model", f"artifact:{artifact}"))
     schema = T.StructType([T.StructField("run", T.StringType()), T.StructField("kind", T.StringType()),
@@ -94,11 +95,6 @@ def log_run(logs: Logs, run_name: str, params: dict[str, str], accuracy: float |
     return run_id, rows
 
 
-def accuracy_text(value: float | None) -> str:
-    from berth.plans.evaluation import accuracy_text as fmt
-    return fmt(value)
-
-
 def register_and_promote(logs: Logs, name: str, run_id: str, stage: str = "Production") -> int:
     """Register the run's model as the next version of ``name`` and move it to ``stage``."""
     events = logs.registry()
@@ -187,10 +183,9 @@ def end_to_end_csv_to_predictions(spark: SparkSession, base: str) -> DataFrame:
     promote -> batch and stream predictions with the production version."""
     logs = _logs(spark, base, "end_to_end")
     db, location = common.work_database(spark, "end_to_end")
-    from berth.plans.ingest import merge_by_key
     good = delivered_csv.good_records(common.read(spark, base, "manifest_lines"))
     tables.table_write(common.passengers(spark, base), "passengers_stored", db)
-    merged = merge_by_key(tables.table_scan(spark, "passengers_stored", db), good, layout.KEY,
+    merged = ingest.merge_by_key(tables.table_scan(spark, "passengers_stored", db), good, layout.KEY,
                           ["file_name", "line_no"])
     tables.table_write(merged, "passengers_raw", db)
     raw = tables.table_scan(spark, "passengers_raw", db)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -200,7 +201,7 @@ def stream_score_with_registry(spark: SparkSession, base: str, model: str = "sur
     def current_events() -> DataFrame:
         try:
             return events.unionByName(spark.read.parquet(appended))
-        except Exception:
+        except AnalysisException:
             return events
 
     resolved: dict[tuple, tuple[int, int]] = {}
