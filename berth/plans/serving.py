@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,9 +23,8 @@ def run_artifact(runs: DataFrame, run_id: str) -> int | None:
            .dropDuplicates(["seq"]).orderBy(F.col("seq").desc()).limit(1).collect())
     if not row:
         return None
-    found = F.regexp_extract(F.lit(row[0]["value"]), ARTIFACT_PATTERN, 1)
-    text = runs.sparkSession.range(1).select(found.alias("a")).first()["a"]
-    return int(text) if text else None
+    found = re.match(ARTIFACT_PATTERN, row[0]["value"] or "")
+    return int(found.group(1)) if found else None
 
 
 def production_artifact(events: DataFrame, runs: DataFrame, model: str, stage: str = "Production") -> tuple[int, int]:
@@ -57,7 +58,8 @@ def batch_score_production_model(spark: SparkSession, base: str, model: str = "s
 
 def promote_next(spark: SparkSession, events: DataFrame, runs: DataFrame, nodes: DataFrame, model: str,
                  appended: str) -> int | None:
-    """Append a transition to Production for another live version of ``model`` with a saved tree.
+    """Promote another live version of ``model`` with a saved tree: archive the
+    current production pick, then move the chosen version to Production.
 
     Picks the largest live version that is not the current production pick
     and whose source run saved a tree.  Returns the promoted version.
@@ -83,6 +85,8 @@ def promote_next(spark: SparkSession, events: DataFrame, runs: DataFrame, nodes:
     schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("name", T.StringType()),
                            T.StructField("action", T.StringType()), T.StructField("version", T.IntegerType()),
                            T.StructField("stage", T.StringType()), T.StructField("source", T.StringType())])
-    spark.createDataFrame([(seq, model, "transition", int(row[0]["version"]), "Production", None)],
-                          schema).write.mode("append").parquet(appended)
+    events_out = [(seq + 1, model, "transition", int(row[0]["version"]), "Production", None)]
+    if current is not None:
+        events_out.insert(0, (seq, model, "transition", int(current), "Archived", None))
+    spark.createDataFrame(events_out, schema).write.mode("append").parquet(appended)
     return int(row[0]["version"])
