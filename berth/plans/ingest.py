@@ -74,16 +74,24 @@ def merge_by_key(target: DataFrame, updates: DataFrame, key: str, order: list[st
                            for c in cols])
 
 
+def upsert_into(spark: SparkSession, database: str, table: str, updates: DataFrame) -> DataFrame:
+    """Merge good delivered records into a stored raw table by PassengerId, in place.
+
+    Running it again with the same records changes nothing: each key already
+    holds its winning record.
+    """
+    merged = merge_by_key(tables.table_scan(spark, table, database), updates, layout.KEY,
+                          ["file_name", "line_no"])
+    tables.replace_table(spark, merged, table, database)
+    return tables.table_scan(spark, table, database)
+
+
 def upsert_passengers_from_manifest(spark: SparkSession, base: str) -> DataFrame:
-    """Merge good manifest records into the stored raw table by PassengerId."""
-    lines = _lines(spark, base)
-    good = delivered_csv.good_records(lines)
+    """Store the raw table, then merge the good manifest records into it by PassengerId."""
+    good = delivered_csv.good_records(_lines(spark, base))
     db, _ = common.work_database(spark, "upsert")
     tables.table_write(common.passengers(spark, base), "passengers_raw", db)
-    merged = merge_by_key(tables.table_scan(spark, "passengers_raw", db), good, layout.KEY,
-                          ["file_name", "line_no"])
-    tables.table_write(merged, "passengers_merged", db)
-    return tables.table_scan(spark, "passengers_merged", db).select(*layout.PASSENGER_COLUMNS)
+    return upsert_into(spark, db, "passengers_raw", good).select(*layout.PASSENGER_COLUMNS)
 
 
 def score_manifest_files(spark: SparkSession, base: str, artifact_id: int | None = None) -> DataFrame:

@@ -121,9 +121,10 @@ def train_and_log_models(spark: SparkSession, base: str) -> DataFrame:
     base_acc = metrics.accuracy(metrics.baseline_predict(train, test, layout.LABEL), layout.LABEL).first()["accuracy"]
     log_run(logs, "baseline_model", {"maxDepth": "0"}, base_acc, None)
     model, _, tree_acc = modeling.refit_and_test(spark, clean, 2, 32)
-    nodes = mllib_trees.node_rows(spark, model, modeling.NUMERIC + modeling.CATEGORICAL, f"{logs.root}/shallow_tree")
+    path = f"{logs.root}/shallow_tree"
+    nodes = mllib_trees.node_rows(spark, model, modeling.NUMERIC + modeling.CATEGORICAL, path)
     artifact = save_tree(logs, nodes)
-    log_run(logs, "shallow_tree", {"maxDepth": "2", "maxBins": "32"}, tree_acc, artifact)
+    log_run(logs, "shallow_tree", {"maxDepth": "2", "maxBins": "32", "path": path}, tree_acc, artifact)
     return spark.read.parquet(logs.run_log_path).select("run_name", "kind", "key", "value")
 
 
@@ -159,9 +160,11 @@ def tune_and_publish(spark: SparkSession, logs: Logs, clean: DataFrame, name: st
     depth, bins, mean = mllib_trees.best_point(grid)
     grid.unpersist()
     model, _, acc = modeling.refit_and_test(spark, clean, depth, bins)
-    nodes = mllib_trees.node_rows(spark, model, modeling.NUMERIC + modeling.CATEGORICAL, f"{logs.root}/final_tree")
+    path = f"{logs.root}/final_tree"
+    nodes = mllib_trees.node_rows(spark, model, modeling.NUMERIC + modeling.CATEGORICAL, path)
     artifact = save_tree(logs, nodes)
-    run_id, _ = log_run(logs, "final_model", {"maxDepth": str(depth), "maxBins": str(bins)}, acc, artifact)
+    run_id, _ = log_run(logs, "final_model", {"maxDepth": str(depth), "maxBins": str(bins), "path": path},
+                        acc, artifact)
     version = register_and_promote(logs, name, run_id)
     return depth, bins, mean, acc, run_id, version, artifact
 
@@ -184,11 +187,8 @@ def end_to_end_csv_to_predictions(spark: SparkSession, base: str) -> DataFrame:
     logs = _logs(spark, base, "end_to_end")
     db, location = common.work_database(spark, "end_to_end")
     good = delivered_csv.good_records(common.read(spark, base, "manifest_lines"))
-    tables.table_write(common.passengers(spark, base), "passengers_stored", db)
-    merged = ingest.merge_by_key(tables.table_scan(spark, "passengers_stored", db), good, layout.KEY,
-                          ["file_name", "line_no"])
-    tables.table_write(merged, "passengers_raw", db)
-    raw = tables.table_scan(spark, "passengers_raw", db)
+    tables.table_write(common.passengers(spark, base), "passengers_raw", db)
+    raw = ingest.upsert_into(spark, db, "passengers_raw", good)
     clean_raw = common.clean_raw(raw.select(layout.KEY, *layout.REQUIRED))
     tables.table_write(clean_raw, "passengers_clean", db)
     clean_raw = tables.table_scan(spark, "passengers_clean", db)

@@ -49,6 +49,20 @@ def table_write(df: DataFrame, name: str, database: str | None = None,
     return full
 
 
+def replace_table(spark: SparkSession, df: DataFrame, name: str, database: str | None = None) -> str:
+    """Replace a table with rows computed from it.
+
+    Parquet tables cannot be overwritten while they are read, so the rows are
+    written to a sibling table first; the old table is then dropped and the
+    new one renamed into its place.
+    """
+    staging = f"{name}__next"
+    table_write(df, staging, database)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
+    spark.sql(f"ALTER TABLE {qualified(database, staging)} RENAME TO {qualified(database, name)}")
+    return qualified(database, name)
+
+
 def table_scan(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """Read a catalog table by name."""
     return spark.read.table(qualified(database, name))

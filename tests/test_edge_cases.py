@@ -144,3 +144,21 @@ def test_split_without_key_is_disjoint_and_exhaustive(spark):
     assert not a & b and len(a | b) == 1000
     keyed_train, keyed_test = splits.train_test_split(df.withColumnRenamed("id", "PassengerId"), key="PassengerId")
     assert keyed_train.count() + keyed_test.count() == 1000
+
+
+def test_upsert_twice_changes_nothing(spark, tmp_path):
+    from berth.plans import ingest
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in layout.PASSENGER_SCHEMA.fields)
+    stored = spark.createDataFrame([(1, 0, 3, "A", "male", 20.0, 0, 0, "T1", 7.0, None, "S")] * 2
+                                   + [(2, 1, 1, "B", "female", 30.0, 1, 0, "T2", 70.0, "C1", "C")], schema)
+    updates = spark.createDataFrame(
+        [("f1.csv", 5, 1, 1, 3, "A", "male", 21.0, 0, 0, "T1", 7.0, None, "S"),
+         ("f2.csv", 2, 1, 0, 3, "A2", "male", 22.0, 0, 0, "T1", 7.0, None, "S"),
+         ("f1.csv", 9, 3, 1, 2, "C", " female", None, 0, 0, "T3", 9.0, None, "Q")],
+        "file_name string, line_no long, " + schema)
+    tables.create_database(spark, "edge_upsert_db", str(tmp_path / "db"))
+    tables.table_write(stored, "raw", "edge_upsert_db")
+    once = sorted(ingest.upsert_into(spark, "edge_upsert_db", "raw", updates).collect())
+    twice = sorted(ingest.upsert_into(spark, "edge_upsert_db", "raw", updates).collect())
+    assert once == twice
+    assert [(r.PassengerId, r.Name) for r in once] == [(1, "A2"), (2, "B"), (3, "C")]
