@@ -72,7 +72,7 @@ def promote_next(spark: SparkSession, events: DataFrame, runs: DataFrame, nodes:
     artifact = F.regexp_extract("value", ARTIFACT_PATTERN, 1)
     arts = (runs.where(F.col("kind") == "artifact").groupBy("run_id")
             .agg(F.max_by("value", "seq").alias("value"))
-            .select(F.col("run_id").alias("source"), artifact.cast("bigint").alias("artifact_id")))
+            .select(F.col("run_id").alias("source"), artifact.try_cast("bigint").alias("artifact_id")))
     saved = nodes.select("artifact_id").distinct()
     candidates = (registry.live_versions(life).where(F.col("name") == model)
                   .join(arts, "source").join(saved, "artifact_id", "left_semi"))

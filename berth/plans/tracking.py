@@ -41,7 +41,7 @@ def run_state_snapshot(spark: SparkSession, base: str) -> DataFrame:
     logged_at) at a time; each merged snapshot is written, cutting lineage."""
     log = _run_log(spark, base)
     years = [r["y"] for r in log.select(F.year("logged_at").alias("y")).distinct().orderBy("y").collect()]
-    db, location = common.work_database(spark, "snapshot")
+    db, _ = common.work_database(spark, "snapshot")
     current = seen = None
     for i, year in enumerate(years):
         increment = log.where(F.year("logged_at") == year)
@@ -99,7 +99,7 @@ def model_lineage(spark: SparkSession, base: str) -> DataFrame:
     runs = history.run_summary(_run_log(spark, base))
     artifact = F.regexp_extract("artifact", r"^artifact:(\d+)$", 1)
     runs = runs.select(F.col("run_id").alias("source"), "maxDepth", "maxBins", "accuracy",
-                       F.when(artifact != "", artifact.cast("bigint")).alias("artifact_id"))
+                       artifact.try_cast("bigint").alias("artifact_id"))
     trees = common.read(spark, base, "tree_nodes", ["artifact_id"]).distinct().withColumn("has_tree", F.lit(True))
     return (registry.live_versions(life).join(runs, "source", "left")
             .join(trees, "artifact_id", "left")

@@ -254,3 +254,13 @@ def test_saved_pipeline_scores_identically(spark):
     as_rows = {r.PassengerId: r.prediction
                for r in modeling.scored_by_tree(clean, mllib_trees.as_tree(nodes)).collect()}
     assert as_rows == {k: v[0] for k, v in before.items()}
+
+
+def test_tree_walk_by_join_matches_compiled_trees(spark):
+    base = dataset("odd")
+    models = common.trees(spark, base)
+    rows = common.clean_raw(common.passengers(spark, base, [layout.KEY] + layout.REQUIRED))
+    keep = [layout.KEY]
+    by_expr = Counter(tuple(r) for r in tree_expr.score_many(rows, models, layout.TREE_FEATURES, keep).collect())
+    by_join = Counter(tuple(r) for r in tree_expr.score_many_by_join(rows, models, layout.TREE_FEATURES, keep).collect())
+    assert by_expr == by_join
