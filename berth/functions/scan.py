@@ -18,6 +18,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from berth.session import cut_lineage
+
 BLOCK_ROWS = 2_000_000
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
@@ -47,20 +49,24 @@ def order_blocks(df: DataFrame, order: str, block_rows: int = BLOCK_ROWS, out: s
 
 
 def running_many(df: DataFrame, keys: Sequence[str], order: str, specs: Sequence[dict],
-                 block_rows: int = BLOCK_ROWS) -> DataFrame:
+                 block_rows: int = BLOCK_ROWS, materialize: bool = True) -> DataFrame:
     """Several running aggregates within ``keys`` along ``order`` over shared blocks.
 
     Each spec is ``dict(value=..., how='sum'|'max'|'min', out=..., inclusive=True,
     reverse=False)``: ``inclusive`` counts the current row, ``reverse`` runs
     from the largest ``order`` down (a suffix aggregate).  ``order`` must be
     unique within a key.  One block assignment, one block-total aggregation
-    and one join back serve every spec.
+    and one join back serve every spec.  With ``materialize`` the input is
+    checkpointed first, so sizing the blocks and computing the windows read
+    the same written rows instead of evaluating the input plan twice.
     """
     keys = list(keys)
     staged = df
     for i, spec in enumerate(specs):
         value = spec["value"]
         staged = staged.withColumn(f"_v{i}", F.col(value) if isinstance(value, str) else value)
+    if materialize:
+        staged = cut_lineage(staged)
     staged = order_blocks(staged, order, block_rows)
     totals_aggs, local_cols = [], []
     for i, spec in enumerate(specs):
@@ -94,11 +100,11 @@ def running_many(df: DataFrame, keys: Sequence[str], order: str, specs: Sequence
 
 def running(df: DataFrame, keys: Sequence[str], order: str, value: str | Column, how: str = "sum",
             out: str = "running", inclusive: bool = True, reverse: bool = False,
-            block_rows: int = BLOCK_ROWS) -> DataFrame:
+            block_rows: int = BLOCK_ROWS, materialize: bool = True) -> DataFrame:
     """Append the running ``how`` of ``value`` within ``keys`` along ``order``.
 
     ``inclusive`` counts the current row; ``reverse`` runs from the largest
     ``order`` down (a suffix aggregate).  ``order`` must be unique within a key.
     """
     spec = {"value": value, "how": how, "out": out, "inclusive": inclusive, "reverse": reverse}
-    return running_many(df, keys, order, [spec], block_rows)
+    return running_many(df, keys, order, [spec], block_rows, materialize)

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from berth.functions import scan
 from berth.functions.columns import parse_double
+from berth.session import cut_lineage
 
 LOG_COLUMNS = ["seq", "logged_at", "experiment", "run_id", "run_name", "kind", "key", "value", "step"]
 
@@ -58,18 +60,20 @@ def run_summary(log: DataFrame) -> DataFrame:
 def competition_rank(df: DataFrame, group: str, value: str, out: str = "rank") -> DataFrame:
     """Rank within ``group`` by ``value`` descending (nulls and NaN last), ties shared.
 
-    The rank of a value is 1 + the rows of its group with a better value, so it
-    is computed on distinct (group, value) counts, then joined back: the
-    window never sees more rows than there are distinct values.
+    The rank of a value is 1 + the rows of its group with a better value.  It
+    is computed on distinct (group, value) counts with a blocked running sum
+    (a group with very many distinct values is still spread over many tasks),
+    then joined back; the input is checkpointed once since both sides read it.
     """
     key = F.when(F.isnan(value), F.lit(None)).otherwise(F.col(value))
-    staged = df.withColumn("_rk", key)
+    staged = cut_lineage(df.withColumn("_rk", key))
     counts = staged.groupBy(group, "_rk").agg(F.count(F.lit(1)).alias("_n"))
-    better = (Window.partitionBy(group).orderBy(F.col("_rk").desc_nulls_last())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = counts.withColumn(out, (F.coalesce(F.sum("_n").over(better), F.lit(0)) + 1).cast("int")).drop("_n")
-    return staged.join(ranks, staged[group].eqNullSafe(ranks[group]) & staged["_rk"].eqNullSafe(ranks["_rk"]),
-                       "left").drop(ranks[group]).drop(ranks["_rk"]).drop(staged["_rk"])
+    order = F.when(F.col("_rk").isNull(), F.lit(float("inf"))).otherwise(-F.col("_rk"))
+    ranked = scan.running(counts.withColumn("_ord", order), [group], "_ord", "_n", how="sum",
+                          out="_better", inclusive=False)
+    ranks = ranked.select(group, "_rk", (F.col("_better") + 1).cast("int").alias(out))
+    return (staged.join(ranks, staged[group].eqNullSafe(ranks[group]) & staged["_rk"].eqNullSafe(ranks["_rk"]),
+                        "left").drop(ranks[group]).drop(ranks["_rk"]).drop(staged["_rk"]))
 
 
 def compare_runs(log: DataFrame) -> DataFrame:

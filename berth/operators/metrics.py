@@ -10,9 +10,11 @@ import math
 from collections.abc import Sequence
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from berth.functions import scan
+
 
 def majority_label(train: DataFrame, label: str, default: float = 0.0) -> float:
     """Most frequent label value, the smallest on a tie; ``default`` when empty.
@@ -49,15 +51,14 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), posit
     """Area under the ROC curve per group, ties counted as one half.
 
     Rows are first counted per (group, score) - for trees that is one row per
-    leaf - and the pairwise comparison is done on those counts with a running
-    sum, never on pairs of rows.
+    leaf - and the pairwise comparison is done on those counts with a blocked
+    running sum of negatives below each score, never on pairs of rows.
     """
     keys = list(by)
     is_pos = F.col(label) == positive
-    per_score = (df.groupBy(*keys, score)
+    per_score = (df.where(F.col(score).isNotNull()).groupBy(*keys, score)
                  .agg(F.count_if(is_pos).alias("p"), F.count_if(~is_pos).alias("q")))
-    below = Window.partitionBy(*keys).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("q_below", F.coalesce(F.sum("q").over(below), F.lit(0)))
+    ranked = scan.running(per_score, keys, score, "q", how="sum", out="q_below", inclusive=False)
     return (ranked.groupBy(*keys)
             .agg(F.sum("p").alias("n_pos"), F.sum("q").alias("n_neg"),
                  F.sum(F.col("p") * (F.col("q_below") + 0.5 * F.col("q"))).alias("_w"))

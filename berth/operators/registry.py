@@ -57,7 +57,7 @@ def annotate(events: DataFrame) -> DataFrame:
         {"value": F.when(F.col("action") == "delete_model", F.col("seq")), "how": "min",
          "out": "next_model_delete", "inclusive": False, "reverse": True},
         {"value": F.lit(1).cast("long"), "how": "sum", "out": "event_rank"},
-    ])
+    ], materialize=False)
     return cut_lineage(ev.withColumn("stage_name", canonical_stage("stage")))
 
 
