@@ -3,7 +3,7 @@ job needs few columns."""
 
 import pytest
 
-from berth.plans import evaluation, preparation, profiling, tracking
+from berth.plans import evaluation, preparation, profiling
 from conftest import dataset
 from test_reference_sql import JOBS
 
@@ -42,5 +42,7 @@ def test_clean_filters_reach_the_scan(spark):
 
 
 def test_run_summary_aggregates_partially(spark):
-    plan = plan_text(tracking.compare_runs(spark, dataset("sf0.001")))
-    assert "partial_max_by" in plan or "partial_max" in plan
+    from berth.operators import history
+    from berth.plans import common
+    plan = plan_text(history.run_summary(common.read(spark, dataset("sf0.001"), "run_log")))
+    assert "partial_max_by" in plan
