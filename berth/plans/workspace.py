@@ -76,7 +76,11 @@ def teardown_workspace(spark: SparkSession, base: str, model: str = "survival-cl
     Returns the versions of ``model`` still live afterwards (none).
     """
     users = user_databases(common.read(spark, base, "notebook_users", ["user_id", "user_name"]))
-    db = users.orderBy("user_id").select("database").first()["database"]
+    existing = {d.name for d in spark.catalog.listDatabases()}
+    candidates = [r["database"] for r in users.orderBy("user_id").select("database").distinct().collect()]
+    # Tear down only a database this run creates, never one another job made.
+    fresh = [d for d in candidates if d not in existing]
+    db = fresh[0] if fresh else f"workspace_{uuid.uuid4().hex[:10]}_db"
     root = run_folder(spark, "workspace")
     tables.create_database(spark, db, f"{root}/{db}.db")
     tables.table_write(common.passengers(spark, base, [layout.KEY, layout.LABEL]), "passengers_raw", db)
