@@ -77,7 +77,7 @@ def teardown_workspace(spark: SparkSession, base: str, model: str = "survival-cl
     """
     users = user_databases(common.read(spark, base, "notebook_users", ["user_id", "user_name"]))
     existing = {d.name for d in spark.catalog.listDatabases()}
-    candidates = [r["database"] for r in users.orderBy("user_id").select("database").distinct().collect()]
+    candidates = sorted(r["database"] for r in users.select("database").distinct().collect())
     # Tear down only a database this run creates, never one another job made.
     fresh = [d for d in candidates if d not in existing]
     db = fresh[0] if fresh else f"workspace_{uuid.uuid4().hex[:10]}_db"
