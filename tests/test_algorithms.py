@@ -264,3 +264,9 @@ def test_tree_walk_by_join_matches_compiled_trees(spark):
     by_expr = Counter(tuple(r) for r in tree_expr.score_many(rows, models, layout.TREE_FEATURES, keep).collect())
     by_join = Counter(tuple(r) for r in tree_expr.score_many_by_join(rows, models, layout.TREE_FEATURES, keep).collect())
     assert by_expr == by_join
+
+
+def test_exact_tree_depth_zero_is_one_leaf(spark):
+    df = spark.createDataFrame([(1, 1, "a", 0), (0, 2, "b", 0), (1, 3, "a", 0)], "y int, a int, sex string, model int")
+    tree = exact_tree.fit(df, "model", "y", ["a"], ["sex"], 0).as_saved_tree(0)
+    assert list(tree) == [0] and tree[0].is_leaf and tree[0].prediction == 1.0
