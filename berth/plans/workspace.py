@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ def setup_user_database(spark: SparkSession, base: str) -> DataFrame:
     out = user_databases(users)
     root = run_folder(spark, "userdb")
     names = [r["database"] for r in out.select("database").distinct().collect()]
-    for name in names:
-        tables.create_database(spark, name, f"{root}/{name}.db")
+    # Catalog calls are driver round trips; a few in flight at once hide the latency.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda name: tables.create_database(spark, name, f"{root}/{name}.db"), names))
     return out
 
 
