@@ -12,6 +12,7 @@ Supported aggregates are associative: sum, max and min.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -40,7 +41,7 @@ def order_blocks(df: DataFrame, order: str, block_rows: int = BLOCK_ROWS, out: s
     if blocks == 1:
         return df.withColumn(out, F.lit(0.0))
     probs = [i / blocks for i in range(1, blocks)]
-    cuts = sorted(set(df.stat.approxQuantile(order, probs, 0.1 / blocks)))
+    cuts = sorted({c for c in df.stat.approxQuantile(order, probs, 0.1 / blocks) if math.isfinite(c)})
     splits = [float("-inf")] + [float(c) for c in cuts] + [float("inf")]
     tmp = f"{out}_v"
     staged = df.withColumn(tmp, F.col(order).cast("double"))

@@ -270,3 +270,17 @@ def test_exact_tree_depth_zero_is_one_leaf(spark):
     df = spark.createDataFrame([(1, 1, "a", 0), (0, 2, "b", 0), (1, 3, "a", 0)], "y int, a int, sex string, model int")
     tree = exact_tree.fit(df, "model", "y", ["a"], ["sex"], 0).as_saved_tree(0)
     assert list(tree) == [0] and tree[0].is_leaf and tree[0].prediction == 1.0
+
+
+def test_blocked_rank_with_infinite_and_missing_order(spark, monkeypatch):
+    from berth.operators import history
+    monkeypatch.setattr(scan, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(scan.running_many, "__defaults__", (7, True))
+    monkeypatch.setattr(scan.running, "__defaults__", ("sum", "running", True, False, 7, True))
+    rows = [("e", float(v)) for v in range(40)] + [("e", None)] * 5 + [("e", float("nan"))] * 3 + [("f", 1.0)]
+    df = spark.createDataFrame(rows, "experiment string, accuracy double")
+    got = sorted((r.experiment, r.accuracy if r.accuracy == r.accuracy else -1.0, r.rank)
+                 for r in history.competition_rank(df, "experiment", "accuracy").collect()
+                 if r.accuracy is not None)
+    assert got[0] == ("e", -1.0, 41)
+    assert ("e", 39.0, 1) in got and ("e", 0.0, 40) in got and ("f", 1.0, 1) in got
