@@ -15,16 +15,20 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "berth",
+def build_session(master: str | None = "local[*]", app: str = "berth",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or return) a session with the settings these jobs assume.
 
     Adaptive execution stays on so that shuffle partitions are coalesced and
     skewed joins are split at run time; the session time zone is UTC because
-    every timestamp in the tables is UTC.
+    every timestamp in the tables is UTC.  With ``master=None`` the master
+    comes from the launcher (spark-submit on a cluster).
     """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app)
+        builder
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
