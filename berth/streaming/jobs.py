@@ -207,9 +207,10 @@ def stream_score_with_registry(spark: SparkSession, base: str, model: str = "sur
     resolved: dict[tuple, tuple[int, int]] = {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The registry is append-only, so its row count and largest seq identify
-        # its state; the production pick is replayed only when that changes.
-        stamp = tuple(current_events().agg(F.count(F.lit(1)), F.max("seq")).first())
+        # The registry is append-only, so its set of files identifies its state
+        # (a listing, no data read); the production pick is replayed only when
+        # files are added.
+        stamp = tuple(sorted(current_events().inputFiles()))
         if stamp not in resolved:
             resolved.clear()
             resolved[stamp] = serving.production_artifact(current_events(), runs, model)
