@@ -65,3 +65,15 @@ def test_late_alert_state_survives_restart(spark):
     jobs.run_twice(spark, [first, second], root, start)
     rows = streams.latest_rows(spark, out, ["sender"], ["first_requested_at", "request_id", "n_late"]).collect()
     assert [(r.sender, r.first_requested_at, r.request_id, r.n_late) for r in rows] == [("k", at(-50), 3, 2)]
+
+
+def test_registry_stream_follows_promotion(spark):
+    from berth import layout
+    from berth.plans import common
+    from conftest import dataset
+    base = dataset("sf0.01")
+    out = jobs.stream_score_with_registry(spark, base)
+    clean = common.clean_raw(common.passengers(spark, base, [layout.KEY] + layout.REQUIRED))
+    assert out.count() == clean.count()
+    versions = {(r.version, r.artifact_id) for r in out.select("version", "artifact_id").distinct().collect()}
+    assert len(versions) == 2
