@@ -24,6 +24,9 @@ from berth.streaming import streams
 
 LATE_ALERT_SECONDS = 10 * 60
 ON_TIME_SECONDS = 60 * 60
+# Hours by which source files may arrive out of order before on-time rows
+# would fall behind the hourly counts' watermark.
+ARRIVAL_SLACK_HOURS = 6
 
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
@@ -155,9 +158,11 @@ def first_late_request_per_sender(spark: SparkSession, base: str) -> DataFrame:
 def hourly_request_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     """Requests per sender and event-time hour, accepting rows up to one hour late.
 
-    On-time rows are deduplicated within an event-time watermark of one hour
-    (bounded state); each micro-batch adds its counts under its batch id and
-    the table sums them.  Late rows go to a side table with their request id.
+    On-time rows are deduplicated within an event-time watermark (bounded
+    state): an on-time row is at most an hour behind its receipt, and the
+    watermark leaves ``ARRIVAL_SLACK`` more for files arriving out of order.
+    Each micro-batch adds its counts under its batch id and the table sums
+    them.  Late rows go to a side table with their request id.
     """
     root = run_folder(spark, "hourly")
     counts = f"{root}/counts"
@@ -166,7 +171,7 @@ def hourly_request_counts_stream(spark: SparkSession, base: str) -> DataFrame:
 
     def start_counts(stream: DataFrame, checkpoint: str) -> None:
         on_time = (stream.where(~streams.late_by("received_at", "requested_at", ON_TIME_SECONDS))
-                   .withWatermark("requested_at", "1 hour")
+                   .withWatermark("requested_at", f"{1 + ARRIVAL_SLACK_HOURS} hours")
                    .dropDuplicatesWithinWatermark(["request_id"]))
 
         def write(batch: DataFrame, batch_id: int) -> None:
