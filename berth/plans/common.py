@@ -28,6 +28,11 @@ def clean_raw(df: DataFrame) -> DataFrame:
     return cleaning.complete_rows(df, layout.REQUIRED)
 
 
+def clean_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Clean passenger rows of a data folder: the key and the required columns."""
+    return clean_raw(passengers(spark, base, [layout.KEY] + layout.REQUIRED))
+
+
 def clean_passengers(df: DataFrame):
     """The clean table (key carried outside the features) and its fitted indexers."""
     return cleaning.clean_table(df, layout.LABEL, layout.RENAMES, layout.DROPPED,

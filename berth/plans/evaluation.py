@@ -16,7 +16,7 @@ _FEATURE_COLUMNS = sorted(set(layout.TREE_FEATURES.values()))
 
 
 def _clean(spark: SparkSession, base: str) -> DataFrame:
-    return common.clean_raw(common.passengers(spark, base, [layout.KEY] + layout.REQUIRED))
+    return common.clean_rows(spark, base)
 
 
 def tree_predict(spark: SparkSession, base: str, artifact_id: int | None = None) -> DataFrame:

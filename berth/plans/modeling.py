@@ -26,7 +26,7 @@ FOLDS = 5
 
 
 def _clean(spark: SparkSession, base: str) -> DataFrame:
-    return common.clean_raw(common.passengers(spark, base, [layout.KEY] + layout.REQUIRED))
+    return common.clean_rows(spark, base)
 
 
 def model_rows(clean: DataFrame) -> DataFrame:

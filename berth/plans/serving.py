@@ -47,7 +47,7 @@ def batch_score_production_model(spark: SparkSession, base: str, model: str = "s
     trees = common.trees(spark, base, [artifact])
     if artifact not in trees:
         raise LookupError(f"artifact {artifact} of {model} v{version} is not among the saved trees")
-    clean = common.clean_raw(common.passengers(spark, base, [layout.KEY] + layout.REQUIRED))
+    clean = common.clean_rows(spark, base)
     scored = tree_expr.score(clean, trees[artifact], layout.TREE_FEATURES)
     out = scored.select(layout.KEY, F.lit(version).cast("int").alias("version"),
                         F.lit(artifact).cast("bigint").alias("artifact_id"), "probability", "prediction")

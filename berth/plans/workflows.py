@@ -116,7 +116,7 @@ def _clean_model_rows(clean_raw: DataFrame) -> DataFrame:
 def train_and_log_models(spark: SparkSession, base: str) -> DataFrame:
     """Baseline and depth-2 tree on clean training rows, scored on test rows, logged as runs."""
     logs = _logs(spark, base, "train_log")
-    clean = _clean_model_rows(common.clean_raw(common.passengers(spark, base, [layout.KEY] + layout.REQUIRED)))
+    clean = _clean_model_rows(common.clean_rows(spark, base))
     train, test = common.train_part(clean), common.test_part(clean)
     base_acc = metrics.accuracy(metrics.baseline_predict(train, test, layout.LABEL), layout.LABEL).first()["accuracy"]
     log_run(logs, "baseline_model", {"maxDepth": "0"}, base_acc, None)
@@ -138,7 +138,7 @@ def _grid(spark: SparkSession, clean: DataFrame, work: str) -> DataFrame:
 def grid_scores_to_run_log(spark: SparkSession, base: str) -> DataFrame:
     """Append each grid point's depth, bins and mean cross-validated accuracy as a run."""
     logs = _logs(spark, base, "grid_log")
-    clean = _clean_model_rows(common.clean_raw(common.passengers(spark, base, [layout.KEY] + layout.REQUIRED)))
+    clean = _clean_model_rows(common.clean_rows(spark, base))
     grid = _grid(spark, clean, f"{logs.root}/grid")
     records = grid.select(F.concat_ws("/", "maxDepth", "maxBins").alias("run"),
                           F.inline(F.array(
@@ -171,7 +171,7 @@ def tune_and_publish(spark: SparkSession, logs: Logs, clean: DataFrame, name: st
 
 def tune_register_promote(spark: SparkSession, base: str) -> DataFrame:
     logs = _logs(spark, base, "tune")
-    clean = _clean_model_rows(common.clean_raw(common.passengers(spark, base, [layout.KEY] + layout.REQUIRED)))
+    clean = _clean_model_rows(common.clean_rows(spark, base))
     depth, bins, mean, acc, run_id, version, artifact = tune_and_publish(spark, logs, clean)
     life = registry.lifecycle(registry.annotate(logs.registry()))
     return (life.where((F.col("name") == MODEL_NAME) & (F.col("version") == version))

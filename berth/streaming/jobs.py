@@ -104,7 +104,7 @@ def stream_score_boarding_feed(spark: SparkSession, base: str, artifact_id: int
 def stream_score_clean_table(spark: SparkSession, base: str, artifact_id: int | None = None) -> DataFrame:
     """Store the clean rows, read them as a stream, score with a saved tree."""
     tree = _tree(spark, base, artifact_id)
-    clean = common.clean_raw(common.passengers(spark, base, [layout.KEY] + layout.REQUIRED))
+    clean = common.clean_rows(spark, base)
     db, location = common.work_database(spark, "stream_clean")
     tables.table_write(clean, "passengers_clean", db)
     stream = streams.read_table_stream(spark, tables.qualified(db, "passengers_clean"))
@@ -229,7 +229,7 @@ def stream_score_with_registry(spark: SparkSession, base: str, model: str = "sur
                        "probability", "prediction")
          .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
 
-    clean = common.clean_raw(common.passengers(spark, base, [layout.KEY] + layout.REQUIRED))
+    clean = common.clean_rows(spark, base)
     parts = arrival_increments(clean, layout.KEY)
 
     def start(stream: DataFrame, checkpoint: str) -> None:
