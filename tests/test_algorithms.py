@@ -284,3 +284,39 @@ def test_blocked_rank_with_infinite_and_missing_order(spark, monkeypatch):
                  if r.accuracy is not None)
     assert got[0] == ("e", -1.0, 41)
     assert ("e", 39.0, 1) in got and ("e", 0.0, 40) in got and ("f", 1.0, 1) in got
+
+
+def test_mllib_rejects_fewer_bins_than_categories(spark):
+    from berth.operators import mllib_trees
+    rows = [(float(i % 2), "abc"[i % 3], float(i)) for i in range(30)]  # made-up rows
+    df = spark.createDataFrame(rows, "y double, c string, x double")
+    with pytest.raises(Exception):
+        mllib_trees.tree_pipeline(["x"], ["c"], "y", max_depth=2, max_bins=2).fit(df)
+
+
+def test_depth_zero_tree_has_zero_importances(spark):
+    from berth.operators import mllib_trees, trees
+    rows = [(float(i % 2), "abc"[i % 3], float(i)) for i in range(30)]  # made-up rows
+    df = spark.createDataFrame(rows, "y double, c string, x double")
+    model = mllib_trees.tree_pipeline(["x"], ["c"], "y", max_depth=0, max_bins=8).fit(df)
+    nodes = mllib_trees.node_rows(spark, model, ["x", "c"])
+    assert len(nodes) == 1 and nodes[0]["left_child"] == -1
+    imp = trees.feature_importance(mllib_trees.node_table(spark, {1: nodes}), ["x", "c"]).collect()
+    assert sorted((r.feature, r.importance) for r in imp) == [("c", 0.0), ("x", 0.0)]
+
+
+def test_grid_tie_goes_to_earlier_point(spark):
+    from berth.operators import mllib_trees
+    scores = spark.createDataFrame([(3, 16, 0.8), (2, 32, 0.8), (2, 16, 0.7)],
+                                   "maxDepth int, maxBins int, mean_accuracy double")
+    assert mllib_trees.best_point(scores) == (2, 32, 0.8)
+
+
+def test_tuned_tree_beats_majority_baseline(spark):
+    from berth.operators import metrics
+    base = dataset("sf0.01")
+    clean = modeling.model_rows(common.clean_rows(spark, base))
+    baseline = metrics.accuracy(metrics.baseline_predict(common.train_part(clean), common.test_part(clean),
+                                                         layout.LABEL), layout.LABEL).first()["accuracy"]
+    tuned = modeling.final_model(spark, base).first()
+    assert tuned.test_accuracy > baseline
