@@ -20,8 +20,9 @@ def build_session(master: str | None = "local[*]", app: str = "berth",
     """Create (or return) a session with the settings these jobs assume.
 
     Adaptive execution stays on so that shuffle partitions are coalesced and
-    skewed joins are split at run time; the session time zone is UTC because
-    every timestamp in the tables is UTC.  With ``master=None`` the master
+    skewed joins are split at run time; ungrouped MIN/MAX/COUNT over Parquet
+    (next sequence numbers, row counts) are answered from file footers; the
+    session time zone is UTC because every timestamp in the tables is UTC.  With ``master=None`` the master
     comes from the launcher (spark-submit on a cluster).
     """
     builder = SparkSession.builder.appName(app)
@@ -33,6 +34,7 @@ def build_session(master: str | None = "local[*]", app: str = "berth",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.parquet.aggregatePushdown", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
