@@ -99,11 +99,11 @@ def register_and_promote(logs: Logs, name: str, run_id: str, stage: str = "Produ
     """Register the run's model as the next version of ``name`` and move it to ``stage``."""
     events = logs.registry()
     seq = int(events.agg(F.max("seq")).first()[0] or 0) + 1
+    # Registrations of a name are its versions in seq order, and this one comes last.
+    version = events.where((F.col("name") == name) & (F.col("action") == "register")) \
+        .select("seq").distinct().count() + 1
     logs.spark.createDataFrame([(seq, name, "register", None, None, run_id)], REGISTRY_SCHEMA) \
         .write.mode("append").parquet(logs.registry_path)
-    life = registry.lifecycle(registry.annotate(logs.registry()))
-    version = int(life.where((F.col("name") == name) & (F.col("registered_seq") == seq))
-                  .select("version").first()["version"])
     logs.spark.createDataFrame([(seq + 1, name, "transition", version, stage, None)], REGISTRY_SCHEMA) \
         .write.mode("append").parquet(logs.registry_path)
     return version
