@@ -162,3 +162,21 @@ def test_upsert_twice_changes_nothing(spark, tmp_path):
     twice = sorted(ingest.upsert_into(spark, "edge_upsert_db", "raw", updates).collect())
     assert once == twice
     assert [(r.PassengerId, r.Name) for r in once] == [(1, "A2"), (2, "B"), (3, "C")]
+
+
+def test_command_line_finds_jobs():
+    from berth.__main__ import find_job
+    from berth.plans import evaluation
+    from berth.streaming import jobs
+    assert find_job("test_accuracy") is evaluation.test_accuracy
+    assert find_job("dedupe_feed_stream") is jobs.dedupe_feed_stream
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
+
+
+def test_replace_table_swaps_rows(spark, tmp_path):
+    tables.create_database(spark, "edge_replace_db", str(tmp_path / "db"))
+    tables.table_write(spark.range(3), "t", "edge_replace_db")
+    current = tables.table_scan(spark, "t", "edge_replace_db")
+    tables.replace_table(spark, current.where("id > 0"), "t", "edge_replace_db")
+    assert sorted(r.id for r in tables.table_scan(spark, "t", "edge_replace_db").collect()) == [1, 2]
