@@ -43,7 +43,7 @@ THRESHOLD = Fraction(4, 5)
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray]]:
     """(batch, row, sorted distinct shingle hashes) for every text."""
     for batch in batches:
-        for first, end, data, offsets in text_batches(batch):
+        for first, end, data, offsets in text_batches(batch.column("text")):
             hashes, where = shingles(data, offsets, width)
             for row in range(first, end):
                 yield batch, row, np.unique(hashes[where[row - first]:where[row - first + 1]])
@@ -58,7 +58,7 @@ def common_levels(docs: DataFrame, width: int) -> np.ndarray:
     def count(batches):
         table = np.zeros(1 << SKETCH_BITS, np.int32)
         for batch in batches:
-            for _, _, data, offsets in text_batches(batch):
+            for _, _, data, offsets in text_batches(batch.column("text")):
                 table += np.bincount((shingles(data, offsets, width)[0] >> np.uint64(64 - SKETCH_BITS)).astype(np.int64),
                                      minlength=len(table)).astype(np.int32)
         blocks = table.reshape(-1, SKETCH_BLOCK)

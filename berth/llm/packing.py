@@ -13,6 +13,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,20 +99,20 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
         blocks, turn = -(-count // block_items), turn + 1
 
         def pack(batches, last=blocks == 1, waste=waste):
-            table = pa.Table.from_batches(list(batches), schema=schema).combine_chunks()
-            if not len(table):
+            held = [batch for batch in batches if len(batch)]
+            if not held:
                 return
+            table = pa.Table.from_batches(held).combine_chunks()
             lengths = table.column("used").to_numpy()
             bins = best_fit(lengths, capacity)
             order = np.argsort(bins, kind="stable")
             members = table.column("pieces").combine_chunks().take(pa.array(order))
-            sizes = pa.compute.list_value_length(members).to_numpy(zero_copy_only=False)
-            held = np.bincount(bins[order], sizes).astype(np.int64)
+            sizes = pc.list_value_length(members).to_numpy(zero_copy_only=False)
+            counts = np.bincount(bins[order], sizes).astype(np.int64)
             used = np.bincount(bins, lengths).astype(np.int32)
-            pieces = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(held)]), pa.int32()), members.flatten())
+            pieces = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), members.flatten())
             yield from pa.table({"used": used, "done": (used >= capacity - waste) | last, "pieces": pieces}).to_batches()
 
-        schema = pa.schema([("used", pa.int32()), ("done", pa.bool_()), ("pieces", pa.list_(_PIECE_TYPE))])
         step = steps.keep(open_items.repartition(blocks).mapInArrow(pack, _ITEM), f"items-{turn}")
         packed.append(step.where("done"))
         open_items, waste = step.where("not done"), min(waste * 2, capacity / 2)
@@ -119,7 +120,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
 
     def lay_out(batches):
         for batch in batches:
-            pieces, sizes = batch.column("pieces").flatten(), pa.compute.list_value_length(batch.column("pieces"))
+            pieces, sizes = batch.column("pieces").flatten(), pc.list_value_length(batch.column("pieces"))
             sizes = sizes.to_numpy(zero_copy_only=False)
             length = pieces.field("length").to_numpy(zero_copy_only=False)
             before = np.concatenate([[0], np.cumsum(length)])

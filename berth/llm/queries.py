@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from berth.llm.ngram_join import ngram_jaccard_groups
 from berth.llm.packing import pack_documents
+from berth.llm.quality_gam import score_quality
 from berth.llm.token_counts import count_tokens
+from berth.llm.toxicity_cnn import score_toxicity
 from berth.session import run_folder
 
 
@@ -35,3 +37,13 @@ def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """All documents packed into training sequences of at most 2,048 tokens."""
     return pack_documents(_table(spark, base, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labelled ones."""
+    return score_toxicity(_table(spark, base, "documents"), _table(spark, base, "labels"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document, learnt from the labelled ones."""
+    return score_quality(_table(spark, base, "documents"), _table(spark, base, "labels"))

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berth.session import checkpoint_root, run_folder
@@ -73,14 +73,13 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str, total: int
     return hot.unionByName(rest)
 
 
-def text_batches(batch: pa.RecordBatch, column: str = "text",
-                 chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut an Arrow batch into runs of whole texts of about ``chunk_bytes``.
+def text_batches(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut an Arrow text column into runs of whole texts of about ``chunk_bytes``.
 
     Yields (first row, end row, UTF-8 bytes, offsets of each text in them);
     null is read as the empty text.
     """
-    texts = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
         return
     _, offsets, data = texts.buffers()
@@ -109,9 +108,10 @@ def _word_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without blanks) and the number of the first word of each text."""
-    solid = ~_BLANK[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               gaps: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words (runs without ``gaps``) and the number of the first word of each text."""
+    solid = ~gaps[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.concatenate([[False], solid[:-1]]) if len(solid) else solid
@@ -167,3 +167,19 @@ def membership_bits(keys: DataFrame, column: str, log_bits: int = 25) -> np.ndar
 def in_bits(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     slot = keys.astype(np.int64) & (len(table) * 32 - 1)
     return (table[slot >> 5] >> (slot & 31).astype(np.uint32)) & np.uint32(1) == 1
+
+
+def held_out(key: str = "doc_id") -> Column:
+    """Whether a row is kept from every training: one in four, by the CRC of its id."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """Texts, languages and labels (column ``y``) of at most ``rows`` documents that may be learnt from.
+
+    The rows are those with the smallest id hashes.  Their ids are few, so they
+    are broadcast and the documents stay where they are.
+    """
+    chosen = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
+              .groupBy("doc_id").agg(F.max(label).alias("y")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    return docs.select("doc_id", "text", *(c for c in ("lang",) if c in docs.columns)).join(F.broadcast(chosen), "doc_id")
