@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from berth.llm.decontamination import find_leaks
+from berth.llm.line_chunks import remove_repeated_chunks
 from berth.llm.ngram_join import ngram_jaccard_groups
 from berth.llm.packing import pack_documents
 from berth.llm.quality_gam import score_quality
@@ -47,3 +49,13 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled ones."""
     return score_quality(_table(spark, base, "documents"), _table(spark, base, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Benchmark items that documents contain, to keep test material out of training."""
+    return find_leaks(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def documents_without_repeated_chunks(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the multi-line passages that an earlier one has."""
+    return remove_repeated_chunks(_table(spark, base, "documents")).select("doc_id", "text", "removed_lines")
