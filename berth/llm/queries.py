@@ -5,14 +5,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from berth.llm.decontamination import find_leaks
 from berth.llm.line_chunks import remove_repeated_chunks
 from berth.llm.ngram_join import ngram_jaccard_groups
 from berth.llm.packing import pack_documents
 from berth.llm.quality_gam import score_quality
+from berth.llm.secret_novelty import find_secrets
 from berth.llm.token_counts import count_tokens
 from berth.llm.toxicity_cnn import score_toxicity
+from berth.llm.vector_tree import nearest_vectors
 from berth.session import run_folder
 
 
@@ -59,3 +62,13 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def documents_without_repeated_chunks(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the multi-line passages that an earlier one has."""
     return remove_repeated_chunks(_table(spark, base, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Credentials and random keys in every document, as spans to be masked."""
+    return find_secrets(_table(spark, base, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, against all."""
+    return nearest_vectors(_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
