@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berth.llm.decontamination import find_leaks
+from berth.llm.html_layout import extract_text
 from berth.llm.line_chunks import remove_repeated_chunks
 from berth.llm.ngram_join import ngram_jaccard_groups
 from berth.llm.packing import pack_documents
@@ -72,3 +73,8 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, against all."""
     return nearest_vectors(_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The visible text of every web page."""
+    return extract_text(_table(spark, base, "pages"))
