@@ -15,8 +15,9 @@ similarity of at least ``threshold``.  The join is exact up to collisions of
   smallest document of most of its postings lists.  Links are linear in the
   number of documents, however many copies a group holds.
 * **Rest.** Only postings lists that still span several components are paired,
-  and only across components; pairs with too few matches are dropped, the
-  others verified on their whole sets.
+  and only across components.  What a pair shares is at most its matches plus
+  what lies behind the prefixes; pairs that cannot reach the threshold are
+  dropped, the others verified on their whole sets.
 """
 
 from __future__ import annotations
@@ -27,16 +28,17 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from berth.llm.components import connected_components
-from berth.llm.shared import (WORD_WIDTH, Steps, in_bits, look_up, membership_bits, mix, shingles,
-                              text_batches)
+from berth.llm.shared import (WORD_WIDTH, Steps, in_bits, look_up, membership_bits, shingles, text_batches)
 
 SKETCH_BITS = 18
 SKETCH_BLOCK = 4096
 MOST_MATCHES = 8
+USUAL_PARTNERS = 0.05
+LONG_LIST_LEVEL = 17
 THRESHOLD = Fraction(4, 5)
 
 
@@ -79,48 +81,55 @@ def common_levels(docs: DataFrame, width: int) -> np.ndarray:
     return np.ceil(np.log2(1 + np.maximum(0, counts - usual - 6 * np.sqrt(usual) - 6))).astype(np.uint8)
 
 
-def _prefix(shingle_set: np.ndarray, levels: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, int]:
-    """The cheapest multi-match prefix of a set, and how many matches it asks for."""
+def _prefix(shingle_set: np.ndarray, levels: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, int]:
+    """The cheapest multi-match prefix of a set, which of it is very common, and how many matches it asks for."""
     n = len(shingle_set)
     level = levels[(shingle_set >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
     ordered = np.lexsort((shingle_set, level))
     base = n - -(-threshold.numerator * n // threshold.denominator)
     most = min(MOST_MATCHES, n - base)
-    postings = np.cumsum(2.0 ** level[ordered[:base + most]])[base:]
+    partners = np.cumsum(2.0 ** level[ordered[:base + most]] - 1 + USUAL_PARTNERS)[base:]
     matches = np.arange(1, most + 1)
-    best = int(np.argmin(postings + (postings - base - matches) / matches * n / 16)) + 1
-    return shingle_set[ordered[:base + best]], best
+    best = int(np.argmin(matches + partners + partners / matches * n / 16)) + 1
+    chosen = ordered[:base + best]
+    return shingle_set[chosen], level[chosen] >= LONG_LIST_LEVEL, best
 
 
 def _documents(docs: DataFrame, levels: np.ndarray, threshold: Fraction, width: int) -> DataFrame:
-    """Per document its set's node, size, matches asked for, and (once per node and task) its prefix."""
+    """Per document its set's node, size, prefix size, and (once per node and task) its prefix.
+
+    Shingles with very long postings lists are kept apart, in ``common``.
+    """
     def rows(batches):
         seen: set[int] = set()
-        out: dict[str, list] = {k: [] for k in ("doc_id", "node", "n", "matches", "prefix")}
+        out: dict[str, list] = {k: [] for k in ("doc_id", "node", "n", "prefix_n", "prefix", "common")}
 
         def flush():
             batch = pa.RecordBatch.from_arrays(
                 [pa.array(out["doc_id"], pa.int64()), pa.array(out["node"], pa.int64()), pa.array(out["n"], pa.int64()),
-                 pa.array(out["matches"], pa.int32()), pa.array(out["prefix"], pa.list_(pa.int64()))], names=list(out))
+                 pa.array(out["prefix_n"], pa.int64()), pa.array(out["prefix"], pa.list_(pa.int64())),
+                 pa.array(out["common"], pa.list_(pa.int64()))], names=list(out))
             for values in out.values():
                 values.clear()
             return batch
 
         for batch, row, found in _sets(batches, width):
             node = _node(found) if len(found) else None
-            prefix, matches = _prefix(found, levels, threshold) if len(found) else (None, 0)
+            prefix, common, _ = _prefix(found, levels, threshold) if len(found) else (found, found > 0, 0)
+            fresh = node is not None and node not in seen
             out["doc_id"].append(batch.column("doc_id")[row].as_py())
             out["node"].append(node)
             out["n"].append(len(found))
-            out["matches"].append(matches)
-            out["prefix"].append(None if node is None or node in seen else prefix.view(np.int64))
+            out["prefix_n"].append(len(prefix))
+            out["prefix"].append(prefix[~common].view(np.int64) if fresh else None)
+            out["common"].append(prefix[common].view(np.int64) if fresh else None)
             seen.add(node)
             if len(out["n"]) >= 2000:
                 yield flush()
         yield flush()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        rows, "doc_id long, node long, n long, matches int, prefix array<long>")
+        rows, "doc_id long, node long, n long, prefix_n long, prefix array<long>, common array<long>")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, threshold: Fraction, width: int, steps: Steps, label: str) -> DataFrame:
@@ -166,18 +175,20 @@ def ngram_jaccard_groups(docs: DataFrame, threshold: Fraction = THRESHOLD, width
     rows = steps.keep(_documents(docs, levels, threshold, width), "documents")
     nodes = steps.keep(rows.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("smallest"), F.count("*").alias("copies"), F.first("n").alias("n"),
-        F.first("matches").alias("matches")), "nodes")
+        F.first("prefix_n").alias("prefix_n")), "nodes")
 
-    postings = rows.where("prefix is not null").select("node", F.explode("prefix").alias("token"))
-    lowest = (postings.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("top"))
-              .where("hub < top").select("token", "hub"))
-    shared = steps.keep(postings.join(lowest, "token").distinct(), "postings")
+    fresh = rows.where("prefix is not null")
+    in_list = Window.partitionBy("token")
+    several = (fresh.select(F.explode("prefix").alias("token"), "node")
+               .select("token", "node", F.min("node").over(in_list).alias("low"), F.max("node").over(in_list).alias("high"))
+               .where("low < high").select("token", "node"))
+    shared = steps.keep(several.unionByName(fresh.select(F.explode("common").alias("token"), "node")).distinct(), "postings")
 
-    likely = (shared.where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("hits"))
+    hubs = shared.groupBy("token").agg(F.min("node").alias("hub"))
+    likely = (shared.join(hubs, "token").where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("hits"))
               .groupBy("node").agg(F.max_by("hub", F.struct("hits", -F.col("hub"))).alias("hub"),
                                    F.max("hits").alias("hits"))
-              .join(nodes.select("node", "n"), "node")
-              .where(F.col("hits") * 10 >= F.col("n") * float(1 - threshold)))
+              .join(nodes.select("node", "prefix_n"), "node").where(F.col("hits") * 3 >= F.col("prefix_n")))
     star = steps.keep(likely.select(F.col("node").alias("a"), F.col("hub").alias("b")), "star")
     star_links = _verified(star, docs, threshold, width, steps, "star")
     groups = steps.keep(connected_components(star_links, steps, "star-groups"), "groups")
@@ -188,16 +199,17 @@ def ngram_jaccard_groups(docs: DataFrame, threshold: Fraction = THRESHOLD, width
              .groupBy("token").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("roots"))
              .where("roots > 1").select("token", "main"))
     open_lists = placed.join(mixed, "token")
-    sized = nodes.select("node", "n", "matches")
+    sized = nodes.select("node", "n", (F.col("n") - F.col("prefix_n")).alias("behind"))
     left = open_lists.where("root <> main").select("token", F.col("node").alias("a"), F.col("root").alias("a_root"))
     right = open_lists.select("token", F.col("node").alias("b"), F.col("root").alias("b_root"), "main")
     hits = (left.join(right, "token").where("a_root <> b_root and (b_root = main or a < b)")
             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("hits")))
-    low, high = F.least("a_n", "b_n"), F.greatest("a_n", "b_n")
+    needed = (F.col("a_n") + F.col("b_n")) * threshold.numerator / (threshold.numerator + threshold.denominator)
     rest = steps.keep(
-        hits.join(sized.toDF("a", "a_n", "a_matches"), "a").join(sized.toDF("b", "b_n", "b_matches"), "b")
-        .where((F.col("hits") >= F.least("a_matches", "b_matches"))
-               & (low * threshold.denominator >= high * threshold.numerator)).select("a", "b"), "rest")
+        hits.join(sized.toDF("a", "a_n", "a_behind"), "a").join(sized.toDF("b", "b_n", "b_behind"), "b")
+        .where((F.col("hits") + F.greatest("a_behind", "b_behind") >= needed - 1e-6)
+               & (F.least("a_n", "b_n") * threshold.denominator >= F.greatest("a_n", "b_n") * threshold.numerator))
+        .select("a", "b"), "rest")
     links = star_links.unionByName(_verified(rest, docs, threshold, width, steps, "rest"))
 
     grouped = nodes.join(connected_components(links, steps), "node", "left").withColumn("root", F.coalesce("root", "node"))
