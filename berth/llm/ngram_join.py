@@ -11,9 +11,10 @@ similarity of at least ``threshold``.  The join is exact up to collisions of
   are shared.  Each document picks the m with the least estimated cost: a
   longer prefix costs more postings, but at most (postings read) / m documents
   reach m matches and need verification.
-* **Star pass.** Each document is verified against one likely partner, the
-  smallest document of most of its postings lists.  Links are linear in the
-  number of documents, however many copies a group holds.
+* **Star pass.** The centre of a postings list is its document whose own lists
+  are longest on average: the original, where others are edited copies of it.
+  Each document is verified against the centre of most of its lists.  Links are
+  linear in the number of documents, however many copies a group holds.
 * **Rest.** Only postings lists that still span several components are paired,
   and only across components.  What a pair shares is at most its matches plus
   what lies behind the prefixes; pairs that cannot reach the threshold are
@@ -23,6 +24,7 @@ similarity of at least ``threshold``.  The join is exact up to collisions of
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -34,7 +36,7 @@ from pyspark.sql import functions as F
 from berth.llm.components import connected_components
 from berth.llm.shared import (WORD_WIDTH, Steps, in_bits, look_up, membership_bits, shingles, text_batches)
 
-SKETCH_BITS = 18
+SKETCH_BITS = 20
 SKETCH_BLOCK = 4096
 MOST_MATCHES = 8
 USUAL_PARTNERS = 0.05
@@ -65,12 +67,12 @@ def common_levels(docs: DataFrame, width: int) -> np.ndarray:
                                      minlength=len(table)).astype(np.int32)
         blocks = table.reshape(-1, SKETCH_BLOCK)
         yield pa.RecordBatch.from_pydict({"block": pa.array(range(len(blocks)), pa.int32()),
-                                          "counts": [b.tobytes() for b in blocks]})
+                                          "counts": [zlib.compress(b.tobytes(), 1) for b in blocks]})
 
     def add(rows: pa.Table) -> pa.Table:
         total = np.zeros(SKETCH_BLOCK, np.int64)
         for counts in rows.column("counts"):
-            total += np.frombuffer(counts.as_py(), np.int32)
+            total += np.frombuffer(zlib.decompress(counts.as_py()), np.int32)
         return pa.table({"block": rows.column("block")[:1], "counts": [total.tobytes()]})
 
     parts = docs.select("text").mapInArrow(count, "block int, counts binary")
@@ -184,7 +186,11 @@ def ngram_jaccard_groups(docs: DataFrame, threshold: Fraction = THRESHOLD, width
                .where("low < high").select("token", "node"))
     shared = steps.keep(several.unionByName(fresh.select(F.explode("common").alias("token"), "node")).distinct(), "postings")
 
-    hubs = shared.groupBy("token").agg(F.min("node").alias("hub"))
+    listed = shared.join(shared.groupBy("token").agg(F.count("*").alias("size")), "token")
+    centrality = listed.groupBy("node").agg(F.sum("size").alias("size")).join(nodes.select("node", "n", "prefix_n"), "node")
+    shared = steps.keep(shared.join(centrality.select("node", "n", (F.col("size") / F.col("prefix_n")).alias("weight")), "node"),
+                        "weighted")
+    hubs = shared.groupBy("token").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))
     likely = (shared.join(hubs, "token").where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("hits"))
               .groupBy("node").agg(F.max_by("hub", F.struct("hits", -F.col("hub"))).alias("hub"),
                                    F.max("hits").alias("hits"))
@@ -194,22 +200,21 @@ def ngram_jaccard_groups(docs: DataFrame, threshold: Fraction = THRESHOLD, width
     groups = steps.keep(connected_components(star_links, steps, "star-groups"), "groups")
 
     placed = steps.keep(shared.join(groups, "node", "left").select(
-        "token", "node", F.coalesce("root", "node").alias("root")), "placed")
+        "token", "node", "n", F.coalesce("root", "node").alias("root")), "placed")
     mixed = (placed.groupBy("token", "root").agg(F.count("*").alias("size"))
              .groupBy("token").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("roots"))
              .where("roots > 1").select("token", "main"))
     open_lists = placed.join(mixed, "token")
     sized = nodes.select("node", "n", (F.col("n") - F.col("prefix_n")).alias("behind"))
-    left = open_lists.where("root <> main").select("token", F.col("node").alias("a"), F.col("root").alias("a_root"))
-    right = open_lists.select("token", F.col("node").alias("b"), F.col("root").alias("b_root"), "main")
-    hits = (left.join(right, "token").where("a_root <> b_root and (b_root = main or a < b)")
+    left = open_lists.where("root <> main").select("token", F.col("node").alias("a"), F.col("root").alias("a_root"), F.col("n").alias("a_n"))
+    right = open_lists.select("token", F.col("node").alias("b"), F.col("root").alias("b_root"), F.col("n").alias("b_n"), "main")
+    alike = F.least("a_n", "b_n") * threshold.denominator >= F.greatest("a_n", "b_n") * threshold.numerator
+    hits = (left.join(right, "token").where(F.expr("a_root <> b_root and (b_root = main or a < b)") & alike)
             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("hits")))
     needed = (F.col("a_n") + F.col("b_n")) * threshold.numerator / (threshold.numerator + threshold.denominator)
     rest = steps.keep(
         hits.join(sized.toDF("a", "a_n", "a_behind"), "a").join(sized.toDF("b", "b_n", "b_behind"), "b")
-        .where((F.col("hits") + F.greatest("a_behind", "b_behind") >= needed - 1e-6)
-               & (F.least("a_n", "b_n") * threshold.denominator >= F.greatest("a_n", "b_n") * threshold.numerator))
-        .select("a", "b"), "rest")
+        .where(F.col("hits") + F.greatest("a_behind", "b_behind") >= needed - 1e-6).select("a", "b"), "rest")
     links = star_links.unionByName(_verified(rest, docs, threshold, width, steps, "rest"))
 
     grouped = nodes.join(connected_components(links, steps), "node", "left").withColumn("root", F.coalesce("root", "node"))
