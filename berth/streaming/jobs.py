@@ -24,9 +24,6 @@ from berth.streaming import streams
 
 LATE_ALERT_SECONDS = 10 * 60
 ON_TIME_SECONDS = 60 * 60
-# Hours by which source files may arrive out of order before on-time rows
-# would fall behind the hourly counts' watermark.
-ARRIVAL_SLACK_HOURS = 6
 
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
@@ -45,13 +42,16 @@ def arrival_increments(df: DataFrame, column: str = "received_at") -> list[DataF
 
 
 def run_twice(spark: SparkSession, increments: list[DataFrame], root: str,
-              start: Callable[[DataFrame, str], None], max_files: int | None = 1, files_per_increment: int = 2) -> str:
-    """Append each increment to the source, then (re)start the query on it."""
+              start: Callable[[DataFrame, str], None], max_files: int | None = None) -> str:
+    """Append each increment to the source, as it is partitioned, then (re)start the query on it.
+
+    ``max_files`` limits the source files that one micro-batch reads.
+    """
     source = f"{root}/source"
     checkpoint = f"{root}/checkpoint"
     schema = increments[0].schema
     for inc in increments:
-        streams.append_to_source(inc.repartition(files_per_increment), source)
+        streams.append_to_source(inc, source)
         start(streams.read_source(spark, source, schema, max_files), checkpoint)
     return source
 
@@ -155,41 +155,49 @@ def first_late_request_per_sender(spark: SparkSession, base: str) -> DataFrame:
     return streams.latest_rows(spark, out, ["sender"], ["first_requested_at", "request_id", "n_late"])
 
 
-def hourly_request_counts_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Requests per sender and event-time hour, accepting rows up to one hour late.
+def count_requests_by_hour(spark: SparkSession, increments: list[DataFrame], root: str) -> tuple[DataFrame, DataFrame]:
+    """Count distinct on-time requests per sender and hour of a stream; set late requests aside.
 
-    On-time rows are deduplicated within an event-time watermark (bounded
-    state): an on-time row is at most an hour behind its receipt, and the
-    watermark leaves ``ARRIVAL_SLACK`` more for files arriving out of order.
-    Each micro-batch adds its counts under its batch id and the table sums
-    them.  Late rows go to a side table with their request id.
+    Returns the counts and the late requests.  Every micro-batch stores its
+    requests partitioned by event day and recounts only the hours it touches,
+    so what a batch reads is bounded by event time, and no request is lost
+    however late or out of order its file arrives.  A repeated batch overwrites
+    its own folders.
     """
-    root = run_folder(spark, "hourly")
-    counts = f"{root}/counts"
-    side = f"{root}/late"
-    parts = arrival_increments(_feed(spark, base))
-
-    def start_counts(stream: DataFrame, checkpoint: str) -> None:
-        on_time = (stream.where(~streams.late_by("received_at", "requested_at", ON_TIME_SECONDS))
-                   .withWatermark("requested_at", f"{1 + ARRIVAL_SLACK_HOURS} hours")
-                   .dropDuplicatesWithinWatermark(["request_id"]))
+    seen, counts, side = f"{root}/seen", f"{root}/counts", f"{root}/late"
 
-        def write(batch: DataFrame, batch_id: int) -> None:
-            part = (batch.groupBy("sender", F.date_trunc("hour", "requested_at").alias("window_start"))
-                    .agg(F.count(F.lit(1)).alias("n")))
-            streams.versioned_upsert_writer(counts)(part, batch_id)
+    def stored(path: str, batch_id: int) -> DataFrame | None:
+        try:
+            return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*").where(F.col("batch_id") <= batch_id)
+        except AnalysisException:
+            return None
 
-        streams.per_batch(on_time.select("request_id", "requested_at", "sender"), write, checkpoint)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        late = streams.late_by("received_at", "requested_at", ON_TIME_SECONDS)
+        requests = batch.dropDuplicates(["request_id"]).withColumn("day", F.to_date("requested_at"))
+        hour = F.date_trunc("hour", "requested_at").alias("window_start")
+        (requests.where(~late).select("request_id", "sender", hour, "day")
+         .write.mode("overwrite").partitionBy("day").parquet(f"{seen}/batch_id={batch_id}"))
+        late_requests, earlier = requests.where(late), stored(side, batch_id - 1)
+        if earlier is not None:
+            late_requests = late_requests.join(earlier.select("day", "request_id"), ["day", "request_id"], "left_anti")
+        late_requests.write.mode("overwrite").partitionBy("day").parquet(f"{side}/batch_id={batch_id}")
+        on_time = stored(seen, batch_id)
+        if on_time is not None:
+            keys = ["day", "sender", "window_start"]
+            touched = on_time.where(F.col("batch_id") == batch_id).select(*keys).distinct()
+            recounted = (on_time.join(touched, keys, "left_semi").select(*keys, "request_id").distinct()
+                         .groupBy("sender", "window_start").agg(F.count(F.lit(1)).alias("n")))
+            streams.versioned_upsert_writer(counts)(recounted, batch_id)
+
+    run_twice(spark, increments, root, lambda stream, checkpoint: streams.per_batch(stream, write, checkpoint))
+    return (streams.latest_rows(spark, counts, ["sender", "window_start"], ["n"]),
+            spark.read.option("basePath", side).parquet(f"{side}/batch_id=*").drop("batch_id", "day"))
 
-    def start_late(stream: DataFrame, checkpoint: str) -> None:
-        late = (stream.where(streams.late_by("received_at", "requested_at", ON_TIME_SECONDS))
-                .withWatermark("received_at", "1 day").dropDuplicatesWithinWatermark(["request_id"]))
-        streams.to_files(late, side, checkpoint)
 
-    run_twice(spark, parts, f"{root}/on_time", start_counts, max_files=None)
-    run_twice(spark, parts, f"{root}/late_side", start_late, max_files=None)
-    data = spark.read.option("basePath", counts).parquet(f"{counts}/batch_id=*")
-    return data.groupBy("sender", "window_start").agg(F.sum("n").cast("bigint").alias("n"))
+def hourly_request_counts_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Requests per sender and event-time hour, accepting rows up to one hour late; later ones go to a side table."""
+    return count_requests_by_hour(spark, arrival_increments(_feed(spark, base)), run_folder(spark, "hourly"))[0]
 
 
 def stream_score_with_registry(spark: SparkSession, base: str, model: str = "survival-classifier") -> DataFrame:
@@ -241,6 +249,6 @@ def stream_score_with_registry(spark: SparkSession, base: str, model: str = "sur
     for i, inc in enumerate(parts):
         if i > 0:
             serving.promote_next(spark, current_events(), runs, nodes, model, appended)
-        streams.append_to_source(inc.repartition(2), source)
-        start(streams.read_source(spark, source, schema, 1), checkpoint)
+        streams.append_to_source(inc, source)
+        start(streams.read_source(spark, source, schema, None), checkpoint)
     return spark.read.option("basePath", out).parquet(f"{out}/batch_id=*").drop("batch_id")

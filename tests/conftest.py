@@ -4,7 +4,7 @@ import pytest
 
 from berth.session import build_session, ensure_checkpoint_dir
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
+DATA_DIR = os.environ.get("TEST_DATA_DIR")
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
 
 def dataset(name: str) -> str:
     """A data folder under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
+    if not DATA_DIR:
+        pytest.skip("TEST_DATA_DIR names no data folder")
     path = os.path.join(DATA_DIR, name)
     if not os.path.isdir(path):
         pytest.skip(f"no {name} data folder under {DATA_DIR}")

@@ -42,7 +42,7 @@ def test_sink_restart_adds_each_row_once(spark):
     def start(stream, checkpoint):
         streams.to_files(stream, out, checkpoint)
 
-    jobs.run_twice(spark, [first, second], root, start, max_files=1, files_per_increment=3)
+    jobs.run_twice(spark, [first, second], root, start, max_files=1)
     assert spark.read.parquet(out).count() == 36
 
 
@@ -77,3 +77,23 @@ def test_registry_stream_follows_promotion(spark):
     assert out.count() == clean.count()
     versions = {(r.version, r.artifact_id) for r in out.select("version", "artifact_id").distinct().collect()}
     assert len(versions) == 2
+
+
+def test_hourly_counts_do_not_depend_on_arrival_order(spark):
+    early = feed(spark, [(i, at(i * 7), at(i * 7 + 1), "a") for i in range(60)] + [(900, at(0), at(90), "a")])
+    later = feed(spark, [(i, at(i * 7), at(i * 7 + 1), "b") for i in range(600, 700)]
+                 + [(5, at(35), at(36), "a"), (900, at(0), at(90), "a"), (901, at(10), at(99999), "b")])
+    results = []
+    for increments in ([early, later], [later, early]):
+        counts, late = jobs.count_requests_by_hour(spark, increments, run_folder(spark, "test_hourly"))
+        results.append((sorted(map(tuple, counts.collect())), sorted(r.request_id for r in late.collect())))
+    assert results[0] == results[1]
+    assert sum(n for *_, n in results[0][0]) == 160
+    assert results[0][1] == [900, 901]
+
+
+def test_staged_source_keeps_its_partitions(spark):
+    rows = feed(spark, [(i, at(i), at(i + 1), "s") for i in range(40)]).repartition(4)
+    root = run_folder(spark, "test_partitions")
+    source = jobs.run_twice(spark, [rows], root, lambda stream, checkpoint: streams.to_files(stream, f"{root}/out", checkpoint))
+    assert len(spark.read.parquet(source).inputFiles()) == 4
