@@ -42,10 +42,9 @@ def _metric(name: str) -> Column:
 def run_summary(log: DataFrame) -> DataFrame:
     """One row per run: experiment and run_name of its latest row, current
     maxDepth, maxBins, accuracy (parsed; empty or unparsable gives null) and
-    model artifact reference."""
+    model artifact reference.  Exact copies of log rows change none of these."""
     return (
-        dedupe(log)
-        .groupBy("run_id")
+        log.groupBy("run_id")
         .agg(F.max_by(F.struct("experiment", "run_name"), F.col("seq")).alias("_last"),
              _current(_param("maxDepth")).alias("maxDepth"),
              _current(_param("maxBins")).alias("maxBins"),
@@ -93,7 +92,7 @@ def best_run_per_experiment(log: DataFrame) -> DataFrame:
 
 def metric_history(log: DataFrame) -> DataFrame:
     """Per (run, metric key, step): the latest value (parsed) and how many were logged."""
-    rows = dedupe(log).where((F.col("kind") == "metric") & F.col("step").isNotNull())
+    rows = dedupe(log.where((F.col("kind") == "metric") & F.col("step").isNotNull()))
     return (rows.groupBy("run_id", "key", "step")
             .agg(F.max_by("value", "seq").alias("_v"), F.count(F.lit(1)).alias("n_values"))
             .select("run_id", "key", "step", parse_double("_v").alias("value"), "n_values"))

@@ -36,16 +36,19 @@ def _scored_test(spark: SparkSession, base: str):
 
 def test_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Accuracy of the majority baseline (artifact_id null) and of every saved tree."""
-    models, test, scored = _scored_test(spark, base)
+    clean = _clean(spark, base)
+    test = common.test_part(clean)
+    base_pred = metrics.baseline_predict(common.train_part(clean), test, layout.LABEL)
+    baseline = metrics.accuracy(base_pred, layout.LABEL).select(
+        F.lit(None).cast("bigint").alias("artifact_id"), "n_test", "n_correct", "accuracy")
+    if not common.read(spark, base, "tree_nodes", ["artifact_id"]).limit(1).count():
+        return baseline
+    models, _, scored = _scored_test(spark, base)
     per_tree = metrics.accuracy(scored, layout.LABEL, "prediction", by=["artifact_id"])
     every = trees.artifacts_frame(spark, models).select("artifact_id")
     per_tree = (every.join(per_tree, "artifact_id", "left")
                 .select("artifact_id", F.coalesce("n_test", F.lit(0)).alias("n_test"),
                         F.coalesce("n_correct", F.lit(0)).alias("n_correct"), "accuracy"))
-    clean = _clean(spark, base)
-    base_pred = metrics.baseline_predict(common.train_part(clean), test, layout.LABEL)
-    baseline = metrics.accuracy(base_pred, layout.LABEL).select(
-        F.lit(None).cast("bigint").alias("artifact_id"), "n_test", "n_correct", "accuracy")
     return baseline.unionByName(per_tree)
 
 
@@ -56,9 +59,10 @@ def confusion_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, base: str) -> DataFrame:
-    _, _, scored = _scored_test(spark, base)
-    return metrics.roc_auc(scored, layout.LABEL, "probability", by=["artifact_id"]).select(
-        "artifact_id", "n_pos", "n_neg", "auc")
+    models, _, scored = _scored_test(spark, base)
+    found = metrics.roc_auc(scored, layout.LABEL, "probability", by=["artifact_id"])
+    return trees.artifacts_frame(spark, models).select("artifact_id").join(found, "artifact_id", "left").select(
+        "artifact_id", F.coalesce("n_pos", F.lit(0)).alias("n_pos"), F.coalesce("n_neg", F.lit(0)).alias("n_neg"), "auc")
 
 
 def feature_importance(spark: SparkSession, base: str) -> DataFrame:

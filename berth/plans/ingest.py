@@ -42,6 +42,12 @@ def ingest_manifest_files(spark: SparkSession, base: str) -> DataFrame:
     """
     lines = _lines(spark, base)
     db, _ = common.work_database(spark, "ingest")
+    return ingest_into(spark, lines, common.passengers(spark, base), db)
+
+
+def ingest_into(spark: SparkSession, lines: DataFrame, raw: DataFrame, db: str) -> DataFrame:
+    """Store ``raw`` as ``passengers_raw`` in ``db``, append the good delivered records, quarantine the other lines."""
+    tables.table_write(raw.select(*layout.PASSENGER_COLUMNS), "passengers_raw", db)
     parsed = delivered_csv.parse_lines(lines)
     tables.table_write(parsed, "manifest_parsed", db)
     parsed = tables.table_scan(spark, "manifest_parsed", db)
@@ -106,6 +112,10 @@ def score_manifest_files(spark: SparkSession, base: str, artifact_id: int | None
     tables.table_write(parsed.where(~F.col("good")).select("file_name", "line_no", "line"),
                        "manifest_quarantine", db)
     records = cleaning.complete_rows(parsed.where("good"), layout.SCORABLE)
+    skipped = parsed.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines")).join(
+        records.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_scored")), "file_name", "left")
+    tables.table_write(skipped.select("file_name", (F.col("n_lines") - F.coalesce("n_scored", F.lit(0))).alias("n_skipped")),
+                       "manifest_skipped", db)
     scored = trees.tree_predict(records.select("file_name", "line_no", layout.KEY, *layout.SCORABLE),
                                 tree, layout.TREE_FEATURES)
     tables.table_write(scored.select("file_name", "line_no", layout.KEY, "probability", "prediction"),

@@ -32,7 +32,7 @@ def production_artifact(events: DataFrame, runs: DataFrame, model: str, stage: s
 
     Raises a clear error when no version is in the stage or its run saved no model.
     """
-    life = registry.lifecycle(registry.annotate(events))
+    life = registry.lifecycle(registry.annotate(events.where(F.col("name") == model)))
     version, source = registry.latest_in_stage(life, model, stage)
     artifact = run_artifact(runs, source) if source else None
     if artifact is None:
@@ -64,7 +64,7 @@ def promote_next(spark: SparkSession, events: DataFrame, runs: DataFrame, nodes:
     Picks the largest live version that is not the current production pick
     and whose source run saved a tree.  Returns the promoted version.
     """
-    life = registry.lifecycle(registry.annotate(events))
+    life = registry.lifecycle(registry.annotate(events.where(F.col("name") == model)))
     try:
         current, _ = registry.latest_in_stage(life, model)
     except LookupError:
@@ -74,7 +74,7 @@ def promote_next(spark: SparkSession, events: DataFrame, runs: DataFrame, nodes:
             .agg(F.max_by("value", "seq").alias("value"))
             .select(F.col("run_id").alias("source"), artifact.try_cast("bigint").alias("artifact_id")))
     saved = nodes.select("artifact_id").distinct()
-    candidates = (registry.live_versions(life).where(F.col("name") == model)
+    candidates = (registry.live_versions(life)
                   .join(arts, "source").join(saved, "artifact_id", "left_semi"))
     if current is not None:
         candidates = candidates.where(F.col("version") != current)

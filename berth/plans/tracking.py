@@ -56,8 +56,8 @@ def run_state_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def model_versions(spark: SparkSession, base: str) -> DataFrame:
-    annotated = registry.annotate(_registry(spark, base))
-    return registry.registrations(annotated).select("name", "version", "source", "registered_seq")
+    registered = _registry(spark, base).where(F.col("action") == "register")
+    return registry.registrations(registry.annotate(registered)).select("name", "version", "source", "registered_seq")
 
 
 def model_stages(spark: SparkSession, base: str) -> DataFrame:

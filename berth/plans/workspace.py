@@ -56,9 +56,9 @@ def drop_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def retire_model(events: DataFrame, name: str, start_seq: int) -> DataFrame:
-    """Registry events that archive, then delete, every live version of ``name``."""
-    annotated = registry.annotate(events)
-    live = registry.live_versions(registry.lifecycle(annotated)).where(F.col("name") == name)
+    """Registry events that archive, then delete, every live version of ``name``, and last the model itself."""
+    own = events.where(F.col("name") == name)
+    live = registry.live_versions(registry.lifecycle(registry.annotate(own)))
     # Versions of a name are distinct integers from 1, so each gets its own two
     # seq values without numbering the rows through a single window.
     steps = live.select("name", "version").withColumn("_i", F.col("version").cast("bigint") - 1)
@@ -68,7 +68,12 @@ def retire_model(events: DataFrame, name: str, start_seq: int) -> DataFrame:
     delete = steps.select((F.lit(start_seq) + 2 * F.col("_i") + 1).cast("bigint").alias("seq"), "name",
                           F.lit("delete_version").alias("action"), F.col("version"),
                           F.lit(None).cast("string").alias("stage"), F.lit(None).cast("string").alias("source"))
-    return archive.unionByName(delete)
+    # No name has more versions than registrations, so this seq lies behind all the others.
+    model = (own.agg(F.count_if(F.col("action") == "register").alias("_n"))
+             .select((F.lit(start_seq) + 2 * F.col("_n")).cast("bigint").alias("seq"), F.lit(name).alias("name"),
+                     F.lit("delete_model").alias("action"), F.lit(None).cast("int").alias("version"),
+                     F.lit(None).cast("string").alias("stage"), F.lit(None).cast("string").alias("source")))
+    return archive.unionByName(delete).unionByName(model)
 
 
 def teardown_workspace(spark: SparkSession, base: str, model: str = "survival-classifier") -> DataFrame:
@@ -95,5 +100,5 @@ def teardown_workspace(spark: SparkSession, base: str, model: str = "survival-cl
     retire = retire_model(events, model, start)
     appended = f"{run_folder(spark, 'registry')}/registry_appended"
     retire.write.mode("append").parquet(appended)
-    after = registry.lifecycle(registry.annotate(events.unionByName(spark.read.parquet(appended))))
-    return registry.live_versions(after).where(F.col("name") == model).select("name", "version", "stage")
+    log = events.unionByName(spark.read.parquet(appended)).where(F.col("name") == model)
+    return registry.live_versions(registry.lifecycle(registry.annotate(log))).select("name", "version", "stage")
