@@ -49,6 +49,21 @@ def assemble_features(spark: SparkSession, base: str) -> DataFrame:
     return out.select(layout.KEY, layout.LABEL, "features")
 
 
+def feature_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric clean columns, to choose features and spot redundant ones.
+
+    All pairs are aggregated in one pass.  A column with a single value correlates with nothing (null).
+    """
+    clean, _ = common.clean_passengers(common.passengers(spark, base))
+    columns = [layout.LABEL, *layout.FEATURES]
+    value = {c: F.col(c).cast("double") for c in columns}
+    varies = {c: F.min(value[c]) < F.max(value[c]) for c in columns}
+    pairs = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
+                      F.when(varies[a] & varies[b], F.corr(value[a], value[b])).alias("correlation"))
+             for i, a in enumerate(columns) for b in columns[i + 1:]]
+    return clean.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+
+
 def staged_feature_fit(spark: SparkSession, base: str) -> DataFrame:
     """Fit indexers and the assembler as one staged pipeline and apply it."""
     df = common.clean_raw(common.passengers(spark, base))
