@@ -161,6 +161,43 @@ def _verified(pairs: DataFrame, docs: DataFrame, threshold: Fraction, width: int
     return kept
 
 
+def _pairs_across_groups(placed: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs (a, b) of nodes of different groups that may still be similar enough.
+
+    ``placed`` has a row per token of a prefix that other prefixes hold too,
+    with the node's set size ``n``, how many such ``tokens`` it has from this
+    one on (shortest postings list first), the part of its set ``behind`` the
+    prefix, and its group's ``root``.  Two sets share at most their common
+    prefix tokens and the longer part behind.  At the first token that a pair
+    shares, enough tokens must be left in both, so the ends of prefixes, where
+    the long lists are, are not paired at all.  What is found is then counted
+    on the whole prefixes.
+    """
+    def enough(tokens, behind, sizes):
+        return (tokens + behind) * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
+
+    mixed = (placed.groupBy("token", "root").agg(F.count("*").alias("size"), F.min("n").alias("n"), F.max("behind").alias("behind"))
+             .groupBy("token").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("roots"),
+                                   F.min("n").alias("least_n"), F.max("behind").alias("most_behind"))
+             .where("roots > 1").drop("roots"))
+    open_lists = placed.join(mixed, "token").where(
+        enough(F.col("tokens"), F.greatest("behind", "most_behind"), F.col("n") + F.col("least_n")))
+    side = ["node", "root", "n", "tokens", "behind"]
+    left = open_lists.where("root <> main").select("token", *(F.col(c).alias(f"a_{c}") for c in side))
+    right = open_lists.select("token", "main", *(F.col(c).alias(f"b_{c}") for c in side))
+    behind, sizes = F.greatest("a_behind", "b_behind"), F.col("a_n") + F.col("b_n")
+    alike = F.least("a_n", "b_n") * threshold.denominator >= F.greatest("a_n", "b_n") * threshold.numerator
+    met = (left.join(right, "token")
+           .where(F.expr("a_root <> b_root and (b_root = main or a_node < b_node)") & alike
+                  & enough(F.least("a_tokens", "b_tokens"), behind, sizes)))
+    pairs = (met.groupBy(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"))
+             .agg(F.first(behind).alias("behind"), F.first(sizes).alias("sizes")))
+    prefixes = placed.groupBy("node").agg(F.collect_list("token").alias("prefix"))
+    return (pairs.join(prefixes.toDF("a", "a_prefix"), "a").join(prefixes.toDF("b", "b_prefix"), "b")
+            .where(enough(F.size(F.array_intersect("a_prefix", "b_prefix")), F.col("behind"), F.col("sizes")))
+            .select("a", "b"))
+
+
 def ngram_jaccard_groups(docs: DataFrame, threshold: Fraction = THRESHOLD, width: int = WORD_WIDTH) -> DataFrame:
     """One row (doc_id, n_shingles, component_id) per row of ``docs`` (columns doc_id and text; others are ignored).
 
@@ -187,9 +224,13 @@ def ngram_jaccard_groups(docs: DataFrame, threshold: Fraction = THRESHOLD, width
     shared = steps.keep(several.unionByName(fresh.select(F.explode("common").alias("token"), "node")).distinct(), "postings")
 
     listed = shared.join(shared.groupBy("token").agg(F.count("*").alias("size")), "token")
-    centrality = listed.groupBy("node").agg(F.sum("size").alias("size")).join(nodes.select("node", "n", "prefix_n"), "node")
-    shared = steps.keep(shared.join(centrality.select("node", "n", (F.col("size") / F.col("prefix_n")).alias("weight")), "node"),
-                        "weighted")
+    of_node = Window.partitionBy("node")
+    shared = steps.keep(
+        listed.select("token", "node", F.sum("size").over(of_node).alias("sizes"),
+                      F.row_number().over(of_node.orderBy(F.desc("size"), "token")).alias("tokens"))
+        .join(nodes.select("node", "n", "prefix_n"), "node")
+        .select("token", "node", "n", "tokens", (F.col("n") - F.col("prefix_n")).alias("behind"),
+                (F.col("sizes") / F.col("prefix_n")).alias("weight")), "weighted")
     hubs = shared.groupBy("token").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))
     likely = (shared.join(hubs, "token").where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("hits"))
               .groupBy("node").agg(F.max_by("hub", F.struct("hits", -F.col("hub"))).alias("hub"),
@@ -200,21 +241,8 @@ def ngram_jaccard_groups(docs: DataFrame, threshold: Fraction = THRESHOLD, width
     groups = steps.keep(connected_components(star_links, steps, "star-groups"), "groups")
 
     placed = steps.keep(shared.join(groups, "node", "left").select(
-        "token", "node", "n", F.coalesce("root", "node").alias("root")), "placed")
-    mixed = (placed.groupBy("token", "root").agg(F.count("*").alias("size"))
-             .groupBy("token").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("roots"))
-             .where("roots > 1").select("token", "main"))
-    open_lists = placed.join(mixed, "token")
-    sized = nodes.select("node", "n", (F.col("n") - F.col("prefix_n")).alias("behind"))
-    left = open_lists.where("root <> main").select("token", F.col("node").alias("a"), F.col("root").alias("a_root"), F.col("n").alias("a_n"))
-    right = open_lists.select("token", F.col("node").alias("b"), F.col("root").alias("b_root"), F.col("n").alias("b_n"), "main")
-    alike = F.least("a_n", "b_n") * threshold.denominator >= F.greatest("a_n", "b_n") * threshold.numerator
-    hits = (left.join(right, "token").where(F.expr("a_root <> b_root and (b_root = main or a < b)") & alike)
-            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("hits")))
-    needed = (F.col("a_n") + F.col("b_n")) * threshold.numerator / (threshold.numerator + threshold.denominator)
-    rest = steps.keep(
-        hits.join(sized.toDF("a", "a_n", "a_behind"), "a").join(sized.toDF("b", "b_n", "b_behind"), "b")
-        .where(F.col("hits") + F.greatest("a_behind", "b_behind") >= needed - 1e-6).select("a", "b"), "rest")
+        "token", "node", "n", "tokens", "behind", F.coalesce("root", "node").alias("root")), "placed")
+    rest = steps.keep(_pairs_across_groups(placed, threshold), "rest")
     links = star_links.unionByName(_verified(rest, docs, threshold, width, steps, "rest"))
 
     grouped = nodes.join(connected_components(links, steps), "node", "left").withColumn("root", F.coalesce("root", "node"))
