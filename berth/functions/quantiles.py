@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BINS = 1024
-SMALL = 50_000
 
 
 def rank_of(q: float, n: int) -> int:
@@ -25,26 +24,24 @@ def rank_of(q: float, n: int) -> int:
     return max(1, math.ceil(Fraction(str(q)) * n))
 
 
-def value_at_rank(values: DataFrame, col: str, k: int, max_rounds: int = 64) -> float | None:
+def value_at_rank(values: DataFrame, col: str, k: int) -> float | None:
     """The k-th smallest value (1-based) of ``col`` over ``values`` (nulls excluded).
 
-    ``values`` must hold only non-null, non-NaN values of ``col``.
+    ``values`` must hold only non-null, non-NaN values of ``col``.  The lowest
+    and the highest value of a range never share a bin, so every round leaves
+    fewer distinct values and the search ends at the exact one.
     """
     v = F.col(col).cast("double")
     bounds = values.agg(F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if bounds is None or bounds["n"] == 0 or k > bounds["n"]:
         return None
     lo, hi, below = bounds["lo"], bounds["hi"], 0
-    for _ in range(max_rounds):
-        if lo == hi:
-            return float(lo)
+    while lo < hi:
         inside = values.where((v >= lo) & (v <= hi))
-        n_inside = inside.count()
-        if n_inside <= SMALL:
-            rows = inside.select(v.alias("v")).orderBy("v").offset(k - below - 1).limit(1).first()
-            return float(rows["v"])
-        width = (hi - lo) / BINS
-        bin_col = F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(BINS - 1))
+        # Only a range too wide for a double gives NaN; such values lie above those that give 0.
+        share = F.nanvl((v - F.lit(lo)) / F.lit(hi - lo) * BINS, F.lit(1.0))
+        bin_col = (F.when(v == lo, 0).when(v == hi, BINS - 1)
+                   .otherwise(F.least(F.floor(share), F.lit(BINS - 1))).cast("int"))
         hist = (inside.groupBy(bin_col.alias("b"))
                 .agg(F.count(F.lit(1)).alias("c"), F.min(v).alias("mn"), F.max(v).alias("mx"))
                 .orderBy("b").collect())

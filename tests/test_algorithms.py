@@ -161,7 +161,6 @@ def test_blocked_running_matches_plain_running(spark):
 
 def test_exact_quantile_by_refinement(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "BINS", 4)
-    monkeypatch.setattr(quantiles, "SMALL", 3)
     rng = random.Random(3)
     values = [rng.choice([0.0, 1.5, 2.25, 7.0]) + rng.random() * (rng.random() < 0.5) for _ in range(500)]
     values += [float("nan"), None]
@@ -173,6 +172,12 @@ def test_exact_quantile_by_refinement(spark, monkeypatch):
         assert value == clean[quantiles.rank_of(q, n) - 1]
 
 
+def test_exact_quantile_over_the_whole_range_of_doubles(spark):
+    ordered = [float("-inf"), -1.7e308, -1.0, 0.0, 5e-324, 1e-323, 1.0, 1.6e308, 1.7e308, float("inf")]
+    df = spark.createDataFrame([(x,) for x in reversed(ordered)], "x double")
+    assert [quantiles.value_at_rank(df, "x", k + 1) for k in range(len(ordered))] == ordered
+
+
 # ---------------------------------------------------------------- registry replay
 
 def replay_production(events):
