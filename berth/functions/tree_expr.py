@@ -2,8 +2,7 @@
 
 A saved tree is a handful of rows in a node table (``artifact_id, node_id,
 prediction, impurity, class_counts, gain, left_child, right_child, split``).
-It is model-sized, so it is read to the driver once, size-checked, and turned
-into one nested ``CASE WHEN`` expression that yields the leaf's struct.
+It is model-sized, so it is read to the driver once and turned into one nested ``CASE WHEN`` expression that yields the leaf's struct.
 Scoring is then a projection: no join, no shuffle, no Python worker, and it
 stays inside whole-stage code generation next to the scan.
 
@@ -15,15 +14,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest node table read to the driver; a tree of depth 6 has at most 127 nodes.
-MAX_NODES = 200_000
+# Trees compiled into one projection hold about this many nodes together.
+GROUP_NODES = 20_000
 
 LEAF_FIELDS = ["leaf", "count_0", "count_1", "probability", "prediction"]
+SCORES_TYPE = ("ARRAY<STRUCT<artifact_id: BIGINT, s: STRUCT<leaf: INT, count_0: DOUBLE, count_1: DOUBLE, "
+               "probability: DOUBLE, prediction: DOUBLE>>>")
 
 
 @dataclass(frozen=True)
@@ -52,12 +53,10 @@ class Node:
 Tree = dict[int, Node]
 
 
-def load_trees(nodes: DataFrame, artifact_ids: Iterable[int] | None = None,
-               max_nodes: int = MAX_NODES) -> dict[int, Tree]:
+def load_trees(nodes: DataFrame, artifact_ids: Iterable[int] | None = None) -> dict[int, Tree]:
     """Read saved trees to the driver, keyed by artifact id.
 
-    Fails when more than ``max_nodes`` rows would be read: trees are models,
-    and a node table that large is not one.  Exact repeated rows count once.
+    Name the artifacts to read only those.  Exact repeated rows count once.
     """
     sel = nodes
     if artifact_ids is not None:
@@ -65,11 +64,8 @@ def load_trees(nodes: DataFrame, artifact_ids: Iterable[int] | None = None,
         sel = sel.where(F.col("artifact_id").isin(ids))
     sel = sel.select("artifact_id", "node_id", "prediction", "impurity", "class_counts", "gain",
                      "left_child", "right_child", "split").dropDuplicates(["artifact_id", "node_id"])
-    rows = sel.limit(max_nodes + 1).collect()
-    if len(rows) > max_nodes:
-        raise ValueError(f"node table holds more than {max_nodes} nodes; refusing to load it as a model")
     trees: dict[int, Tree] = {}
-    for r in rows:
+    for r in sel.toLocalIterator():
         split = r["split"]
         node = Node(
             node_id=int(r["node_id"]), prediction=float(r["prediction"]),
@@ -150,87 +146,37 @@ def score(df: DataFrame, tree: Tree, feature_map: Mapping[str, str], out: str =
     return scored.select(*[c for c in df.columns], *[F.col(f"{out}.{f}").alias(f) for f in LEAF_FIELDS])
 
 
-def node_frame(spark: SparkSession, trees: Mapping[int, Tree]) -> DataFrame:
-    """The loaded trees as a small node table (one row per node)."""
-    rows = [(int(a), n.node_id, n.is_leaf, n.feature, n.threshold,
-             list(n.categories) if n.categories is not None else None, n.left, n.right,
-             float(n.counts[0]) if n.counts else 0.0, float(n.counts[1]) if len(n.counts) > 1 else 0.0,
-             n.probability, float(n.prediction))
-            for a, t in trees.items() for n in t.values()]
-    schema = T.StructType([
-        T.StructField("artifact_id", T.LongType()), T.StructField("node_id", T.IntegerType()),
-        T.StructField("is_leaf", T.BooleanType()), T.StructField("feature", T.StringType()),
-        T.StructField("threshold", T.DoubleType()),
-        T.StructField("categories", T.ArrayType(T.StringType())),
-        T.StructField("left", T.IntegerType()), T.StructField("right", T.IntegerType()),
-        T.StructField("count_0", T.DoubleType()), T.StructField("count_1", T.DoubleType()),
-        T.StructField("probability", T.DoubleType()), T.StructField("prediction", T.DoubleType())])
-    return spark.createDataFrame(rows, schema)
-
-
-# Above this many nodes in total, many-tree scoring walks a broadcast node
-# table instead of compiling every tree into the projection, so the plan
-# size stays bounded.
-EXPRESSION_NODES = 20_000
+def tree_groups(trees: Mapping[int, Tree], nodes: int) -> list[list[int]]:
+    """Artifact ids in groups of about ``nodes`` tree nodes each (at least one tree)."""
+    groups: list[list[int]] = [[]]
+    held = 0
+    for artifact, tree in sorted(trees.items()):
+        if groups[-1] and held + len(tree) > nodes:
+            groups.append([])
+            held = 0
+        groups[-1].append(artifact)
+        held += len(tree)
+    return groups
 
 
 def score_many(df: DataFrame, trees: Mapping[int, Tree], feature_map: Mapping[str, str],
-               keep: Iterable[str]) -> DataFrame:
+               keep: Iterable[str], group_nodes: int = GROUP_NODES) -> DataFrame:
     """Score every row with every tree: one output row per (row, tree).
 
     Each row carries one array with every tree's leaf struct, computed by the
     compiled trees and expanded in the same stage, so a following
-    aggregation merges partially before any shuffle.
-    """
-    keep = list(keep)
-    if sum(len(t) for t in trees.values()) > EXPRESSION_NODES:
-        return score_many_by_join(df, trees, feature_map, keep)
-    entries = ", ".join(
-        f"named_struct('artifact_id', CAST({int(a)} AS BIGINT), 's', {compile_tree_sql(t, feature_map)})"
-        for a, t in sorted(trees.items()))
-    expanded = df.select(*keep, F.expr(f"inline(array({entries}))"))
-    return expanded.select(*keep, "artifact_id", *[F.col(f"s.{f}").alias(f) for f in LEAF_FIELDS])
-
-
-def score_many_by_join(df: DataFrame, trees: Mapping[int, Tree], feature_map: Mapping[str, str],
-                       keep: Iterable[str]) -> DataFrame:
-    """Score every row with every tree by walking a broadcast node table.
-
-    Each row is paired with every tree id (a fixed fan-out: the number of
-    trees), then walks down one level per step through a broadcast join with
-    the node table.  The node table is model-sized (checked when loaded), so
-    every step is a broadcast hash join in the same stage as the scan; the
-    plan does not grow with the number of trees.
+    aggregation merges partially before any shuffle.  Trees are compiled in
+    groups of bounded size, one scan each; without trees there are no rows.
     """
     keep = list(keep)
-    for t in trees.values():
-        for n in t.values():
-            if not n.is_leaf and (n.left not in t or n.right not in t):
-                raise ValueError("tree refers to a missing node")
-    levels = max((depth(t) for t in trees.values()), default=0)
-    nodes = F.broadcast(node_frame(df.sparkSession, trees))
-    inputs = sorted(set(feature_map.values()))
-    ids = F.array(*[F.lit(int(a)).cast("bigint") for a in sorted(trees)])
-    cur = df.select(*keep, *[F.col(c).alias(f"_f_{c}") for c in inputs],
-                    F.explode(ids).alias("artifact_id")).withColumn("_node", F.lit(0))
-    num = F.lit(None).cast("double")
-    txt = F.lit(None).cast("string")
-    for feat, col in feature_map.items():
-        num = F.when(F.col("feature") == feat, F.col(f"_f_{col}").cast("double")).otherwise(num)
-        txt = F.when(F.col("feature") == feat, F.col(f"_f_{col}").cast("string")).otherwise(txt)
-    step = (F.when(F.col("is_leaf"), F.col("_node"))
-            .when(F.col("threshold").isNotNull(),
-                  F.when(num <= F.col("threshold"), F.col("left")).otherwise(F.col("right")))
-            .when(F.coalesce(F.array_contains("categories", txt), F.lit(False)), F.col("left"))
-            .otherwise(F.col("right")))
-    carried = [c for c in cur.columns if c != "_node"]
-    node_cols = nodes.select("artifact_id", F.col("node_id").alias("_node"), "is_leaf", "feature",
-                             "threshold", "categories", "left", "right")
-    for _ in range(levels):
-        cur = cur.join(node_cols, ["artifact_id", "_node"]).select(*carried, step.alias("_node"))
-    leaf_cols = nodes.select("artifact_id", F.col("node_id").alias("_node"), *LEAF_FIELDS[1:])
-    out = cur.join(leaf_cols, ["artifact_id", "_node"])
-    return out.select(*keep, "artifact_id", F.col("_node").alias("leaf"), *LEAF_FIELDS[1:])
+    scored = []
+    for group in tree_groups(trees, group_nodes):
+        entries = ", ".join(
+            f"named_struct('artifact_id', CAST({int(a)} AS BIGINT), 's', {compile_tree_sql(trees[a], feature_map)})"
+            for a in group)
+        expanded = df.select(*keep, F.expr(f"inline(CAST(array({entries}) AS {SCORES_TYPE}))"))
+        scored.append(expanded.select(*keep, "artifact_id", *[F.col(f"s.{f}").alias(f) for f in LEAF_FIELDS]))
+    return reduce(DataFrame.unionByName, scored)
 
 
 def depth(tree: Tree) -> int:

@@ -112,15 +112,15 @@ def merge_snapshot(current: DataFrame | None, seen: DataFrame | None, increment:
 
     ``seen`` holds the seq of every row already merged, so a repeated row in
     a later increment is not counted again; a late row with a smaller seq
-    never replaces a newer value.  Returns (new snapshot, new seen set).
+    never replaces a newer value.  Returns the new snapshot and the seqs to
+    add to ``seen``.
     """
     fresh = dedupe(increment)
     if seen is not None:
         fresh = fresh.join(seen, "seq", "left_anti")
     part = snapshot(fresh)
-    new_seen = fresh.select("seq") if seen is None else seen.unionByName(fresh.select("seq"))
     if current is None:
-        return part, new_seen
+        return part, fresh.select("seq")
     keys = ["run_id", "kind", "key"]
     a, b = current.alias("a"), part.alias("b")
     cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
@@ -129,7 +129,7 @@ def merge_snapshot(current: DataFrame | None, seen: DataFrame | None, increment:
     cols = [F.when(take_b, F.col(f"b.{k}")).otherwise(F.col(f"a.{k}")).alias(k)
             for k in keys + ["value", "step", "logged_at", "last_seq"]]
     n = (F.coalesce(F.col("a.n_logged"), F.lit(0)) + F.coalesce(F.col("b.n_logged"), F.lit(0))).alias("n_logged")
-    return joined.select(*cols, n), new_seen
+    return joined.select(*cols, n), fresh.select("seq")
 
 
 def next_seq(log: DataFrame) -> int:

@@ -10,6 +10,7 @@ from berth import layout
 from berth.functions import tree_expr
 from berth.operators import history, metrics, trees
 from berth.plans import common
+from berth.plans.logs import Logs
 from berth.session import run_folder
 
 _FEATURE_COLUMNS = sorted(set(layout.TREE_FEATURES.values()))
@@ -41,8 +42,6 @@ def test_accuracy(spark: SparkSession, base: str) -> DataFrame:
     base_pred = metrics.baseline_predict(common.train_part(clean), test, layout.LABEL)
     baseline = metrics.accuracy(base_pred, layout.LABEL).select(
         F.lit(None).cast("bigint").alias("artifact_id"), "n_test", "n_correct", "accuracy")
-    if not common.read(spark, base, "tree_nodes", ["artifact_id"]).limit(1).count():
-        return baseline
     models, _, scored = _scored_test(spark, base)
     per_tree = metrics.accuracy(scored, layout.LABEL, "prediction", by=["artifact_id"])
     every = trees.artifacts_frame(spark, models).select("artifact_id")
@@ -100,7 +99,7 @@ def saved_model_round_trip(spark: SparkSession, base: str, artifact_id: int | No
 
 
 def evaluate_runs(spark: SparkSession, base: str) -> DataFrame:
-    """Score each saved tree on the test rows and append one run per tree to a run log."""
+    """Score each saved tree on the test rows, append one run per tree to the run log, and read the runs back."""
     models, _, scored = _scored_test(spark, base)
     acc = {int(r["artifact_id"]): r["accuracy"]
            for r in metrics.accuracy(scored, layout.LABEL, "prediction", by=["artifact_id"]).collect()}
@@ -112,11 +111,14 @@ def evaluate_runs(spark: SparkSession, base: str) -> DataFrame:
     schema = T.StructType([T.StructField("artifact_id", T.LongType()), T.StructField("kind", T.StringType()),
                            T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
     new_rows = spark.createDataFrame(records, schema)
-    log_path = f"{run_folder(spark, 'runlog')}/run_log"
-    history.append_runs(common.read(spark, base, "run_log"), new_rows, log_path,
-                        experiment="/Shared/survival/evaluation", run_name="evaluate_tree",
-                        run_key="artifact_id")
-    return new_rows
+    logs = Logs(spark, base, run_folder(spark, "evaluation"))
+    first = history.next_seq(logs.run_log())
+    history.append_runs(logs.run_log(), new_rows, logs.run_log_path, experiment="/Shared/survival/evaluation",
+                        run_name="evaluate_tree", run_key="artifact_id")
+    added = logs.run_log().where(F.col("seq") >= first)
+    tree = F.regexp_extract("value", r"^artifact:(-?\d+)$", 1).cast("bigint").alias("artifact_id")
+    return (added.where(F.col("kind") == "artifact").select("run_id", tree).join(added, "run_id")
+            .select("artifact_id", "kind", "key", "value"))
 
 
 def top_k_by_probability(spark: SparkSession, base: str, artifact_id: int | None = None, k: int = 5) -> DataFrame:

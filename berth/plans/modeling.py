@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from berth import layout
 from berth.functions import tree_expr
-from berth.operators import exact_tree, mllib_trees, splits, trees
+from berth.operators import exact_tree, mllib_trees, splits, trees, tuning
 from berth.plans import common
 from berth.session import run_folder
 
@@ -165,5 +170,21 @@ def final_model(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame([(depth, bins, mean, n, acc)], schema)
 
 
+def logistic_grid_search(spark: SparkSession, base: str) -> DataFrame:
+    """Mean five-fold accuracy of a logistic regression for each strength of its penalty, to set beside the trees."""
+    _, train = _folded_train(spark, base)
+    indexed, encoded = ([f"{c}_{kind}" for c in CATEGORICAL] for kind in ("index", "flags"))
+    regression = LogisticRegression(labelCol=layout.LABEL, maxIter=20)
+    pipeline = Pipeline(stages=[
+        StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded),
+        VectorAssembler(inputCols=NUMERIC + encoded, outputCol="features"), regression])
+    grid = ParamGridBuilder().addGrid(regression.regParam, [0.0, 0.1]).build()
+    scores, _ = tuning.cross_validated(train.withColumn("fold", F.col("fold").cast("int")), "fold", FOLDS, pipeline, grid,
+                                       MulticlassClassificationEvaluator(labelCol=layout.LABEL, metricName="accuracy"))
+    return scores.select(F.col("params.regParam").cast("double").alias("regParam"),
+                         F.col("mean_score").alias("mean_accuracy"))
+
+
 def scored_by_tree(df: DataFrame, tree: tree_expr.Tree) -> DataFrame:
     return trees.tree_predict(df, tree, {n: n for n in NUMERIC + CATEGORICAL})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +41,18 @@ def production_artifact(events: DataFrame, runs: DataFrame, model: str, stage: s
     return version, artifact
 
 
+def production_pipeline(events: DataFrame, runs: DataFrame, model: str, stage: str = "Production"
+                        ) -> tuple[int, PipelineModel]:
+    """(version, pipeline) of the latest live version of ``model`` in ``stage``, loaded from its run's ``path``."""
+    life = registry.lifecycle(registry.annotate(events.where(F.col("name") == model)))
+    version, source = registry.latest_in_stage(life, model, stage)
+    path = (runs.where((F.col("run_id") == source) & (F.col("kind") == "param") & (F.col("key") == "path"))
+            .agg(F.max_by("value", "seq")).first()[0])
+    if path is None:
+        raise LookupError(f"{model} v{version} ({stage}) has no saved pipeline in run {source!r}")
+    return version, PipelineModel.load(path)
+
+
 def batch_score_production_model(spark: SparkSession, base: str, model: str = "survival-classifier") -> DataFrame:
     """Score every clean passenger with the latest Production version of ``model``."""
     events = common.read(spark, base, "registry_events", ["seq", "name", "action", "version", "stage", "source"])

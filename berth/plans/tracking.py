@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from berth.operators import history, registry
 from berth.plans import common
+from berth.session import cut_lineage
 from berth.sources import tables
 
 
@@ -36,23 +37,32 @@ def run_metric_history(spark: SparkSession, base: str) -> DataFrame:
     return history.metric_history(_run_log(spark, base))
 
 
+def merge_into_snapshot(spark: SparkSession, database: str, increment: DataFrame) -> None:
+    """Merge log rows into the table ``run_state`` of ``database``; rows merged before change nothing.
+
+    ``run_state_seen`` holds the seq of every merged row and is only appended to.
+    """
+    if not spark.catalog.tableExists(tables.qualified(database, "run_state")):
+        empty, none = history.merge_snapshot(None, None, increment.limit(0))
+        tables.table_write(empty, "run_state", database)
+        tables.table_write(none, "run_state_seen", database)
+    merged, fresh = history.merge_snapshot(tables.table_scan(spark, "run_state", database),
+                                           tables.table_scan(spark, "run_state_seen", database), increment)
+    fresh = cut_lineage(fresh)
+    tables.replace_table(spark, merged, "run_state", database)
+    tables.table_write(fresh, "run_state_seen", database, mode="append")
+
+
 def run_state_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the log into a stored snapshot one increment (calendar year of
-    logged_at) at a time; each merged snapshot is written, cutting lineage."""
+    """The stored snapshot after the log was merged into it one calendar year of ``logged_at`` at a time."""
     log = _run_log(spark, base)
-    years = [r["y"] for r in log.select(F.year("logged_at").alias("y")).distinct().orderBy("y").collect()]
     db, _ = common.work_database(spark, "snapshot")
-    current = seen = None
-    for i, year in enumerate(years):
-        increment = log.where(F.year("logged_at") == year)
-        current, seen = history.merge_snapshot(current, seen, increment)
-        tables.table_write(current, f"snapshot_{i}", db)
-        tables.table_write(seen, f"seen_{i}", db)
-        current = tables.table_scan(spark, f"snapshot_{i}", db)
-        seen = tables.table_scan(spark, f"seen_{i}", db)
-    if current is None:
-        current, _ = history.merge_snapshot(None, None, log)
-    return current
+    merge_into_snapshot(spark, db, log.where(F.col("logged_at").isNull()))
+    first, last = log.agg(F.min(F.year("logged_at")), F.max(F.year("logged_at"))).first()
+    for year in range(first, last + 1) if first is not None else []:
+        merge_into_snapshot(spark, db, log.where((F.col("logged_at") >= F.lit(f"{year}-01-01").cast("timestamp"))
+                                                 & (F.col("logged_at") < F.lit(f"{year + 1}-01-01").cast("timestamp"))))
+    return tables.table_scan(spark, "run_state", db)
 
 
 def model_versions(spark: SparkSession, base: str) -> DataFrame:

@@ -7,9 +7,6 @@ its run; ``Logs`` presents each log as the stored rows plus those appends.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,54 +15,13 @@ from berth import layout
 from berth.functions import tree_expr
 from berth.operators import history, metrics, mllib_trees, registry, splits
 from berth.plans import common, ingest, modeling, serving
+from berth.plans.logs import REGISTRY_SCHEMA, Logs
 from berth.session import run_folder
 from berth.sources import delivered_csv, tables
 from berth.streaming import streams
 
 EXPERIMENT = "/Shared/survival/workflow"
 MODEL_NAME = "survival-classifier"
-REGISTRY_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("name", T.StringType()),
-    T.StructField("action", T.StringType()), T.StructField("version", T.IntegerType()),
-    T.StructField("stage", T.StringType()), T.StructField("source", T.StringType())])
-
-
-@dataclass
-class Logs:
-    """Stored logs plus this run's appended records."""
-    spark: SparkSession
-    base: str
-    root: str
-
-    def _union(self, name: str, columns: list[str] | None, appended: str) -> DataFrame:
-        stored = common.read(self.spark, self.base, name, columns)
-        try:
-            extra = self.spark.read.parquet(appended)
-        except AnalysisException:
-            return stored
-        return stored.unionByName(extra.select(*stored.columns))
-
-    @property
-    def run_log_path(self) -> str:
-        return f"{self.root}/run_log"
-
-    @property
-    def registry_path(self) -> str:
-        return f"{self.root}/registry_events"
-
-    @property
-    def trees_path(self) -> str:
-        return f"{self.root}/tree_nodes"
-
-    def run_log(self) -> DataFrame:
-        return self._union("run_log", None, self.run_log_path)
-
-    def registry(self) -> DataFrame:
-        return self._union("registry_events", ["seq", "name", "action", "version", "stage", "source"],
-                           self.registry_path)
-
-    def tree_nodes(self) -> DataFrame:
-        return self._union("tree_nodes", None, self.trees_path)
 
 
 def _logs(spark: SparkSession, base: str, label: str) -> Logs:
@@ -102,9 +58,8 @@ def register_and_promote(logs: Logs, name: str, run_id: str, stage: str = "Produ
     # Registrations of a name are its versions in seq order, and this one comes last.
     version = events.where((F.col("name") == name) & (F.col("action") == "register")) \
         .select("seq").distinct().count() + 1
-    logs.spark.createDataFrame([(seq, name, "register", None, None, run_id)], REGISTRY_SCHEMA) \
-        .write.mode("append").parquet(logs.registry_path)
-    logs.spark.createDataFrame([(seq + 1, name, "transition", version, stage, None)], REGISTRY_SCHEMA) \
+    logs.spark.createDataFrame([(seq, name, "register", None, None, run_id),
+                                (seq + 1, name, "transition", version, stage, None)], REGISTRY_SCHEMA) \
         .write.mode("append").parquet(logs.registry_path)
     return version
 
@@ -173,8 +128,8 @@ def tune_register_promote(spark: SparkSession, base: str) -> DataFrame:
     logs = _logs(spark, base, "tune")
     clean = _clean_model_rows(common.clean_rows(spark, base))
     depth, bins, mean, acc, run_id, version, artifact = tune_and_publish(spark, logs, clean)
-    life = registry.lifecycle(registry.annotate(logs.registry()))
-    return (life.where((F.col("name") == MODEL_NAME) & (F.col("version") == version))
+    life = registry.lifecycle(registry.annotate(logs.registry().where(F.col("name") == MODEL_NAME)))
+    return (life.where(F.col("version") == version)
             .select("name", "version", "stage", F.col("source").alias("run_id"),
                     F.lit(depth).alias("maxDepth"), F.lit(bins).alias("maxBins"),
                     F.lit(mean).alias("mean_accuracy"), F.lit(acc).alias("test_accuracy"),
@@ -204,3 +159,24 @@ def end_to_end_csv_to_predictions(spark: SparkSession, base: str) -> DataFrame:
     return (batch.select(layout.KEY, F.lit(version).alias("version"), F.lit(artifact).cast("bigint").alias("artifact_id"),
                          "probability", "prediction")
             .join(streamed, layout.KEY, "left"))
+
+
+def serve_saved_pipeline(spark: SparkSession, base: str, name: str = "survival-pipeline") -> DataFrame:
+    """Save, register and promote a fitted pipeline; load the one in production and score passengers in batch
+    and as a stream with it.  One row per clean passenger, with both predictions."""
+    logs = _logs(spark, base, "pipeline")
+    db, location = common.work_database(spark, "pipeline")
+    clean = _clean_model_rows(common.clean_rows(spark, base)).dropDuplicates([layout.KEY])
+    tables.table_write(clean, "features", db)
+    clean = tables.table_scan(spark, "features", db)
+    model, _, accuracy = modeling.refit_and_test(spark, clean, 3, 32)
+    path = f"{logs.root}/model"
+    model.write().save(path)
+    run_id, _ = log_run(logs, "saved_pipeline", {"maxDepth": "3", "maxBins": "32", "path": path}, accuracy, None)
+    register_and_promote(logs, name, run_id)
+    version, served = serving.production_pipeline(logs.registry(), logs.run_log(), name)
+    stream = served.transform(streams.read_table_stream(spark, tables.qualified(db, "features")))
+    streams.to_files(stream.select(layout.KEY, F.col("prediction").alias("stream_prediction")),
+                     f"{location}/stream_predictions", f"{location}/checkpoint")
+    batch = served.transform(clean).select(layout.KEY, F.lit(version).alias("version"), "prediction")
+    return batch.join(spark.read.parquet(f"{location}/stream_predictions"), layout.KEY, "left")

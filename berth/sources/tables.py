@@ -8,6 +8,7 @@ for each run of a job.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,15 +53,18 @@ def table_write(df: DataFrame, name: str, database: str | None = None,
 def replace_table(spark: SparkSession, df: DataFrame, name: str, database: str | None = None) -> str:
     """Replace a table with rows computed from it.
 
-    Parquet tables cannot be overwritten while they are read, so the rows are
-    written to a sibling table first; the old table is then dropped and the
-    new one renamed into its place.
+    The rows are written to a new folder in the database's location; then one
+    catalog step points the table at it, so the table always exists, with
+    either its old or its new rows.  Earlier files stay for jobs still reading
+    them and go with the database.
     """
-    staging = f"{name}__next"
-    table_write(df, staging, database)
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
-    spark.sql(f"ALTER TABLE {qualified(database, staging)} RENAME TO {qualified(database, name)}")
-    return qualified(database, name)
+    full = qualified(database, name)
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    folder = f"{home.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder)
+    spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(full)
+    return full
 
 
 def table_scan(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:

@@ -261,14 +261,25 @@ def test_saved_pipeline_scores_identically(spark):
     assert as_rows == {k: v[0] for k, v in before.items()}
 
 
-def test_tree_walk_by_join_matches_compiled_trees(spark):
+def test_trees_compiled_in_groups_score_as_one(spark):
     base = dataset("odd")
-    models = common.trees(spark, base)
+    models = dict(sorted(common.trees(spark, base).items())[:3])
     rows = common.clean_raw(common.passengers(spark, base, [layout.KEY] + layout.REQUIRED))
-    keep = [layout.KEY]
-    by_expr = Counter(tuple(r) for r in tree_expr.score_many(rows, models, layout.TREE_FEATURES, keep).collect())
-    by_join = Counter(tuple(r) for r in tree_expr.score_many_by_join(rows, models, layout.TREE_FEATURES, keep).collect())
-    assert by_expr == by_join
+    score = lambda **size: Counter(map(tuple, tree_expr.score_many(
+        rows, models, layout.TREE_FEATURES, [layout.KEY], **size).collect()))
+    assert len(models) > 1 and len(tree_expr.tree_groups(models, 1)) == len(models)
+    assert score(group_nodes=1) == score()
+    assert tree_expr.score_many(rows, {}, layout.TREE_FEATURES, [layout.KEY]).count() == 0
+
+
+def test_exact_tree_with_missing_values_and_many_categories(spark):
+    """Missing numbers and categories go right; a feature may have as many values as rows."""
+    rows = [(int(i % 7 < 3), None if i % 5 == 0 else i / 3, None if i % 4 == 0 else f"c{i % 7}", 0) for i in range(700)]
+    df = spark.createDataFrame(rows, "y int, a double, kind string, model int")
+    tree = exact_tree.fit(df, "model", "y", ["a"], ["kind"], 3).as_saved_tree(0)
+    assert tree[0].feature == "kind" and set(tree[0].categories) == {"c3", "c4", "c5", "c6"}
+    scored = tree_expr.score(df.where("kind is not null"), tree, {"a": "a", "kind": "kind"})
+    assert scored.where("prediction <> y").count() == 0
 
 
 def test_exact_tree_depth_zero_is_one_leaf(spark):

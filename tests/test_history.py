@@ -30,5 +30,6 @@ def test_incremental_snapshot_equals_full_pass(spark):
         current = seen = None
         for i in range(parts):
             increment = pieces.where(F.col("_p") == i).drop("_p")
-            current, seen = history.merge_snapshot(current, seen, increment)
+            current, fresh = history.merge_snapshot(current, seen, increment)
+            seen = fresh if seen is None else seen.unionByName(fresh)
         assert sorted(current.collect()) == full
