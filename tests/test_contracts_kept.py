@@ -28,3 +28,12 @@ def test_auc_has_a_row_per_tree(spark):
     base = dataset("sf0.001")
     assert evaluation.roc_auc(spark, base).count() == common.read(spark, base, "tree_nodes").select(
         "artifact_id").distinct().count()
+
+
+def test_baseline_is_scored_without_saved_trees(spark, tmp_path):
+    base = dataset("sf0.001")
+    for name in ("passengers", "tree_nodes"):
+        common.read(spark, base, name).where("true" if name == "passengers" else "false").write.parquet(
+            f"{tmp_path}/{name}.parquet")
+    rows = evaluation.test_accuracy(spark, str(tmp_path)).collect()
+    assert [r.artifact_id for r in rows] == [None] and rows[0].n_test > 0
