@@ -88,16 +88,18 @@ def repeated_spans(docs: DataFrame, steps: Steps) -> DataFrame:
                 rows = pa.array(rows[kept])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("document").take(rows), batch.column("doc_id").take(rows), pa.array(start[kept]),
-                     pa.array(end[kept]), pa.array(hashes[kept]), pa.array(body, pa.binary())],
-                    names=["document", "doc_id", "start", "end", "chunk", "body"])
+                     pa.array(end[kept]), pa.array(body, pa.binary())],
+                    names=["document", "doc_id", "start", "end", "body"])
 
-    schema = "document long, doc_id long, start long, end long, chunk long, body binary"
-    occurrences = steps.keep(docs.select("document", "doc_id", "text").mapInArrow(bodies, schema), "occurrences")
+    schema = "document long, doc_id long, start long, end long, body binary"
+    # Chunk hashes ignore case and blank lines; each exact wording has its own first occurrence.
+    occurrences = steps.keep(docs.select("document", "doc_id", "text").mapInArrow(bodies, schema)
+                             .withColumn("wording", F.md5("body")), "occurrences")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "document", "start")
-    firsts = (occurrences.groupBy("chunk").agg(F.min(place).alias("first"), F.min_by("body", place).alias("first_body"),
-                                               F.count("*").alias("uses")).where("uses > 1"))
+    firsts = (occurrences.groupBy("wording").agg(F.min(place).alias("first"), F.min_by("body", place).alias("first_body"),
+                                                 F.count("*").alias("uses")).where("uses > 1"))
     firsts = steps.keep(firsts, "firsts")
-    compared = look_up(occurrences, firsts, "chunk", "uses", occurrences.count())
+    compared = look_up(occurrences, firsts, "wording", "uses", occurrences.count())
     copies = compared.where((F.col("body") == F.col("first_body")) & ~(
         (F.col("document") == F.col("first.document")) & (F.col("start") == F.col("first.start"))))
     return steps.keep(copies.groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")

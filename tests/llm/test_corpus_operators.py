@@ -87,6 +87,16 @@ def test_repeated_passages_go_once(spark, empty):
     assert got[0].node == "extra" and line_chunks.remove_repeated_chunks(empty).count() == 0
 
 
+def test_each_wording_of_a_passage_stays_once(spark):
+    draw = random.Random(6)
+    lines = [" ".join(words(draw, 12)) for _ in range(12)]
+    forms = ["\n\n".join(lines), "\n".join(lines).upper(), "\n".join(lines)]
+    table = spark.createDataFrame([(i, forms[min(i, 2)], "extra") for i in range(6)], SCHEMA)
+    got = {r.doc_id: r for r in line_chunks.remove_repeated_chunks(table).collect()}
+    assert [got[i].text for i in range(3)] == forms
+    assert all(got[i].removed_lines >= 8 for i in (3, 4, 5))
+
+
 def test_neighbours_against_all_vectors(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(12, 16))
