@@ -1,10 +1,10 @@
 """Removal of passages of several lines that occur more than once in a corpus.
 
-A rolling hash over pairs of neighbouring lines decides where chunks open and
-close.  Both decisions look only at lines inside the chunk, so a passage is cut
-alike wherever it stands.  Several independent hash families cut every text, so
-that a passage which one of them cuts badly is caught by another.  Chunks whose
-hash occurs again are compared byte for byte with their first occurrence, which
+From every line, the shortest run of lines that is long enough to count as a
+passage is taken as a chunk, once downwards and once upwards.  These chunks
+depend only on the lines inside them and together cover every longer passage,
+so a repeated passage is found whole wherever it stands.  Chunks whose hash
+occurs again are compared byte for byte with their first occurrence, which
 stays; the lines of the others go.
 """
 
@@ -18,43 +18,37 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from berth.llm.shared import Steps, hash_spans, in_bits, look_up, membership_bits, mix, text_batches, word_spans
 
-FAMILIES = 5
 LEAST_WORDS = 10
 _NEWLINE = np.zeros(256, bool)
 _NEWLINE[10] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def chunk_rows(texts: pa.Array, families: int = FAMILIES):
-    """All chunks of every text: row, first and end line, hash, and the bytes from first to end.
+def chunk_rows(texts: pa.Array):
+    """All chunks of every text: row, first and end byte, hash, and the bytes from first to end.
 
-    A chunk has at least two lines with text and ``LEAST_WORDS`` words in all.
+    A chunk has at least two lines with words and ``LEAST_WORDS`` words in all,
+    and no fewer lines would do from its first line on or up to its last.
     Lines are separated by newlines and blank lines belong to the chunk around them.
     """
     for first, _, data, offsets in text_batches(texts):
-        starts, ends, at = word_spans(data, offsets, _NEWLINE)
+        starts, ends, _ = word_spans(data, offsets, _NEWLINE)
+        word_starts = word_spans(data, offsets)[0]
+        before = np.searchsorted(word_starts, starts)
+        filled = np.searchsorted(word_starts, ends) > before
+        starts, ends = starts[filled], ends[filled]
         if len(starts) < 2:
             continue
-        word_starts = word_spans(data, offsets)[0]
-        row = np.repeat(np.arange(len(at) - 1), np.diff(at))
-        lines = hash_spans(data, starts, ends)
-        pairs = mix(lines[:-1] * np.uint64(3) + lines[1:])
-        together = row[:-1] == row[1:]
-        opens, closes = [], []
-        for family in range(families):
-            marks = mix(pairs ^ np.uint64(family + 1))
-            begin = np.flatnonzero(together & (marks & np.uint64(1) == 0))
-            finish = np.flatnonzero(together & (marks & np.uint64(2) == 0))
-            place = np.searchsorted(finish, begin)
-            begin, place = begin[place < len(finish)], place[place < len(finish)]
-            finish = finish[place] + 1
-            inside = row[begin] == row[finish]
-            opens.append(begin[inside])
-            closes.append(finish[inside])
-        ranges = np.unique(np.stack([np.concatenate(opens), np.concatenate(closes)]), axis=1)
-        begin, finish = ranges
-        words = np.searchsorted(word_starts, ends[finish]) - np.searchsorted(word_starts, starts[begin])
-        begin, finish = begin[words >= LEAST_WORDS], finish[words >= LEAST_WORDS]
+        words = np.append(before[filled], len(word_starts))
+        row = np.searchsorted(offsets, starts, "right") - 1
+        lines, at = hash_spans(data, starts, ends), np.arange(len(starts))
+        down = np.maximum(at + 1, np.searchsorted(words, words[:-1] + LEAST_WORDS) - 1)
+        up = np.minimum(at - 1, np.searchsorted(words, words[1:] - LEAST_WORDS, "right") - 1)
+        new = (up >= 0) & (down[up] != at)
+        begin, finish = np.concatenate([at, up[new]]), np.concatenate([down, at[new]])
+        begin, finish = begin[finish < len(at)], finish[finish < len(at)]
+        inside = row[begin] == row[finish]
+        begin, finish = begin[inside], finish[inside]
         powers = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(lines), _STEP)]))
         inverse = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(lines), np.uint64(pow(int(_STEP), -1, 2**64)))]))
         running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines * powers[:-1])])
@@ -100,8 +94,11 @@ def repeated_spans(docs: DataFrame, steps: Steps) -> DataFrame:
                                                  F.count("*").alias("uses")).where("uses > 1"))
     firsts = steps.keep(firsts, "firsts")
     compared = look_up(occurrences, firsts, "wording", "uses", occurrences.count())
-    copies = compared.where((F.col("body") == F.col("first_body")) & ~(
-        (F.col("document") == F.col("first.document")) & (F.col("start") == F.col("first.start"))))
+    here = F.col("document") == F.col("first.document")
+    copies = compared.where((F.col("body") == F.col("first_body")) & ~(here & (F.col("start") == F.col("first.start"))))
+    # A copy that begins inside the first occurrence loses only the lines after it.
+    first_end = F.col("first.start") + F.octet_length("body") + 1
+    copies = copies.withColumn("start", F.when(here, F.greatest("start", first_end)).otherwise(F.col("start")))
     return steps.keep(copies.groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
 
 

@@ -97,6 +97,36 @@ def test_each_wording_of_a_passage_stays_once(spark):
     assert all(got[i].removed_lines >= 8 for i in (3, 4, 5))
 
 
+def without_repeats(texts):
+    """The lines of each text outside every run of two lines and ten words or more that came before."""
+    first, out = {}, []
+    for number, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for start in range(len(lines)):
+            for end in range(start + 2, len(lines) + 1):
+                run = "\n".join(lines[start:end])
+                if len(run.split()) >= 10:
+                    where, there = first.setdefault(run, (number, start))
+                    if (where, there) != (number, start):
+                        gone |= set(range(max(start, there + end - start) if where == number else start, end))
+        out.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
+    return out
+
+
+def test_short_passages_are_always_found_whole(spark):
+    draw = random.Random(7)
+    pool = [" ".join(words(draw, draw.choice([1, 3, 6, 12]))) for _ in range(60)]
+    texts = ["\n".join(draw.choice(pool) for _ in range(draw.randint(1, 12))) for _ in range(150)]
+    texts += ["\n".join([pool[i], pool[i], pool[i], pool[i]]) for i in range(20)]
+    for i in range(40):
+        pair = f"{' '.join(words(draw, 8))}\n{' '.join(words(draw, 8))}"
+        texts += [f"before {i}\n{pair}\nafter {i}", f"other {i}\n{pair}\nend {i}"]
+    table = spark.createDataFrame([(i, text, "extra") for i, text in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(table).collect()}
+    want = without_repeats(texts)
+    assert [got[i] for i in range(len(texts))] == want and want[-1] == "other 39\nend 39"
+
+
 def test_neighbours_against_all_vectors(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(12, 16))
