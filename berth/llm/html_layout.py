@@ -23,7 +23,9 @@ ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?"""
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr basefont bgsound".split())
+#: What may stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("title meta link base basefont bgsound style script noscript noframes template".split())
 UNSEEN = frozenset("head script style template noscript title iframe object audio video canvas svg datalist".split())
 RAW = frozenset("script style title textarea iframe noscript xmp".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset hr".split())
@@ -97,11 +99,15 @@ class Page:
         self.open, self.counts = [Element("", False, False, None)], Counter()
 
     def text(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self._close()
         top = self.open[-1]
         if data and not top.hidden:
             top.block.run.append(data.replace("\v", " "))
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close()
         ends, stops = IMPLIED_ENDS.get(tag, (frozenset(), frozenset()))
         self._close_up_to(ends, stops)
         if tag in ENDS_PARAGRAPH:
