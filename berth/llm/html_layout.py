@@ -39,6 +39,10 @@ IMPLIED_ENDS = {
     **dict.fromkeys(("thead", "tbody", "tfoot"), ("thead tbody tfoot tr td th caption", "table")),
 }
 IMPLIED_ENDS = {tag: (frozenset(ends.split()), frozenset(stops.split())) for tag, (ends, stops) in IMPLIED_ENDS.items()}
+#: Where cells, rows and row groups belong; other elements open inside the nearest of these end before them.
+SECTIONS = frozenset("table thead tbody tfoot".split())
+PLACES = {"td": SECTIONS | {"tr", "template"}, "th": SECTIONS | {"tr", "template"}, "tr": SECTIONS | {"template"},
+          **dict.fromkeys(("thead", "tbody", "tfoot"), frozenset(["table", "template"]))}
 ENDS_PARAGRAPH = BLOCKS - frozenset("html body li dt dd caption option optgroup tr td th thead tbody tfoot".split())
 
 
@@ -110,6 +114,9 @@ class Page:
             self._close()
         ends, stops = IMPLIED_ENDS.get(tag, (frozenset(), frozenset()))
         self._close_up_to(ends, stops)
+        if tag in PLACES and any(self.counts[place] for place in PLACES[tag]):
+            while self.open[-1].tag not in PLACES[tag]:
+                self._close()
         if tag in ENDS_PARAGRAPH:
             self._close_up_to(frozenset(["p"]), BLOCKS - {"p"})
         above = self.open[-1]
@@ -134,7 +141,7 @@ class Page:
         self.counts[tag] += 1
 
     def end(self, tag: str) -> None:
-        stops = frozenset(["table"]) if tag in ("td", "th", "tr", "li", "p", "div") else frozenset()
+        stops = frozenset(["table"]) if tag in ("td", "th", "tr", "li", "p", "div", "form") else frozenset()
         self._close_up_to(frozenset([tag]), stops, once=True)
 
     def _close_up_to(self, tags: frozenset, stops: frozenset, once: bool = False) -> None:
@@ -160,9 +167,11 @@ class Page:
             return
         own.end_line()
         lines, tag = own.lines, own.tag
-        if tag in ("td", "th"):
+        if tag in ("td", "th") and (above.tag == "tr" or above.tag in SECTIONS):
             above.rows.append((lines, own.span))
-        elif tag == "tr":
+        elif tag == "tr" and above.tag in SECTIONS:
+            if own.rows:
+                above.add(lines, False)  # text between cells stands before the table
             above.rows.append(own.rows or [(lines, 1)])
         elif tag in ("thead", "tbody", "tfoot") and above.tag == "table":
             above.rows += own.rows
