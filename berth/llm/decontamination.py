@@ -18,13 +18,26 @@ CONTAINMENT = 0.8
 HITS = 2
 
 
-def _with_shingles(texts: DataFrame, key: str, width: int) -> DataFrame:
-    """(key, shingle) for every run of ``width`` words of column ``text``; a word is a run without white space."""
-    words = texts.select(key, F.split(F.trim(F.regexp_replace(F.lower("text"), r"\s+", " ")), " ").alias("w"))
-    slots = [f"w{i}" for i in range(width)]
+def _words(texts: DataFrame, key: str) -> DataFrame:
+    """(key, w) with the words of column ``text``; a word is a run without white space."""
+    return texts.select(key, F.split(F.trim(F.regexp_replace(F.lower("text"), r"\s+", " ")), " ").alias("w"))
+
+
+def _with_shingles(texts: DataFrame, key: str, width: int, shorter: list[int]) -> DataFrame:
+    """(key, shingle) for every run of ``width`` words of column ``text``, and of as many words as ``shorter`` lists."""
+    slots, lengths = [f"w{i}" for i in range(width)], [width, *shorter]
     runs = F.arrays_zip(*(F.slice("w", i + 1, F.size("w")).alias(s) for i, s in enumerate(slots)))
-    return (words.where(F.size("w") >= width).select(key, F.inline(runs).alias(*slots))
-            .where(F.col(slots[-1]).isNotNull()).select(key, F.xxhash64(*slots).alias("shingle")))
+    hashes = [F.when(F.col(slots[n - 1]).isNotNull(), F.xxhash64(*slots[:n])) for n in lengths]
+    return (_words(texts, key).where(F.size("w") >= min(lengths)).select(key, F.inline(runs).alias(*slots))
+            .where(F.col(slots[min(lengths) - 1]).isNotNull())
+            .select(key, (F.explode(F.array(*hashes)) if shorter else hashes[0]).alias("shingle")).where("shingle is not null"))
+
+
+def _short_items(items: DataFrame, width: int) -> DataFrame:
+    """(item_id, shingle, length) of the items with fewer than ``width`` words: all their words are one shingle."""
+    words = _words(items, "item_id").where((F.size("w") < width) & (F.get("w", F.lit(0)) != ""))
+    return words.select("item_id", F.xxhash64(*(F.get("w", F.lit(i)) for i in range(width))).alias("shingle"),
+                        F.size("w").alias("length"))
 
 
 def _copy() -> Column:
@@ -35,7 +48,10 @@ def _copy() -> Column:
 def leaked_texts(docs: DataFrame, items: DataFrame, steps: Steps, containment: float = CONTAINMENT, hits: int = HITS,
                  width: int = WORD_WIDTH) -> DataFrame:
     """(copy, item_id, n_item_shingles, n_shared) for every distinct text that holds an item."""
-    parts = steps.keep(_with_shingles(items.where("item_id is not null"), "item_id", width).distinct(), "item-shingles")
+    items = items.where("item_id is not null")
+    short = steps.keep(_short_items(items, width), "short-items")
+    shorter = sorted(row["length"] for row in short.select("length").distinct().collect())
+    parts = steps.keep(_with_shingles(items, "item_id", width, []).unionByName(short.drop("length")).distinct(), "item-shingles")
     sizes = parts.groupBy("item_id").agg(F.count("*").alias("n"))
     ranked = (parts.join(sizes, "item_id").groupBy("item_id", "n")
               .agg(F.sort_array(F.collect_set("shingle")).alias("all")))
@@ -46,11 +62,11 @@ def leaked_texts(docs: DataFrame, items: DataFrame, steps: Steps, containment: f
     texts = docs.where("text is not null").select(_copy(), "text")
     enough = F.least(F.lit(hits), F.col("n"))
     candidates = steps.keep(
-        _with_shingles(texts, "copy", width).join(sketches, "shingle").distinct()
+        _with_shingles(texts, "copy", width, shorter).join(sketches, "shingle").distinct()
         .groupBy("copy", "item_id", "n").agg(F.count("*").alias("found")).where(F.col("found") >= enough)
         .select("copy", "item_id", "n"), "candidates")
     suspects = texts.join(candidates.select("copy").distinct(), "copy", "left_semi")
-    shared = (_with_shingles(suspects, "copy", width).join(parts, "shingle").distinct()
+    shared = (_with_shingles(suspects, "copy", width, shorter).join(parts, "shingle").distinct()
               .join(candidates, ["copy", "item_id"]).groupBy("copy", "item_id", F.col("n").alias("n_item_shingles"))
               .agg(F.count("*").alias("n_shared")))
     return steps.keep(shared.where(F.col("n_shared") >= F.col("n_item_shingles") * containment - 1e-9), "leaks")
@@ -61,10 +77,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
 
     ``docs`` has columns doc_id and text, ``items`` item_id and text.  An item is
     found when the document holds at least ``containment`` of its distinct
-    five-word shingles, in any letter case and with any white space.
+    five-word shingles, in any letter case and with any white space.  The words of
+    a shorter item are one shingle, which the document must hold in a row.
 
-    Null and empty texts, and items of fewer than five words or without an id,
-    are found nowhere.  Repeated item ids count as one item with the shingles of
+    Null and empty texts, and items without an id, are found nowhere.  Repeated item ids count as one item with the shingles of
     all their rows.  Repeated documents each get their rows.
     """
     steps = Steps(docs.sparkSession, "decontamination")

@@ -97,6 +97,16 @@ def test_each_wording_of_a_passage_stays_once(spark):
     assert all(got[i].removed_lines >= 8 for i in (3, 4, 5))
 
 
+def test_short_items_are_found_as_a_run_of_words(spark):
+    texts = ["well, The  answer\nis here", "the is answer", "answer", "one two three four five", None, ""]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "the answer is"), (2, "Answer"), (3, "two three four five"), (4, ""), (5, " "), (6, None),
+                                   (7, "one two three four five")], "item_id long, text string")
+    found = decontamination.find_leaks(table, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (0, 2), (1, 2), (2, 2), (3, 3), (3, 7)]
+    assert all(r.n_item_shingles == r.n_shared == 1 for r in found)
+
+
 def without_repeats(texts):
     """The lines of each text outside every run of two lines and ten words or more that came before."""
     first, out = {}, []
