@@ -185,8 +185,10 @@ def count_requests_by_hour(spark: SparkSession, increments: list[DataFrame], roo
         on_time = stored(seen, batch_id)
         if on_time is not None:
             keys = ["day", "sender", "window_start"]
-            touched = on_time.where(F.col("batch_id") == batch_id).select(*keys).distinct()
-            recounted = (on_time.join(touched, keys, "left_semi").select(*keys, "request_id").distinct()
+            touched = on_time.where(F.col("batch_id") == batch_id).select(
+                *(F.col(k).alias(f"touched_{k}") for k in keys)).distinct()
+            same = [F.col(k).eqNullSafe(F.col(f"touched_{k}")) for k in keys]
+            recounted = (on_time.join(touched, same, "left_semi").select(*keys, "request_id").distinct()
                          .groupBy("sender", "window_start").agg(F.count(F.lit(1)).alias("n")))
             streams.versioned_upsert_writer(counts)(recounted, batch_id)
 

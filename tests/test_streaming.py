@@ -92,6 +92,13 @@ def test_hourly_counts_do_not_depend_on_arrival_order(spark):
     assert results[0][1] == [900, 901]
 
 
+def test_hourly_counts_hold_requests_without_sender(spark):
+    increments = [feed(spark, [(1, at(1), at(2), None), (2, at(3), at(4), "a"), (9, at(0), at(90), "a")]),
+                  feed(spark, [(3, at(5), at(6), None)])]
+    counts, _ = jobs.count_requests_by_hour(spark, increments, run_folder(spark, "test_hourly_nulls"))
+    assert {(r.sender, r.n) for r in counts.collect()} == {(None, 2), ("a", 1)}
+
+
 def test_staged_source_keeps_its_partitions(spark):
     rows = feed(spark, [(i, at(i), at(i + 1), "s") for i in range(40)]).repartition(4)
     root = run_folder(spark, "test_partitions")
