@@ -13,7 +13,9 @@ from berth.llm.line_chunks import remove_repeated_chunks
 from berth.llm.ngram_join import ngram_jaccard_groups
 from berth.llm.packing import pack_documents
 from berth.llm.quality_gam import score_quality
+from berth.llm.range_shards import range_shards, text_size
 from berth.llm.secret_novelty import find_secrets
+from berth.llm.term_ball_tree import rank_documents
 from berth.llm.token_counts import count_tokens
 from berth.llm.toxicity_cnn import score_toxicity
 from berth.llm.vector_tree import nearest_vectors
@@ -78,3 +80,15 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The visible text of every web page."""
     return extract_text(_table(spark, base, "pages"))
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """The shard of every document when all are written to eight shards of nearly equal size."""
+    return range_shards(_table(spark, base, "documents"), 8).select(
+        "doc_id", text_size().alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_like_benchmark_items(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match every benchmark item best by its words, to review what training data is close to it."""
+    return rank_documents(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
