@@ -61,6 +61,32 @@ def test_near_duplicate_groups(docs, rows, empty):
     assert ngram_join.ngram_jaccard_groups(empty).count() == 0
 
 
+def test_documents_that_share_a_passage(spark):
+    draw = random.Random(12)
+    rows = []
+    for passage in (words(draw, 60) for _ in range(4)):
+        for share in (30, 12, 8, 5):  # words of its own: the fewer, the more alike
+            rows += [" ".join(words(draw, share) + passage) for _ in range(12)]
+    sets, group = [brute_shingles(text) for text in rows], list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                group = [group[b] if g == group[a] else g for g in group]
+    table = spark.createDataFrame([(i, text, "extra") for i, text in enumerate(rows)], SCHEMA).repartition(3)
+    got = {r.doc_id: r.component_id for r in ngram_join.ngram_jaccard_groups(table).collect()}
+    assert [got[i] for i in range(len(rows))] == [group.index(g) for g in group] and 4 < len(set(group)) < len(rows)
+
+
+def test_one_document_of_each_group_stays(spark, docs, rows):
+    other = " ".join(words(random.Random(1), 50))
+    again = [(60, other), (61, other), (None, "alone without an id"), (None, "alone without an id")]
+    table = docs.unionByName(spark.createDataFrame([(*r, "extra") for r in again], SCHEMA))
+    kept = Counter((r.doc_id, r.text) for r in ngram_join.one_per_group(table).collect())
+    group = {r.doc_id: r.component_id for r in ngram_join.ngram_jaccard_groups(docs).collect() if r.doc_id is not None}
+    want = Counter({(i, text) for i, text in rows if i is not None and group[i] == i})
+    assert kept == want + Counter([(60, other), (None, "alone without an id")])
+
+
 def test_leaks_by_brute_force(spark, docs, rows, empty):
     items = [(1, " ".join((rows[60][1]).split()[10:40])), (2, " ".join(rows[5][1].split()[:30]) + " and more"), (3, None),
              (4, "too short"), (None, rows[0][1])]
@@ -157,6 +183,22 @@ def test_neighbours_against_all_vectors(spark):
     assert vector_tree.nearest_vectors(table.where("vec_id < 0"), F.lit(True)).count() == 0
 
 
+def test_thousands_of_equal_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vector_tree, "CELL_MOST", 1500)  # the crowded cell is dealt to several tasks
+    monkeypatch.setattr(vector_tree, "QUERIES_MOST", 100)
+    draw = np.random.default_rng(5)
+    vectors = np.concatenate([np.tile(draw.normal(size=8), (6000, 1)), draw.integers(-1, 2, (2000, 8)) * 0.5 + 1])
+    rows = [(i, [float(x) for x in v], i % 40 == 0) for i, v in enumerate(vectors)] * 2
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, asks boolean")
+    vectors, hits = vectors.astype(np.float32).astype(float), 0
+    got = vector_tree.nearest_vectors(table, F.col("asks")).toPandas().groupby("query_id")
+    for i in range(0, 8000, 40):
+        scores = np.einsum("ij,j->i", vectors, vectors[i])
+        order = [v for v in np.lexsort((np.arange(8000), -scores)) if v != i][:20]
+        hits += len(set(order) & set(got.get_group(i)["vec_id"]))
+    assert got.ngroups == 200 and hits >= 0.9 * 20 * 200
+
+
 def tokenizer(name):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR names no tokenizer folder")
