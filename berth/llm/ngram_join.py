@@ -18,7 +18,9 @@ similarity of at least ``threshold``.  The join is exact up to collisions of
 * **Rest.** Only postings lists that still span several components are paired,
   and only across components.  What a pair shares is at most its matches plus
   what lies behind the prefixes; pairs that cannot reach the threshold are
-  dropped, the others verified on their whole sets.
+  dropped, the others verified on their whole sets.  The sketch overlooks
+  passages that a few dozen documents share.  Documents that meet in such
+  longer lists are joined apart, in the order of their true list sizes.
 """
 
 from __future__ import annotations
@@ -41,6 +43,7 @@ SKETCH_BLOCK = 4096
 MOST_MATCHES = 8
 USUAL_PARTNERS = 0.05
 LONG_LIST_LEVEL = 17
+SHORT_LIST = 8
 THRESHOLD = Fraction(4, 5)
 
 
@@ -98,17 +101,17 @@ def _prefix(shingle_set: np.ndarray, levels: np.ndarray, threshold: Fraction) ->
 
 
 def _documents(docs: DataFrame, levels: np.ndarray, threshold: Fraction, width: int) -> DataFrame:
-    """Per document its set's node, size, prefix size, and (once per node and task) its prefix.
+    """Per document a hash of its row, its set's node, size, prefix size, and (once per node and task) its prefix.
 
     Shingles with very long postings lists are kept apart, in ``common``.
     """
     def rows(batches):
         seen: set[int] = set()
-        out: dict[str, list] = {k: [] for k in ("doc_id", "node", "n", "prefix_n", "prefix", "common")}
+        out: dict[str, list] = {k: [] for k in ("row", "doc_id", "node", "n", "prefix_n", "prefix", "common")}
 
         def flush():
             batch = pa.RecordBatch.from_arrays(
-                [pa.array(out["doc_id"], pa.int64()), pa.array(out["node"], pa.int64()), pa.array(out["n"], pa.int64()),
+                [pa.array(out["row"], pa.int64()), pa.array(out["doc_id"], pa.int64()), pa.array(out["node"], pa.int64()), pa.array(out["n"], pa.int64()),
                  pa.array(out["prefix_n"], pa.int64()), pa.array(out["prefix"], pa.list_(pa.int64())),
                  pa.array(out["common"], pa.list_(pa.int64()))], names=list(out))
             for values in out.values():
@@ -119,6 +122,7 @@ def _documents(docs: DataFrame, levels: np.ndarray, threshold: Fraction, width:
             node = _node(found) if len(found) else None
             prefix, common, _ = _prefix(found, levels, threshold) if len(found) else (found, found > 0, 0)
             fresh = node is not None and node not in seen
+            out["row"].append(batch.column("row")[row].as_py())
             out["doc_id"].append(batch.column("doc_id")[row].as_py())
             out["node"].append(node)
             out["n"].append(len(found))
@@ -130,14 +134,14 @@ def _documents(docs: DataFrame, levels: np.ndarray, threshold: Fraction, width:
                 yield flush()
         yield flush()
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        rows, "doc_id long, node long, n long, prefix_n long, prefix array<long>, common array<long>")
+    doc_id = F.col("doc_id").cast("long")
+    return docs.select(F.xxhash64(doc_id, "text").alias("row"), doc_id.alias("doc_id"), "text").mapInArrow(
+        rows, "row long, doc_id long, node long, n long, prefix_n long, prefix array<long>, common array<long>")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, threshold: Fraction, width: int, steps: Steps, label: str) -> DataFrame:
-    """The pairs (a, b) of nodes whose whole sets are similar enough."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    wanted = pairs.sparkSession.sparkContext.broadcast(membership_bits(nodes, "node"))
+def _whole_sets(nodes: DataFrame, docs: DataFrame, width: int, steps: Steps, label: str) -> DataFrame:
+    """(node, shingles) with the whole set of every one of ``nodes`` (and of a few more), read from the texts again."""
+    wanted = nodes.sparkSession.sparkContext.broadcast(membership_bits(nodes, "node"))
 
     def whole_sets(batches):
         seen: set[int] = set()
@@ -150,7 +154,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, threshold: Fraction, width: int
                                                  names=["node", "shingles"])
 
     sets = steps.keep(docs.select("text").mapInArrow(whole_sets, "node long, shingles array<long>")
-                      .dropDuplicates(["node"]), f"{label}-sets")
+                      .dropDuplicates(["node"]), label)
+    wanted.unpersist()
+    return sets
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, threshold: Fraction, width: int, steps: Steps, label: str) -> DataFrame:
+    """The pairs (a, b) of nodes whose whole sets are similar enough."""
+    sets = _whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs, width, steps, f"{label}-sets")
     both = (pairs.join(sets.withColumnsRenamed({"node": "b", "shingles": "right"}), "b")
             .join(sets.withColumnsRenamed({"node": "a", "shingles": "left"}), "a"))
     shared = F.size(F.array_intersect("left", "right"))
@@ -161,6 +172,20 @@ def _verified(pairs: DataFrame, docs: DataFrame, threshold: Fraction, width: int
     return kept
 
 
+def _enough(tokens, behind, sizes, threshold: Fraction):
+    return (tokens + behind) * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
+
+
+def _open_lists(placed: DataFrame, threshold: Fraction) -> DataFrame:
+    """The rows of ``placed`` where a node may still meet one of another group, with the list's ``main`` group."""
+    mixed = (placed.groupBy("token", "root").agg(F.count("*").alias("members"), F.min("n").alias("n"), F.max("behind").alias("behind"))
+             .groupBy("token").agg(F.max_by("root", F.struct("members", "root")).alias("main"), F.count("*").alias("roots"),
+                                   F.min("n").alias("least_n"), F.max("behind").alias("most_behind"))
+             .where("roots > 1").drop("roots"))
+    return placed.join(mixed, "token").where(
+        _enough(F.col("tokens"), F.greatest("behind", "most_behind"), F.col("n") + F.col("least_n"), threshold))
+
+
 def _pairs_across_groups(placed: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs (a, b) of nodes of different groups that may still be similar enough.
 
@@ -173,15 +198,7 @@ def _pairs_across_groups(placed: DataFrame, threshold: Fraction) -> DataFrame:
     the long lists are, are not paired at all.  What is found is then counted
     on the whole prefixes.
     """
-    def enough(tokens, behind, sizes):
-        return (tokens + behind) * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
-
-    mixed = (placed.groupBy("token", "root").agg(F.count("*").alias("size"), F.min("n").alias("n"), F.max("behind").alias("behind"))
-             .groupBy("token").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("roots"),
-                                   F.min("n").alias("least_n"), F.max("behind").alias("most_behind"))
-             .where("roots > 1").drop("roots"))
-    open_lists = placed.join(mixed, "token").where(
-        enough(F.col("tokens"), F.greatest("behind", "most_behind"), F.col("n") + F.col("least_n")))
+    open_lists = _open_lists(placed, threshold)
     side = ["node", "root", "n", "tokens", "behind"]
     left = open_lists.where("root <> main").select("token", *(F.col(c).alias(f"a_{c}") for c in side))
     right = open_lists.select("token", "main", *(F.col(c).alias(f"b_{c}") for c in side))
@@ -189,26 +206,39 @@ def _pairs_across_groups(placed: DataFrame, threshold: Fraction) -> DataFrame:
     alike = F.least("a_n", "b_n") * threshold.denominator >= F.greatest("a_n", "b_n") * threshold.numerator
     met = (left.join(right, "token")
            .where(F.expr("a_root <> b_root and (b_root = main or a_node < b_node)") & alike
-                  & enough(F.least("a_tokens", "b_tokens"), behind, sizes)))
+                  & _enough(F.least("a_tokens", "b_tokens"), behind, sizes, threshold)))
     pairs = (met.groupBy(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"))
              .agg(F.first(behind).alias("behind"), F.first(sizes).alias("sizes")))
     prefixes = placed.groupBy("node").agg(F.collect_list("token").alias("prefix"))
     return (pairs.join(prefixes.toDF("a", "a_prefix"), "a").join(prefixes.toDF("b", "b_prefix"), "b")
-            .where(enough(F.size(F.array_intersect("a_prefix", "b_prefix")), F.col("behind"), F.col("sizes")))
+            .where(_enough(F.size(F.array_intersect("a_prefix", "b_prefix")), F.col("behind"), F.col("sizes"), threshold))
             .select("a", "b"))
 
 
-def ngram_jaccard_groups(docs: DataFrame, threshold: Fraction = THRESHOLD, width: int = WORD_WIDTH) -> DataFrame:
-    """One row (doc_id, n_shingles, component_id) per row of ``docs`` (columns doc_id and text; others are ignored).
-
-    Words are runs without ASCII blanks, with A-Z read as a-z; a text of fewer
-    than ``width`` words is one shingle.  ``component_id`` is the smallest
-    doc_id reachable by links, the document's own included.
+def _exactly_ordered(members: DataFrame, docs: DataFrame, groups: DataFrame, threshold: Fraction, width: int, steps: Steps) -> DataFrame:
+    """A table like ``placed`` for ``members`` alone, from their whole sets and true postings lists.
 
-    Null or blank texts have no shingles and link with nothing.  Repeated rows
-    stay and share their group; rows with a null doc_id take part and get the
-    group's smallest id, or null if there is none.  An empty table gives none.
+    Passages that several of them share now stand behind everything of their
+    own, so most of them meet no more.  The prefixes ask for a tenth of a set in
+    matches, which leaves little of it behind them.
     """
+    sets = (_whole_sets(members, docs, width, steps, "crowded-sets").join(members, "node", "left_semi")
+            .join(groups, "node", "left").select("node", F.coalesce("root", "node").alias("root"), F.size("shingles").alias("n"), "shingles"))
+    rows = steps.keep(sets.select("node", "root", "n", F.explode("shingles").alias("token")), "crowded-tokens")
+    sizes = steps.keep(rows.groupBy("token").agg(F.count("*").alias("size")).where("size > 1"), "crowded-sizes")
+    listed = look_up(rows, sizes.withColumn("uses", F.col("size")), "token", "uses", rows.count())
+    of_node = Window.partitionBy("node")
+    prefix_n = F.expr(f"n - cast(ceil(n * {threshold.numerator} / {threshold.denominator}) as int) + cast(ceil(n / 10) as int)")
+    ordered = (listed.withColumn("size", F.coalesce("size", F.lit(1))).withColumn("prefix_n", prefix_n)
+               .withColumn("place", F.row_number().over(of_node.orderBy("size", "token"))).where("place <= prefix_n and size > 1"))
+    placed = steps.keep(ordered.select("token", "node", "n", F.row_number().over(of_node.orderBy(F.desc("size"), F.desc("token"))).alias("tokens"),
+                                       (F.col("n") - F.col("prefix_n")).alias("behind"), "root"), "crowded-placed")
+    steps.discard("crowded-sets", "crowded-tokens", "crowded-sizes")
+    return placed
+
+
+def _grouped(docs: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+    """(row, doc_id, n_shingles, component_id, root) per document; row is a hash of its id and text."""
     steps = Steps(docs.sparkSession, "ngram-join")
     levels = common_levels(docs, width)
     rows = steps.keep(_documents(docs, levels, threshold, width), "documents")
@@ -226,10 +256,10 @@ def ngram_jaccard_groups(docs: DataFrame, threshold: Fraction = THRESHOLD, width
     listed = shared.join(shared.groupBy("token").agg(F.count("*").alias("size")), "token")
     of_node = Window.partitionBy("node")
     shared = steps.keep(
-        listed.select("token", "node", F.sum("size").over(of_node).alias("sizes"),
+        listed.select("token", "node", "size", F.sum("size").over(of_node).alias("sizes"),
                       F.row_number().over(of_node.orderBy(F.desc("size"), "token")).alias("tokens"))
         .join(nodes.select("node", "n", "prefix_n"), "node")
-        .select("token", "node", "n", "tokens", (F.col("n") - F.col("prefix_n")).alias("behind"),
+        .select("token", "node", "size", "n", "tokens", (F.col("n") - F.col("prefix_n")).alias("behind"),
                 (F.col("sizes") / F.col("prefix_n")).alias("weight")), "weighted")
     hubs = shared.groupBy("token").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))
     likely = (shared.join(hubs, "token").where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("hits"))
@@ -241,28 +271,51 @@ def ngram_jaccard_groups(docs: DataFrame, threshold: Fraction = THRESHOLD, width
     groups = steps.keep(connected_components(star_links, steps, "star-groups"), "groups")
 
     placed = steps.keep(shared.join(groups, "node", "left").select(
-        "token", "node", "n", "tokens", "behind", F.coalesce("root", "node").alias("root")), "placed")
-    rest = steps.keep(_pairs_across_groups(placed, threshold), "rest")
+        "token", "node", "size", "n", "tokens", "behind", F.coalesce("root", "node").alias("root")), "placed")
+    crowded = steps.keep(_open_lists(placed.where(F.col("size") > SHORT_LIST), threshold).select("node").distinct(), "crowded")
+    exact = _exactly_ordered(crowded, docs, groups, threshold, width, steps)
+    rest = steps.keep(_pairs_across_groups(placed.where(F.col("size") <= SHORT_LIST), threshold)
+                      .unionByName(_pairs_across_groups(exact, threshold)).distinct(), "rest")
     links = star_links.unionByName(_verified(rest, docs, threshold, width, steps, "rest"))
 
     grouped = nodes.join(connected_components(links, steps), "node", "left").withColumn("root", F.coalesce("root", "node"))
     ids = steps.keep(grouped.join(grouped.groupBy("root").agg(F.min("smallest").alias("component_id")), "root")
-                     .select("node", "copies", "component_id"), "ids")
-    plain = rows.select("doc_id", "node", F.col("n").alias("n_shingles"))
+                     .select("node", "copies", "component_id", "root"), "ids")
+    plain = rows.select("row", "doc_id", "node", F.col("n").alias("n_shingles"))
     named = look_up(plain.where("node is not null"), ids, "node", "copies", plain.count())
-    empty = plain.where("node is null").withColumn("component_id", F.col("doc_id"))
-    return steps.finish(named.unionByName(empty).select("doc_id", "n_shingles", "component_id"))
+    empty = plain.where("node is null").select("*", F.col("doc_id").alias("component_id"), F.lit(None).cast("long").alias("root"))
+    return steps.finish(named.unionByName(empty).drop("node"))
+
+
+def ngram_jaccard_groups(docs: DataFrame, threshold: Fraction = THRESHOLD, width: int = WORD_WIDTH) -> DataFrame:
+    """One row (doc_id, n_shingles, component_id) per row of ``docs`` (columns doc_id and text; others are ignored).
+
+    Words are runs without ASCII blanks, with A-Z read as a-z; a text of fewer
+    than ``width`` words is one shingle.  ``component_id`` is the smallest
+    doc_id reachable by links, the document's own included.
+
+    Null or blank texts have no shingles and link with nothing.  Repeated rows
+    stay and share their group; rows with a null doc_id take part and get the
+    group's smallest id, or null if there is none.  An empty table gives none.
+    """
+    return _grouped(docs, threshold, width).select("doc_id", "n_shingles", "component_id")
 
 
-def one_per_group(docs: DataFrame, **options) -> DataFrame:
+def one_per_group(docs: DataFrame, threshold: Fraction = THRESHOLD, width: int = WORD_WIDTH) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
 
-    Rows that repeat a kept doc_id with the same text go too; rows with a null
-    doc_id cannot be told apart and stay.
+    Null ids come last.  Where an id is repeated with other texts, each text
+    counts as a document of its own.  Of rows that repeat both id and text one
+    stays.  Null and blank texts are near copies of nothing and stay.
     """
-    groups = ngram_jaccard_groups(docs, **options)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    twice = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    kept = docs.join(gone, "doc_id", "left_anti")
-    return kept.join(twice, "doc_id", "left_anti").unionByName(
-        kept.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    groups = _grouped(docs, threshold, width)
+    first = F.col("doc_id").eqNullSafe(F.col("component_id")) & F.col("root").isNotNull()
+    tied = (groups.where(first).groupBy("root").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high")
+            .select("root", "low"))
+    gone = (groups.where(~first & F.col("root").isNotNull()).select("row")
+            .unionByName(groups.where(first).join(tied, "root").where("row <> low").select("row"))).distinct()
+    twice = groups.groupBy("row").count().where("count > 1").select("row")
+    row = F.xxhash64(docs["doc_id"].cast("long"), docs["text"])
+    kept = docs.join(gone, row == gone["row"], "left_anti")
+    return kept.join(twice, row == twice["row"], "left_anti").unionByName(
+        kept.join(twice, row == twice["row"], "left_semi").dropDuplicates(["doc_id", "text"]))
