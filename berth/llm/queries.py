@@ -84,9 +84,10 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
     """The shard of every document when all are written to eight shards of nearly equal size."""
-    return range_shards(_table(spark, base, "documents"), 8).select(
-        "doc_id", text_size().alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    digest = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    docs = _table(spark, base, "documents").select("doc_id", "text", text_size().alias("size"), digest.alias("text_crc32"))
+    return range_shards(docs, 8).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                                        F.lit(None).cast("int").alias("grown_shard"))
 
 
 def documents_like_benchmark_items(spark: SparkSession, base: str) -> DataFrame:

@@ -183,3 +183,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     chosen = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
               .groupBy("doc_id").agg(F.max(label).alias("y")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     return docs.select("doc_id", "text", *(c for c in ("lang",) if c in docs.columns)).join(F.broadcast(chosen), "doc_id")
+
+
+def bound_memory(spark: SparkSession) -> None:
+    """Let the session pass texts to Python in small batches and write small Parquet row groups.
+
+    Long texts would otherwise fill an executor that runs several tasks and
+    their Python workers at once.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    spark.conf.set("parquet.block.size", str(16 << 20))
