@@ -19,8 +19,10 @@ similarity of at least ``threshold``.  The join is exact up to collisions of
   and only across components.  What a pair shares is at most its matches plus
   what lies behind the prefixes; pairs that cannot reach the threshold are
   dropped, the others verified on their whole sets.  The sketch overlooks
-  passages that a few dozen documents share.  Documents that meet in such
-  longer lists are joined apart, in the order of their true list sizes.
+  passages that a few dozen documents share.  Prefixes therefore ask for a tenth
+  of a set in matches: a document that has fewer tokens in such longer lists
+  meets its partners in the short ones.  The others, which consist mostly of
+  such passages, are joined apart in the order of their true list sizes.
 """
 
 from __future__ import annotations
@@ -40,7 +42,8 @@ from berth.llm.shared import (WORD_WIDTH, Steps, in_bits, look_up, membership_bi
 
 SKETCH_BITS = 20
 SKETCH_BLOCK = 4096
-MOST_MATCHES = 8
+MATCH_SHARE = 10
+MOST_MATCHES = 7
 USUAL_PARTNERS = 0.05
 LONG_LIST_LEVEL = 17
 SHORT_LIST = 8
@@ -92,10 +95,11 @@ def _prefix(shingle_set: np.ndarray, levels: np.ndarray, threshold: Fraction) ->
     level = levels[(shingle_set >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
     ordered = np.lexsort((shingle_set, level))
     base = n - -(-threshold.numerator * n // threshold.denominator)
-    most = min(MOST_MATCHES, n - base)
-    partners = np.cumsum(2.0 ** level[ordered[:base + most]] - 1 + USUAL_PARTNERS)[base:]
-    matches = np.arange(1, most + 1)
-    best = int(np.argmin(matches + partners + partners / matches * n / 16)) + 1
+    least = max(1, n // MATCH_SHARE)
+    most = min(least + MOST_MATCHES, n - base)
+    partners = np.cumsum(2.0 ** level[ordered[:base + most]] - 1 + USUAL_PARTNERS)[base + least - 1:]
+    matches = np.arange(least, most + 1)
+    best = int(matches[np.argmin(matches + partners + partners / matches * n / 16)])
     chosen = ordered[:base + best]
     return shingle_set[chosen], level[chosen] >= LONG_LIST_LEVEL, best
 
@@ -177,28 +181,42 @@ def _enough(tokens, behind, sizes, threshold: Fraction):
 
 
 def _open_lists(placed: DataFrame, threshold: Fraction) -> DataFrame:
-    """The rows of ``placed`` where a node may still meet one of another group, with the list's ``main`` group."""
-    mixed = (placed.groupBy("token", "root").agg(F.count("*").alias("members"), F.min("n").alias("n"), F.max("behind").alias("behind"))
-             .groupBy("token").agg(F.max_by("root", F.struct("members", "root")).alias("main"), F.count("*").alias("roots"),
-                                   F.min("n").alias("least_n"), F.max("behind").alias("most_behind"))
-             .where("roots > 1").drop("roots"))
+    """The rows of ``placed`` where a node may still meet one of another group.
+
+    Adds the list's ``main`` group and the sizes between which its nodes that
+    need long lists are, ``needy_from`` and ``needy_to``.
+    """
+    needy = F.when(F.col("needs"), F.col("n"))
+    mixed = (placed.groupBy("token", "root").agg(
+        F.count("*").alias("members"), F.min("n").alias("n"), F.max("behind").alias("behind"),
+        F.min(needy).alias("needy_from"), F.max(needy).alias("needy_to"))
+        .groupBy("token").agg(F.max_by("root", F.struct("members", "root")).alias("main"), F.count("*").alias("roots"),
+                              F.min("n").alias("least_n"), F.max("behind").alias("most_behind"),
+                              F.min("needy_from").alias("needy_from"), F.max("needy_to").alias("needy_to"))
+        .where("roots > 1").drop("roots"))
     return placed.join(mixed, "token").where(
         _enough(F.col("tokens"), F.greatest("behind", "most_behind"), F.col("n") + F.col("least_n"), threshold))
 
 
+def _needy_and_partners(placed: DataFrame, threshold: Fraction) -> DataFrame:
+    """Nodes that need long lists, and those they may meet there."""
+    large, small = threshold.denominator, threshold.numerator
+    return _open_lists(placed.where(F.col("size") > SHORT_LIST), threshold).where(
+        (F.col("n") * large >= F.col("needy_from") * small) & (F.col("n") * small <= F.col("needy_to") * large)).select("node").distinct()
+
+
 def _pairs_across_groups(placed: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs (a, b) of nodes of different groups that may still be similar enough.
+    """Pairs (a, b) of nodes of different groups that meet in a short list and may still be similar enough.
 
     ``placed`` has a row per token of a prefix that other prefixes hold too,
-    with the node's set size ``n``, how many such ``tokens`` it has from this
-    one on (shortest postings list first), the part of its set ``behind`` the
-    prefix, and its group's ``root``.  Two sets share at most their common
-    prefix tokens and the longer part behind.  At the first token that a pair
-    shares, enough tokens must be left in both, so the ends of prefixes, where
-    the long lists are, are not paired at all.  What is found is then counted
-    on the whole prefixes.
+    with the ``size`` of its postings list, the node's set size ``n``, how many
+    such ``tokens`` it has from this one on (shortest list first), the part of
+    its set ``behind`` the prefix, and its group's ``root``.  Two sets share at
+    most their common prefix tokens and the longer part behind.  At the first
+    token that a pair shares, enough tokens must be left in both.  What is found
+    is then counted on the whole prefixes.
     """
-    open_lists = _open_lists(placed, threshold)
+    open_lists = _open_lists(placed, threshold).where(F.col("size") <= SHORT_LIST)
     side = ["node", "root", "n", "tokens", "behind"]
     left = open_lists.where("root <> main").select("token", *(F.col(c).alias(f"a_{c}") for c in side))
     right = open_lists.select("token", "main", *(F.col(c).alias(f"b_{c}") for c in side))
@@ -231,8 +249,8 @@ def _exactly_ordered(members: DataFrame, docs: DataFrame, groups: DataFrame, thr
     prefix_n = F.expr(f"n - cast(ceil(n * {threshold.numerator} / {threshold.denominator}) as int) + cast(ceil(n / 10) as int)")
     ordered = (listed.withColumn("size", F.coalesce("size", F.lit(1))).withColumn("prefix_n", prefix_n)
                .withColumn("place", F.row_number().over(of_node.orderBy("size", "token"))).where("place <= prefix_n and size > 1"))
-    placed = steps.keep(ordered.select("token", "node", "n", F.row_number().over(of_node.orderBy(F.desc("size"), F.desc("token"))).alias("tokens"),
-                                       (F.col("n") - F.col("prefix_n")).alias("behind"), "root"), "crowded-placed")
+    placed = steps.keep(ordered.select("token", "node", "n", F.row_number().over(of_node.orderBy(F.desc("size"), F.desc("token"))).alias("tokens"), F.lit(0).alias("size"),
+                                       (F.col("n") - F.col("prefix_n")).alias("behind"), F.lit(False).alias("needs"), "root"), "crowded-placed")
     steps.discard("crowded-sets", "crowded-tokens", "crowded-sizes")
     return placed
 
@@ -255,11 +273,14 @@ def _grouped(docs: DataFrame, threshold: Fraction, width: int) -> DataFrame:
 
     listed = shared.join(shared.groupBy("token").agg(F.count("*").alias("size")), "token")
     of_node = Window.partitionBy("node")
+    least = F.expr(f"(n * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}")
     shared = steps.keep(
         listed.select("token", "node", "size", F.sum("size").over(of_node).alias("sizes"),
+                      F.sum((F.col("size") > SHORT_LIST).cast("int")).over(of_node).alias("crowded"),
                       F.row_number().over(of_node.orderBy(F.desc("size"), "token")).alias("tokens"))
         .join(nodes.select("node", "n", "prefix_n"), "node")
         .select("token", "node", "size", "n", "tokens", (F.col("n") - F.col("prefix_n")).alias("behind"),
+                (F.col("crowded") >= F.col("prefix_n") - F.col("n") + least).alias("needs"),
                 (F.col("sizes") / F.col("prefix_n")).alias("weight")), "weighted")
     hubs = shared.groupBy("token").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))
     likely = (shared.join(hubs, "token").where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("hits"))
@@ -271,11 +292,10 @@ def _grouped(docs: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     groups = steps.keep(connected_components(star_links, steps, "star-groups"), "groups")
 
     placed = steps.keep(shared.join(groups, "node", "left").select(
-        "token", "node", "size", "n", "tokens", "behind", F.coalesce("root", "node").alias("root")), "placed")
-    crowded = steps.keep(_open_lists(placed.where(F.col("size") > SHORT_LIST), threshold).select("node").distinct(), "crowded")
-    exact = _exactly_ordered(crowded, docs, groups, threshold, width, steps)
-    rest = steps.keep(_pairs_across_groups(placed.where(F.col("size") <= SHORT_LIST), threshold)
-                      .unionByName(_pairs_across_groups(exact, threshold)).distinct(), "rest")
+        "token", "node", "size", "n", "tokens", "behind", "needs", F.coalesce("root", "node").alias("root")), "placed")
+    needy = steps.keep(_needy_and_partners(placed, threshold), "needy")
+    exact = _exactly_ordered(needy, docs, groups, threshold, width, steps)
+    rest = steps.keep(_pairs_across_groups(placed, threshold).unionByName(_pairs_across_groups(exact, threshold)).distinct(), "rest")
     links = star_links.unionByName(_verified(rest, docs, threshold, width, steps, "rest"))
 
     grouped = nodes.join(connected_components(links, steps), "node", "left").withColumn("root", F.coalesce("root", "node"))
