@@ -42,7 +42,11 @@ def keyed_bucket(key: str | Column, seed: int = 10, buckets: int = 100) -> Colum
     return (F.conv(head, 16, 10).cast("bigint") % F.lit(buckets)).cast("int")
 
 
+# A decimal number, infinity or NaN, with or without blanks around it; casts alone also take Java's 12D and 0x1p3.
+NUMBER = r"(?i)^\s*([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|[+-]?inf(inity)?|nan)\s*$"
+
+
 def parse_double(col: str | Column) -> Column:
     """Text to double; 'NaN' gives NaN, empty or unparsable text gives null."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("double")
+    return F.when(c.rlike(NUMBER), c.try_cast("double"))

@@ -99,6 +99,22 @@ def running_many(df: DataFrame, keys: Sequence[str], order: str, specs: Sequence
     return joined.select(*[c for c in joined.columns if c not in drop], *outs)
 
 
+def numbered(rows: DataFrame, order: Sequence[str], start: int, out: str) -> DataFrame:
+    """Append gapless numbers from ``start`` in the given order.
+
+    Rows are range-partitioned and numbered within their partition; only the
+    partitions' row counts reach the driver.
+    """
+    parted = cut_lineage(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    counts = {r["_part"]: r["count"] for r in parted.groupBy("_part").count().collect()}
+    before, offsets = start, []
+    for part in range(max(counts, default=0) + 1):
+        offsets.append(before)
+        before += counts.get(part, 0)
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return parted.withColumn(out, (F.get(F.lit(offsets), "_part") + place - 1).cast("bigint")).drop("_part")
+
+
 def running(df: DataFrame, keys: Sequence[str], order: str, value: str | Column, how: str = "sum",
             out: str = "running", inclusive: bool = True, reverse: bool = False,
             block_rows: int = BLOCK_ROWS, materialize: bool = True) -> DataFrame:

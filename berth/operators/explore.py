@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from berth.functions.columns import is_missing
+from berth.functions.columns import is_missing, parse_double
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
            T.DecimalType)
@@ -101,7 +101,7 @@ def describe_columns(df: DataFrame) -> DataFrame:
     aggs = []
     for i, f in enumerate(cols):
         c = F.col(f.name)
-        num = c.try_cast("double") if isinstance(f.dataType, T.StringType) else c.cast("double")
+        num = parse_double(c) if isinstance(f.dataType, T.StringType) else c.cast("double")
         aggs += [F.count(c).alias(f"c{i}"), F.avg(num).alias(f"m{i}"),
                  F.stddev_samp(num).alias(f"s{i}"),
                  F.min(c).cast("string").alias(f"lo{i}"), F.max(c).cast("string").alias(f"hi{i}")]

@@ -10,7 +10,7 @@ log is pre-aggregated before any shuffle).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from berth.functions import scan
@@ -106,6 +106,24 @@ def snapshot(log: DataFrame) -> DataFrame:
             .select("run_id", "kind", "key", "_c.value", "_c.step", "_c.logged_at", "last_seq", "n_logged"))
 
 
+def runs_by_metric(log: DataFrame) -> DataFrame:
+    """One row per run and metric it logged, with all its current parameters, ranked within experiment and metric.
+
+    No name is known beforehand: ``params`` lists (key, value) by key.  The rank
+    counts the runs with a better value; NaN and null come last and share a rank.
+    """
+    current = (log.groupBy("run_id", "kind", "key").agg(
+        F.max_by("value", "seq").alias("value"), F.max(F.struct("seq", "experiment", "run_name")).alias("last")))
+    runs = cut_lineage(current.groupBy("run_id").agg(
+        F.max("last").alias("last"),
+        F.array_sort(F.collect_list(F.when(F.col("kind") == "param", F.struct("key", "value")))).alias("params"),
+        F.collect_list(F.when(F.col("kind") == "metric", F.struct("key", "value"))).alias("metrics")))
+    rows = runs.select("run_id", "last.experiment", "last.run_name", "params", F.inline("metrics").alias("metric", "text"))
+    board = F.struct("experiment", "metric")
+    ranked = competition_rank(rows.withColumn("value", parse_double("text")).withColumn("board", board), "board", "value")
+    return ranked.select("experiment", "metric", "run_id", "run_name", "value", "params", "rank")
+
+
 def merge_snapshot(current: DataFrame | None, seen: DataFrame | None, increment: DataFrame
                    ) -> tuple[DataFrame, DataFrame]:
     """Merge one increment of the log into a stored snapshot.
@@ -146,9 +164,8 @@ def append_runs(log: DataFrame, records: DataFrame, target: str, experiment: str
     log table at ``target`` and returned.
     """
     start = next_seq(log)
-    order = Window.orderBy(run_key, "kind", "key")
-    rows = (records.withColumn("_i", F.row_number().over(order))
-            .select((F.lit(start) + F.col("_i") - 1).cast("bigint").alias("seq"),
+    rows = (scan.numbered(records, [run_key, "kind", "key"], start, "_i")
+            .select(F.col("_i").alias("seq"),
                     F.current_timestamp().alias("logged_at"), F.lit(experiment).alias("experiment"),
                     F.md5(F.concat(F.lit(f"{experiment}:{start}:"), F.col(run_key).cast("string"))).alias("run_id"),
                     F.lit(run_name).alias("run_name"), "kind", "key", "value",

@@ -37,6 +37,11 @@ def canonical_stage(col: str | Column = "stage") -> Column:
     return out
 
 
+def with_named_stages(events: DataFrame) -> DataFrame:
+    """The log with a transition to no stage written as one to the stage None."""
+    return events.withColumn("stage", F.when(F.col("action") == "transition", F.coalesce("stage", F.lit("None"))).otherwise(F.col("stage")))
+
+
 def dedupe(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["seq"])
 

@@ -58,6 +58,27 @@ def ingest_into(spark: SparkSession, lines: DataFrame, raw: DataFrame, db: str)
     return good
 
 
+def infer_manifest_schema(spark: SparkSession, base: str) -> DataFrame:
+    """Column names and inferred types of every delivered file; stores the records under them, a table per layout."""
+    lines, (db, _) = _lines(spark, base), common.work_database(spark, "inferred")
+    tables.table_write(delivered_csv.infer_types(lines), "file_columns", db)
+    found = tables.table_scan(spark, "file_columns", db)
+    layouts = found.groupBy("file_name").agg(F.array_sort(F.collect_list(F.struct("position", "column", "type"))).alias("columns"))
+    tables.table_write(layouts, "file_layouts", db)
+    layouts = tables.table_scan(spark, "file_layouts", db)
+    for number, row in enumerate(layouts.select("columns").distinct().orderBy("columns").toLocalIterator()):
+        own = lines.join(layouts.where(F.col("columns") == F.lit(row["columns"])).select("file_name"), "file_name", "left_semi")
+        names, columns = {"file_name", "line_no"}, []
+        for field in row["columns"]:
+            name = field["column"] or f"column_{field['position']}"
+            while name.lower() in names:
+                name += "_"
+            names.add(name.lower())
+            columns.append((name, field["type"]))
+        tables.table_write(delivered_csv.typed_records(own, columns), f"records_{number}", db)
+    return found
+
+
 def manifest_file_audit(spark: SparkSession, base: str) -> DataFrame:
     return delivered_csv.file_audit(_lines(spark, base))
 

@@ -15,7 +15,7 @@ from berth import layout
 from berth.functions import tree_expr
 from berth.operators import exact_tree, mllib_trees, splits, trees, tuning
 from berth.plans import common
-from berth.session import run_folder
+from berth.session import cut_lineage, run_folder
 
 # The exact small-feature tree: class and family counts by threshold, sex by category set.
 EXACT_NUMERIC = ["Pclass", "SibSp", "Parch"]
@@ -186,5 +186,27 @@ def logistic_grid_search(spark: SparkSession, base: str) -> DataFrame:
                          F.col("mean_score").alias("mean_accuracy"))
 
 
+def tune_logistic_regression(spark: SparkSession, base: str) -> DataFrame:
+    """Five-fold accuracy of a logistic regression with and without intercept and scaling, on the trees' training rows.
+
+    Every fit runs to its optimum: mean log loss plus 0.005 times the sum of
+    squared weights, of scaled features where they are standardized.
+    """
+    clean, _ = common.clean_passengers(common.passengers(spark, base))
+    train = splits.keyed_folds(common.train_part(clean), layout.KEY, FOLDS)
+    rows = cut_lineage(VectorAssembler(inputCols=layout.FEATURES, outputCol="features").transform(train)
+                       .select(layout.LABEL, "features", F.col("fold").cast("int").alias("fold")))
+    regression = LogisticRegression(labelCol=layout.LABEL, regParam=0.01, maxIter=1000, tol=1e-10)
+    grid = (ParamGridBuilder().addGrid(regression.fitIntercept, [True, False])
+            .addGrid(regression.standardization, [True, False]).build())
+    scores, _ = tuning.cross_validated(rows, "fold", FOLDS, regression, grid,
+                                       MulticlassClassificationEvaluator(labelCol=layout.LABEL, metricName="accuracy"))
+    order = F.struct((-F.col("mean_score")).alias("worse"), "point")
+    best = scores.agg(F.min_by("point", order)).first()[0]
+    return scores.select(F.col("params.fitIntercept").cast("boolean").alias("fit_intercept"),
+                         F.col("params.standardization").cast("boolean").alias("standardize"),
+                         F.col("mean_score").alias("mean_accuracy"), (F.col("point") == best).alias("best"))
+
+
 def scored_by_tree(df: DataFrame, tree: tree_expr.Tree) -> DataFrame:
     return trees.tree_predict(df, tree, {n: n for n in NUMERIC + CATEGORICAL})

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berth import layout
+from berth.functions import tree_expr
 from berth.functions.columns import all_present
-from berth.plans import common
+from berth.functions.lookup import as_of
+from berth.operators import registry
+from berth.plans import common, tracking
 from berth.sources import delivered_csv
 from berth.streaming.streams import late_by
 
@@ -15,6 +18,35 @@ from berth.streaming.streams import late_by
 CANONICAL_KEYS = {"accuracy": "accuracy", "maxdepth": "maxDepth", "maxbins": "maxBins", "model": "model"}
 
 
+def online_accuracy_by_month(spark: SparkSession, base: str, model: str = "survival-classifier") -> DataFrame:
+    """Accuracy of the served model on outcomes observed later, per month and model version.
+
+    A request was scored by the version that was in production when it arrived.
+    """
+    own = registry.with_named_stages(common.read(spark, base, "registry_events")).where(F.col("name") == model)
+    annotated = registry.annotate(own)
+    life = registry.lifecycle(annotated)
+    events = (registry.production_timeline(annotated, life).select("seq", F.col("production_version").alias("version"))
+              .join(own.select("seq", "logged_at").dropDuplicates(["seq"]), "seq"))
+    outcomes = (common.read(spark, base, "boarding_outcomes", ["request_id", layout.LABEL])
+                .where(F.col(layout.LABEL).isNotNull()).dropDuplicates(["request_id"]))
+    requests = (common.scorable(common.read(spark, base, "boarding_feed", ["request_id", "received_at", *layout.SCORABLE]))
+                .dropDuplicates(["request_id"]).join(outcomes, "request_id"))
+    served = as_of(requests, "received_at", events, "logged_at", [], "seq", ["version"]).where("version is not null")
+    versions = life.select("version", "source").join(tracking.saved_artifacts(common.read(spark, base, "run_log")), "source")
+    saved = {r["version"]: r["artifact_id"] for r in versions.join(served.select("version").distinct(), "version").collect()}
+    trees = common.trees(spark, base, sorted({a for a in saved.values() if a is not None}))
+    saved = {version: artifact for version, artifact in saved.items() if artifact in trees}
+    if not saved:
+        return spark.createDataFrame([], "month string, version int, n bigint, n_correct bigint, accuracy double")
+    artifact = F.create_map(*(F.lit(x) for pair in saved.items() for x in pair))[F.col("version")].alias("served_by")
+    scored = tree_expr.score_many(served.select("*", artifact).where("served_by is not null"), trees, layout.TREE_FEATURES,
+                                  keep=["received_at", "version", "served_by", layout.LABEL]).where("artifact_id = served_by")
+    right = F.count_if(F.col("prediction") == F.col(layout.LABEL))
+    return (scored.groupBy(F.date_format("received_at", "yyyy-MM").alias("month"), F.col("version").cast("int").alias("version"))
+            .agg(F.count("*").alias("n"), right.alias("n_correct"), (right / F.count("*")).alias("accuracy")))
+
+
 def feed_quality_by_sender(spark: SparkSession, base: str) -> DataFrame:
     """Per sender: rows, distinct requests, resent copies, scorable requests and
     requests that arrived more than ten minutes late.

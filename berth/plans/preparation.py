@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berth import layout
+from berth.functions.lookup import look_up
 from berth.operators import cleaning, explore, metrics, splits
 from berth.plans import common
 from berth.sources import tables
@@ -64,6 +65,21 @@ def feature_correlations(spark: SparkSession, base: str) -> DataFrame:
     return clean.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
 
 
+def construct_passenger_features(spark: SparkSession, base: str) -> DataFrame:
+    """Title, family size, deck and travelling party of every passenger, for the next model.
+
+    A party is everyone on the same ticket.  Its size is counted once per ticket
+    and looked up, which holds when one ticket has a large share of all rows.
+    """
+    rows = common.passengers(spark, base, [layout.KEY, layout.LABEL, "Name", "SibSp", "Parch", "Cabin", "Ticket"])
+    parties = rows.groupBy("Ticket").agg(F.count_distinct(layout.KEY).alias("party_size"), F.count("*").alias("uses"))
+    title = F.trim(F.regexp_extract("Name", r"^[^,]*,([^.]*)\.", 1))
+    return look_up(rows, parties, "Ticket", "uses", rows.count()).select(
+        layout.KEY, layout.LABEL, F.nullif(title, F.lit("")).alias("title"),
+        (F.col("SibSp").cast("bigint") + F.col("Parch") + 1).alias("family_size"),
+        F.nullif(F.substring(F.trim("Cabin"), 1, 1), F.lit("")).alias("deck"), "party_size")
+
+
 def staged_feature_fit(spark: SparkSession, base: str) -> DataFrame:
     """Fit indexers and the assembler as one staged pipeline and apply it."""
     df = common.clean_raw(common.passengers(spark, base))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from berth.functions.lookup import look_up
 from berth.operators import history, registry
 from berth.plans import common
 from berth.session import cut_lineage
@@ -103,6 +104,35 @@ def production_version_timeline(spark: SparkSession, base: str) -> DataFrame:
     return registry.production_timeline(annotated, life)
 
 
+def runs_by_metric(spark: SparkSession, base: str) -> DataFrame:
+    """Every run's current value of every metric it logged, ranked, with all its parameters."""
+    return history.runs_by_metric(_run_log(spark, base))
+
+
+def saved_artifacts(runs: DataFrame, key: str | None = None) -> DataFrame:
+    """(source, artifact_id): the tree that each run's latest artifact row names, of the given key if there is one."""
+    rows = runs.where((F.col("kind") == "artifact") & (F.lit(True) if key is None else F.col("key") == key))
+    number = F.regexp_extract(F.max_by("value", "seq"), r"^artifact:(\d+)$", 1).try_cast("bigint")
+    return rows.groupBy(F.col("run_id").alias("source")).agg(number.alias("artifact_id"))
+
+
+def model_lineage_history(spark: SparkSession, base: str) -> DataFrame:
+    """For every registry event, the version, run and saved tree that serve its model from then on."""
+    events = registry.with_named_stages(common.read(spark, base, "registry_events"))
+    annotated = registry.annotate(events)
+    life = registry.lifecycle(annotated)
+    served = F.struct("name", F.col("production_version").alias("version"))
+    timeline = cut_lineage(registry.production_timeline(annotated, life).withColumn("served", served))
+    trees = common.read(spark, base, "tree_nodes", ["artifact_id"]).distinct().withColumn("has_tree", F.lit(True))
+    sources = (life.select(F.struct("name", "version").alias("served"), F.col("source"))
+               .join(timeline.groupBy("served").agg(F.count("*").alias("uses")), "served")
+               .join(saved_artifacts(_run_log(spark, base), "model"), "source", "left").join(trees, "artifact_id", "left"))
+    found = look_up(timeline, sources, "served", "uses", timeline.count())
+    return (found.join(events.select("seq", "logged_at").dropDuplicates(["seq"]), "seq")
+            .select("seq", "logged_at", "name", "production_version", F.col("source").alias("run_id"), "artifact_id",
+                    F.coalesce("has_tree", F.lit(False)).alias("has_tree")))
+
+
 def model_lineage(spark: SparkSession, base: str) -> DataFrame:
     """Each live version with its source run's parameters, accuracy and tree."""
     _, life = _life(spark, base)

@@ -7,16 +7,17 @@ its run; ``Logs`` presents each log as the stored rows plus those appends.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from berth import layout
-from berth.functions import tree_expr
+from berth.functions import scan, tree_expr
 from berth.operators import history, metrics, mllib_trees, registry, splits
-from berth.plans import common, ingest, modeling, serving
+from berth.plans import common, evaluation, ingest, modeling, serving, tracking
 from berth.plans.logs import REGISTRY_SCHEMA, Logs
-from berth.session import run_folder
+from berth.session import cut_lineage, run_folder
 from berth.sources import delivered_csv, tables
 from berth.streaming import streams
 
@@ -136,6 +137,62 @@ def tune_register_promote(spark: SparkSession, base: str) -> DataFrame:
                     F.lit(artifact).cast("bigint").alias("artifact_id")))
 
 
+def promote_staged_models(spark: SparkSession, base: str) -> DataFrame:
+    """Compare every model's newest Staging version with its Production version on the test rows, and promote the better.
+
+    A Production transition is appended to the registry log for each promoted
+    version; the replaced one stays in Production, where the larger number serves.
+    """
+    logs = _logs(spark, base, "promotion")
+    events = registry.with_named_stages(logs.registry())
+    life = registry.lifecycle(registry.annotate(events))
+    newest = lambda stage: F.max(F.when(F.col("stage") == stage, F.col("version")))
+    pairs = (registry.latest_versions(life).groupBy("name").agg(newest("Staging").alias("staging_version"),
+                                                                newest("Production").alias("production_version"))
+             .where("staging_version is not null"))
+    accuracy = evaluation.test_accuracy(spark, base).where("artifact_id is not null").select("artifact_id", "accuracy")
+    tested = (registry.live_versions(life).join(tracking.saved_artifacts(logs.run_log()), "source").join(accuracy, "artifact_id")
+              .select("name", "version", "accuracy"))
+    for side in ("staging", "production"):
+        pairs = pairs.join(tested.toDF("name", f"{side}_version", f"{side}_accuracy"), ["name", f"{side}_version"], "left")
+    better = F.col("production_accuracy").isNull() | (F.col("production_accuracy") < F.col("staging_accuracy"))
+    newer = F.col("production_version").isNull() | (F.col("production_version") < F.col("staging_version"))
+    result = cut_lineage(pairs.select("name", "staging_version", "staging_accuracy", "production_version", "production_accuracy",
+                                      (F.col("staging_accuracy").isNotNull() & better & newer).alias("promoted")))
+    start = int(events.agg(F.max("seq")).first()[0] or 0) + 1
+    moves = scan.numbered(result.where("promoted").select("name", F.col("staging_version").alias("version")), ["name"], start, "seq")
+    (moves.select("seq", "name", F.lit("transition").alias("action"), "version", F.lit("Production").alias("stage"),
+                  F.lit(None).cast("string").alias("source")).write.mode("append").parquet(logs.registry_path))
+    return result
+
+
+def save_and_serve_fitted_model(spark: SparkSession, base: str, name: str = "survival-pipeline") -> DataFrame:
+    """Save a whole fitted pipeline, register it in Production, load it back from there, and score every clean
+    passenger with it twice: in batch and as a stream.  One row per passenger row and mode."""
+    logs = _logs(spark, base, "served")
+    db, _ = common.work_database(spark, "served")
+    tables.table_write(_clean_model_rows(common.clean_rows(spark, base)), "features", db)
+    clean = tables.table_scan(spark, "features", db)
+    if common.train_part(clean).isEmpty():
+        raise ValueError("no training rows")
+    model, _, accuracy = modeling.refit_and_test(spark, clean, 5, 32)
+    path = f"{logs.root}/model"
+    model.write().save(path)
+    run_id, _ = log_run(logs, "served_pipeline", {"maxDepth": "5", "maxBins": "32", "path": path}, accuracy, None)
+    register_and_promote(logs, name, run_id)
+    _, served = serving.production_pipeline(logs.registry(), logs.run_log(), name)
+    share = vector_to_array("probability")[1].alias("probability")
+
+    def scored(rows: DataFrame, mode: str) -> DataFrame:
+        return served.transform(rows).select(layout.KEY, layout.LABEL, F.lit(mode).alias("mode"), share,
+                                             (share > 0.5).cast("double").alias("prediction"))
+
+    tables.table_write(scored(clean, "batch"), "predictions", db)
+    stream = streams.read_table_stream(spark, tables.qualified(db, "features"))
+    streams.to_table(scored(stream, "stream"), tables.qualified(db, "streamed_predictions"), f"{logs.root}/checkpoint")
+    return tables.table_scan(spark, "predictions", db).unionByName(tables.table_scan(spark, "streamed_predictions", db))
+
+
 def end_to_end_csv_to_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Delivered CSV files -> raw table -> clean -> split -> tune -> register and
     promote -> batch and stream predictions with the production version."""

@@ -35,6 +35,25 @@ def setup_user_database(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+def open_user_workspace(spark: SparkSession, base: str, user_name: str | None = None) -> DataFrame:
+    """Select a user's private database and store the raw and clean passenger tables in it by plain name.
+
+    The default user is the one with the smallest id.  Running it again replaces both tables.
+    """
+    users = common.read(spark, base, "notebook_users", ["user_id", "user_name"])
+    if user_name is None:
+        user_name = users.agg(F.min_by("user_name", "user_id")).first()[0]
+    name = spark.range(1).select(tables.database_name(F.lit(user_name))).first()[0]
+    if not spark.catalog.databaseExists(tables.quote_ident(name)):
+        tables.create_database(spark, name, f"{run_folder(spark, 'workspace')}/{name}.db")
+    clean, _ = common.clean_passengers(common.passengers(spark, base))
+    with tables.selected_database(spark, name):
+        tables.table_write(common.passengers(spark, base), "passengers")
+        tables.table_write(clean.select(*layout.CLEAN_COLUMNS), "passengers_clean")
+        counts = [(name, table, tables.table_scan(spark, table).count()) for table in ("passengers", "passengers_clean")]
+    return spark.createDataFrame(counts, "database string, table_name string, n_rows bigint")
+
+
 def drop_tables(spark: SparkSession, base: str) -> DataFrame:
     """Create a user's raw and clean tables, drop them (twice, the second time
     finding nothing), then drop the emptied database."""

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from berth.functions.columns import parse_double
 from berth.layout import KEY, PASSENGER_SCHEMA
 
 # One CSV field: either a quoted field (doubled quotes inside) or any run of
@@ -30,6 +31,9 @@ from berth.layout import KEY, PASSENGER_SCHEMA
 # of several kilobytes parse in constant stack.
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
+# Types that a delivered column can have, from the narrowest.
+INFERRED = ("int", "bigint", "double", "string")
+
 # The byte-order mark some delivering systems put at the start of a file.
 BOM = "\ufeff"
 
@@ -60,7 +64,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def _typed(field: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return field
-    return field.try_cast(dtype)
+    return parse_double(field) if isinstance(dtype, T.DoubleType) else field.try_cast(dtype)
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType = PASSENGER_SCHEMA,
@@ -146,6 +150,40 @@ def file_audit(lines: DataFrame, schema: T.StructType = PASSENGER_SCHEMA, key: s
     )
 
 
+def infer_types(lines: DataFrame) -> DataFrame:
+    """(file_name, position, column, type) per header field of every file, typed by all its non-empty values.
+
+    The type is the first of int, bigint, double and string that fits them all;
+    a value with outer blanks and a column without values are strings.  Short
+    records count for the fields they have; fields beyond the header's do not
+    count.  Kinds are numbered by width, so one maximum per column decides.
+    """
+    fields = (distinct_lines(lines).withColumn("_text", clean_line("line")).where(F.col("_text") != "")
+              .select("file_name", "line_no", F.posexplode(split_fields(F.col("_text"))).alias("position", "value")))
+    value = F.col("value")
+    width = (F.when(value.rlike(r"^[+-]?\d+$") & value.try_cast("int").isNotNull(), 0)
+             .when(value.rlike(r"^[+-]?\d+$") & value.try_cast("bigint").isNotNull(), 1)
+             .when(value.rlike(r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)$"), 2).otherwise(3))
+    header = F.col("line_no") == 1
+    found = fields.groupBy("file_name", "position").agg(
+        F.max(F.when(header, F.coalesce("value", F.lit("")))).alias("column"),
+        F.max(F.when(~header & value.isNotNull() & (value != ""), width)).alias("width"))
+    return found.where("column is not null").select(
+        "file_name", (F.col("position") + 1).alias("position"), "column",
+        F.get(F.array(*(F.lit(t) for t in INFERRED)), F.coalesce("width", F.lit(3))).alias("type"))
+
+
+def typed_records(lines: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """The records of ``lines`` with file_name and line_no, under the given (name, type) pairs.
+
+    A field that is missing, or that does not fit its type, is null.
+    """
+    fields = split_fields(clean_line("line"))
+    records = distinct_lines(lines).where((F.col("line_no") > 1) & (clean_line("line") != "")).withColumn("_fields", fields)
+    return records.select("file_name", "line_no", *(F.get("_fields", F.lit(i)).try_cast(kind).alias(name)
+                                                    for i, (name, kind) in enumerate(columns)))
+
+
 def write_delivered_file(lines: DataFrame, file_name: str, path: str, lines_per_part: int = 2_000_000) -> str:
     """Write one delivered file's records back out as CSV text, in ``line_no`` order.
 

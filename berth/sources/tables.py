@@ -9,7 +9,8 @@ for each run of a job.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,17 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     return database
 
 
+@contextmanager
+def selected_database(spark: SparkSession, database: str) -> Iterator[None]:
+    """Let plain table names mean tables of ``database``; afterwards the session has its earlier database back."""
+    earlier = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(quote_ident(database))
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(quote_ident(earlier))
+
+
 def table_write(df: DataFrame, name: str, database: str | None = None,
                 mode: str = "overwrite", fmt: str = "parquet") -> str:
     """Create or replace a managed table from ``df`` (append with mode='append').
