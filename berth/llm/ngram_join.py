@@ -22,7 +22,8 @@ similarity of at least ``threshold``.  The join is exact up to collisions of
   passages that a few dozen documents share.  Prefixes therefore ask for a tenth
   of a set in matches: a document that has fewer tokens in such longer lists
   meets its partners in the short ones.  The others, which consist mostly of
-  such passages, are joined apart in the order of their true list sizes.
+  such passages, are joined apart in the order of their true list sizes, after a
+  second star pass that those sizes guide.
 """
 
 from __future__ import annotations
@@ -176,6 +177,16 @@ def _verified(pairs: DataFrame, docs: DataFrame, threshold: Fraction, width: int
     return kept
 
 
+def _likely_originals(shared: DataFrame) -> DataFrame:
+    """(a, b): for every node the centre b of most of its postings lists, if it has a third of its prefix in them."""
+    hubs = shared.groupBy("token").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))
+    return (shared.join(hubs, "token").where("node <> hub").groupBy("node", "hub")
+            .agg(F.count("*").alias("hits"), F.first(F.col("n") - F.col("behind")).alias("prefix_n"))
+            .groupBy("node").agg(F.max_by("hub", F.struct("hits", -F.col("hub"))).alias("hub"), F.max("hits").alias("hits"),
+                                 F.first("prefix_n").alias("prefix_n"))
+            .where(F.col("hits") * 3 >= F.col("prefix_n")).select(F.col("node").alias("a"), F.col("hub").alias("b")))
+
+
 def _enough(tokens, behind, sizes, threshold: Fraction):
     return (tokens + behind) * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
 
@@ -250,7 +261,8 @@ def _exactly_ordered(members: DataFrame, docs: DataFrame, groups: DataFrame, thr
     ordered = (listed.withColumn("size", F.coalesce("size", F.lit(1))).withColumn("prefix_n", prefix_n)
                .withColumn("place", F.row_number().over(of_node.orderBy("size", "token"))).where("place <= prefix_n and size > 1"))
     placed = steps.keep(ordered.select("token", "node", "n", F.row_number().over(of_node.orderBy(F.desc("size"), F.desc("token"))).alias("tokens"), F.lit(0).alias("size"),
-                                       (F.col("n") - F.col("prefix_n")).alias("behind"), F.lit(False).alias("needs"), "root"), "crowded-placed")
+                                       (F.col("n") - F.col("prefix_n")).alias("behind"), F.lit(False).alias("needs"), "root",
+                                       (F.sum("size").over(of_node) / F.col("prefix_n")).alias("weight")), "crowded-placed")
     steps.discard("crowded-sets", "crowded-tokens", "crowded-sizes")
     return placed
 
@@ -282,12 +294,7 @@ def _grouped(docs: DataFrame, threshold: Fraction, width: int) -> DataFrame:
         .select("token", "node", "size", "n", "tokens", (F.col("n") - F.col("prefix_n")).alias("behind"),
                 (F.col("crowded") >= F.col("prefix_n") - F.col("n") + least).alias("needs"),
                 (F.col("sizes") / F.col("prefix_n")).alias("weight")), "weighted")
-    hubs = shared.groupBy("token").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))
-    likely = (shared.join(hubs, "token").where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("hits"))
-              .groupBy("node").agg(F.max_by("hub", F.struct("hits", -F.col("hub"))).alias("hub"),
-                                   F.max("hits").alias("hits"))
-              .join(nodes.select("node", "prefix_n"), "node").where(F.col("hits") * 3 >= F.col("prefix_n")))
-    star = steps.keep(likely.select(F.col("node").alias("a"), F.col("hub").alias("b")), "star")
+    star = steps.keep(_likely_originals(shared), "star")
     star_links = _verified(star, docs, threshold, width, steps, "star")
     groups = steps.keep(connected_components(star_links, steps, "star-groups"), "groups")
 
@@ -295,6 +302,9 @@ def _grouped(docs: DataFrame, threshold: Fraction, width: int) -> DataFrame:
         "token", "node", "size", "n", "tokens", "behind", "needs", F.coalesce("root", "node").alias("root")), "placed")
     needy = steps.keep(_needy_and_partners(placed, threshold), "needy")
     exact = _exactly_ordered(needy, docs, groups, threshold, width, steps)
+    star_links = star_links.unionByName(_verified(steps.keep(_likely_originals(exact), "second-star"), docs, threshold, width, steps, "second"))
+    groups = steps.keep(connected_components(star_links, steps, "second-groups"), "joined-groups")
+    exact = steps.keep(exact.drop("root").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "exact")
     rest = steps.keep(_pairs_across_groups(placed, threshold).unionByName(_pairs_across_groups(exact, threshold)).distinct(), "rest")
     links = star_links.unionByName(_verified(rest, docs, threshold, width, steps, "rest"))
 
