@@ -64,10 +64,10 @@ def infer_manifest_schema(spark: SparkSession, base: str) -> DataFrame:
     tables.table_write(delivered_csv.infer_types(lines), "file_columns", db)
     found = tables.table_scan(spark, "file_columns", db)
     layouts = found.groupBy("file_name").agg(F.array_sort(F.collect_list(F.struct("position", "column", "type"))).alias("columns"))
-    tables.table_write(layouts, "file_layouts", db)
+    tables.table_write(layouts.withColumn("layout", F.to_json("columns")), "file_layouts", db)
     layouts = tables.table_scan(spark, "file_layouts", db)
-    for number, row in enumerate(layouts.select("columns").distinct().orderBy("columns").toLocalIterator()):
-        own = lines.join(layouts.where(F.col("columns") == F.lit(row["columns"])).select("file_name"), "file_name", "left_semi")
+    for number, row in enumerate(layouts.dropDuplicates(["layout"]).orderBy("layout").toLocalIterator()):
+        own = lines.join(layouts.where(F.col("layout") == row["layout"]).select("file_name"), "file_name", "left_semi")
         names, columns = {"file_name", "line_no"}, []
         for field in row["columns"]:
             name = field["column"] or f"column_{field['position']}"

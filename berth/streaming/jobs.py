@@ -176,14 +176,17 @@ def count_requests_by_hour(spark: SparkSession, increments: list[DataFrame], roo
         late = streams.late_by("received_at", "requested_at", ON_TIME_SECONDS)
         requests = batch.dropDuplicates(["request_id"]).withColumn("day", F.to_date("requested_at"))
         hour = F.date_trunc("hour", "requested_at").alias("window_start")
-        (requests.where(~late).select("request_id", "sender", hour, "day")
+        # Rebalancing by day gives every day one file per batch, and a busy day a few.
+        (requests.where(~late).select("request_id", "sender", hour, "day").hint("rebalance", "day")
          .write.mode("overwrite").partitionBy("day").parquet(f"{seen}/batch_id={batch_id}"))
         late_requests, earlier = requests.where(late), stored(side, batch_id - 1)
         if earlier is not None:
             late_requests = late_requests.join(earlier.select("day", "request_id"), ["day", "request_id"], "left_anti")
-        late_requests.write.mode("overwrite").partitionBy("day").parquet(f"{side}/batch_id={batch_id}")
+        late_requests.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{side}/batch_id={batch_id}")
         on_time = stored(seen, batch_id)
         if on_time is not None:
+            days = on_time.where(F.col("batch_id") == batch_id).select("day").distinct()
+            on_time = on_time.where(F.col("day").isin([row["day"] for row in days.collect()]))
             keys = ["day", "sender", "window_start"]
             touched = on_time.where(F.col("batch_id") == batch_id).select(
                 *(F.col(k).alias(f"touched_{k}") for k in keys)).distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from berth.functions.columns import parse_double
 from berth.functions.lookup import as_of
 from berth.operators import registry
-from berth.plans import common, monitoring, tracking, workflows, workspace
+from berth.plans import common, ingest, monitoring, tracking, workflows, workspace
 from berth.sources import delivered_csv, tables
 from compare import _norm
 from conftest import dataset
@@ -73,6 +73,15 @@ def test_types_are_inferred_per_file(spark):
     assert {(r.id, r["x, y"], r.big) for r in records.where("id <> 2").collect()} == {(1, 0.5, 3000000000), (3, 1000.0, 5)}
 
 
+def test_records_are_stored_under_their_inferred_columns(spark):
+    base = dataset("sf0.001")
+    columns = ingest.infer_manifest_schema(spark, base)
+    database = columns.inputFiles()[0].split("/")[-3]
+    stored = {t.name for t in spark.catalog.listTables(next(d.name for d in spark.catalog.listDatabases()
+                                                          if d.locationUri.rstrip("/").endswith(database)))}
+    assert "records_0" in stored and columns.count() == columns.select("file_name").distinct().count() * 12
+
+
 def test_plain_names_mean_the_selected_database(spark):
     base, before = dataset("sf0.001"), spark.catalog.currentDatabase()
     first = workspace.open_user_workspace(spark, base).collect()
