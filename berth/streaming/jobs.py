@@ -159,7 +159,7 @@ def count_requests_by_hour(spark: SparkSession, increments: list[DataFrame], roo
     """Count distinct on-time requests per sender and hour of a stream; set late requests aside.
 
     Returns the counts and the late requests.  Every micro-batch stores its
-    requests partitioned by event day and recounts only the hours it touches,
+    requests partitioned by event week and recounts only the hours it touches,
     so what a batch reads is bounded by event time, and no request is lost
     however late or out of order its file arrives.  A repeated batch overwrites
     its own folders.
@@ -174,20 +174,20 @@ def count_requests_by_hour(spark: SparkSession, increments: list[DataFrame], roo
 
     def write(batch: DataFrame, batch_id: int) -> None:
         late = streams.late_by("received_at", "requested_at", ON_TIME_SECONDS)
-        requests = batch.dropDuplicates(["request_id"]).withColumn("day", F.to_date("requested_at"))
+        requests = batch.dropDuplicates(["request_id"]).withColumn("week", F.to_date(F.date_trunc("week", "requested_at")))
         hour = F.date_trunc("hour", "requested_at").alias("window_start")
-        # Rebalancing by day gives every day one file per batch, and a busy day a few.
-        (requests.where(~late).select("request_id", "sender", hour, "day").hint("rebalance", "day")
-         .write.mode("overwrite").partitionBy("day").parquet(f"{seen}/batch_id={batch_id}"))
+        # Rebalancing by week gives every week one file per batch, and a busy week a few.
+        (requests.where(~late).select("request_id", "sender", hour, "week").hint("rebalance", "week")
+         .write.mode("overwrite").partitionBy("week").parquet(f"{seen}/batch_id={batch_id}"))
         late_requests, earlier = requests.where(late), stored(side, batch_id - 1)
         if earlier is not None:
-            late_requests = late_requests.join(earlier.select("day", "request_id"), ["day", "request_id"], "left_anti")
-        late_requests.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{side}/batch_id={batch_id}")
+            late_requests = late_requests.join(earlier.select("week", "request_id"), ["week", "request_id"], "left_anti")
+        late_requests.hint("rebalance", "week").write.mode("overwrite").partitionBy("week").parquet(f"{side}/batch_id={batch_id}")
         on_time = stored(seen, batch_id)
         if on_time is not None:
-            days = on_time.where(F.col("batch_id") == batch_id).select("day").distinct()
-            on_time = on_time.where(F.col("day").isin([row["day"] for row in days.collect()]))
-            keys = ["day", "sender", "window_start"]
+            weeks = on_time.where(F.col("batch_id") == batch_id).select("week").distinct()
+            on_time = on_time.where(F.col("week").isin([row["week"] for row in weeks.collect()]))
+            keys = ["week", "sender", "window_start"]
             touched = on_time.where(F.col("batch_id") == batch_id).select(
                 *(F.col(k).alias(f"touched_{k}") for k in keys)).distinct()
             same = [F.col(k).eqNullSafe(F.col(f"touched_{k}")) for k in keys]
@@ -197,7 +197,7 @@ def count_requests_by_hour(spark: SparkSession, increments: list[DataFrame], roo
 
     run_twice(spark, increments, root, lambda stream, checkpoint: streams.per_batch(stream, write, checkpoint))
     return (streams.latest_rows(spark, counts, ["sender", "window_start"], ["n"]),
-            spark.read.option("basePath", side).parquet(f"{side}/batch_id=*").drop("batch_id", "day"))
+            spark.read.option("basePath", side).parquet(f"{side}/batch_id=*").drop("batch_id", "week"))
 
 
 def hourly_request_counts_stream(spark: SparkSession, base: str) -> DataFrame:
