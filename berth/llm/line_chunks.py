@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from berth.llm.shared import Steps, hash_spans, in_bits, look_up, membership_bits, mix, text_batches, word_spans
+from berth.functions.lookup import look_up
+from berth.llm.shared import Steps, hash_spans, in_bits, membership_bits, mix, text_batches, word_spans
 
 LEAST_WORDS = 10
 _NEWLINE = np.zeros(256, bool)

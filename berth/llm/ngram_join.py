@@ -38,8 +38,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from berth.functions.lookup import look_up
 from berth.llm.components import connected_components
-from berth.llm.shared import (WORD_WIDTH, Steps, in_bits, look_up, membership_bits, shingles, text_batches)
+from berth.llm.shared import WORD_WIDTH, Steps, in_bits, membership_bits, shingles, text_batches
 
 SKETCH_BITS = 20
 SKETCH_BLOCK = 4096

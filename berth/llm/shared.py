@@ -58,21 +58,6 @@ class Steps:
         return result
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str, total: int) -> DataFrame:
-    """Left join of ``rows`` with one ``table`` row per key, safe for keys that hold many rows.
-
-    ``table[weight]`` is the number of ``rows`` with that key and ``total``
-    their sum.  At most 1,000 keys can hold a thousandth of all rows each, so
-    those are broadcast and their rows stay where they are; the rest is shuffled.
-    """
-    heavy = F.col(weight) * 1000 >= F.lit(max(total, 1))
-    table = table.where(F.col(key).isNotNull())
-    few = F.broadcast(table.where(heavy))
-    hot = rows.join(few.drop(weight), key)
-    rest = rows.join(few.select(key), key, "left_anti").join(table.where(~heavy).drop(weight), key, "left")
-    return hot.unionByName(rest)
-
-
 def text_batches(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut an Arrow text column into runs of whole texts of about ``chunk_bytes``.
 

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from berth.llm.shared import Steps, hash_spans, look_up, text_batches
+from berth.functions.lookup import look_up
+from berth.llm.shared import Steps, hash_spans, text_batches
 
 LEAST_LETTERS = 6
 LEAST_USES = 5
