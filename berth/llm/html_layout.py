@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,11 +29,12 @@ BLANKS = re.compile(r"[ \t\n\r\f]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr basefont bgsound".split())
 #: What may stand in a head; anything else ends it, as its end tag may be left out.
 IN_HEAD = frozenset("title meta link base basefont bgsound style script noscript noframes template".split())
-UNSEEN = frozenset("head script style template noscript title iframe object audio video canvas svg datalist".split())
+UNSEEN = frozenset("head script style template noscript title iframe object audio video canvas datalist "
+                   "defs symbol desc metadata".split())
 RAW = frozenset("script style title textarea iframe noscript xmp".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset hr".split())
 BLOCKS = SPACED | frozenset("html body div section article aside header footer nav main address form li dt dd figcaption "
-                            "caption details summary legend option optgroup center menu tr td th thead tbody tfoot".split())
+                            "caption details summary legend option optgroup center menu tr td th thead tbody tfoot text".split())
 #: What an opening tag closes, and the elements beyond which it does not look.
 IMPLIED_ENDS = {
     "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th caption", "table"),
@@ -43,17 +47,26 @@ IMPLIED_ENDS = {tag: (frozenset(ends.split()), frozenset(stops.split())) for tag
 SECTIONS = frozenset("table thead tbody tfoot".split())
 PLACES = {"td": SECTIONS | {"tr", "template"}, "th": SECTIONS | {"tr", "template"}, "tr": SECTIONS | {"template"},
           **dict.fromkeys(("thead", "tbody", "tfoot"), frozenset(["table", "template"]))}
-ENDS_PARAGRAPH = BLOCKS - frozenset("html body li dt dd caption option optgroup tr td th thead tbody tfoot".split())
+#: What opens between a tag and the element that it stands in directly.
+IMPLIED_STARTS = {("tr", "table"): "tbody", **{(cell, place): "tr" for cell in ("td", "th") for place in SECTIONS}}
+#: The most rows a cell can span; a span of 0 rows reaches to the end of the row group.
+MOST_ROWS = 65534
+ENDS_PARAGRAPH = BLOCKS - frozenset("text html body li dt dd caption option optgroup tr td th thead tbody tfoot".split())
+
+
+#: Lines of a table cell, and the columns and rows it spans.
+Cell = tuple[list[str], int, int]
 
 
 class Element:
     """An open element: whether it shows, and for blocks the lines laid out so far and the line being written."""
 
-    __slots__ = ("tag", "hidden", "pre", "block", "lines", "run", "gap", "number", "rows", "span")
+    __slots__ = ("tag", "hidden", "pre", "block", "lines", "run", "gap", "number", "rows", "across", "down")
 
     def __init__(self, tag: str, hidden: bool, pre: bool, block: Element | None) -> None:
         self.tag, self.hidden, self.pre, self.block = tag, hidden, pre, block or self
-        self.lines, self.run, self.gap, self.number, self.rows, self.span = [], [], False, 0, [], 1
+        self.lines, self.run, self.gap, self.number, self.rows = [], [], False, 0, []
+        self.across = self.down = 1
 
     def end_line(self) -> None:
         if self.run:
@@ -75,27 +88,49 @@ class Element:
             self.gap = spaced
 
 
-def _table_lines(rows: list[list[tuple[list[str], int]]]) -> list[str]:
-    """Rows of (cell lines, columns spanned) with every column as wide as its widest line."""
-    widths: dict[int, int] = {}
-    for row in rows:
-        column = 0
-        for cell, span in row:
-            if span == 1:
-                widths[column] = max([widths.get(column, 0), *map(len, cell)])
-            column += span
+def _placed(rows: list[list[Cell]]) -> Iterator[tuple[int, int, int, list[str]]]:
+    """(row, first column, end column, lines) of every cell; one that spans rows keeps its columns in those below."""
+    held: list[tuple[int, int, int]] = []
+    for at, row in enumerate(rows):
+        held = sorted(span for span in held if span[2] > at)
+        column, passed, reaching = 0, 0, []
+        for lines, across, down in row:
+            while passed < len(held) and held[passed][0] <= column:
+                column = max(column, held[passed][1])
+                passed += 1
+            yield at, column, column + across, lines
+            if down > 1:
+                reaching.append((column, column + across, at + down))
+            column += across
+        held += reaching
+
+
+def _table_lines(rows: list[list[Cell]]) -> list[str]:
+    """The rows with every column as wide as its widest line; a spanning cell widens the last column it covers."""
+    cells = list(_placed(rows))
+    columns = sorted({first for _, first, _, _ in cells})
+    cells = [(row, bisect_left(columns, first), bisect_left(columns, end), lines) for row, first, end, lines in cells]
+    widths = [0] * len(columns)
+    for _, first, end, lines in sorted(cells, key=lambda cell: cell[2] - cell[1]):
+        room = sum(widths[first:end]) + 2 * (end - first - 1)
+        widths[end - 1] += max(0, max(map(len, lines), default=0) - room)
+    margins = [0, *accumulate(width + 2 for width in widths)]
     out = []
-    for row in rows:
-        for at in range(max((len(cell) for cell, _ in row), default=0)):
-            line, column = "", 0
-            for cell, span in row:
-                width = sum(widths.get(c, 0) for c in range(column, column + span)) + 2 * (span - 1)
-                line += (cell[at] if at < len(cell) else "").ljust(width) + "  "
-                column += span
+    for _, row in groupby(cells, key=lambda cell: cell[0]):
+        row = list(row)
+        for at in range(max(len(lines) for *_, lines in row)):
+            line = ""
+            for _, first, _, lines in row:
+                if at < len(lines):
+                    line = line.ljust(margins[first]) + lines[at]
             out.append(line.rstrip())
     return out
 
 
+def _number(value: str | None) -> int | None:
+    return int(value) if value and re.fullmatch("[0-9]{1,9}", value) else None
+
+
 class Page:
     """Builds and lays out one page."""
 
@@ -117,6 +152,8 @@ class Page:
         if tag in PLACES and any(self.counts[place] for place in PLACES[tag]):
             while self.open[-1].tag not in PLACES[tag]:
                 self._close()
+        if implied := IMPLIED_STARTS.get((tag, self.open[-1].tag)):
+            self.start(implied, "")
         if tag in ENDS_PARAGRAPH:
             self._close_up_to(frozenset(["p"]), BLOCKS - {"p"})
         above = self.open[-1]
@@ -128,13 +165,15 @@ class Page:
         elif tag == "hr" and not hidden:
             above.block.end_line()
             above.block.gap = True
-        if tag in VOID:
+        if tag in VOID or attributes.endswith("/") and self.counts["svg"]:
             return
         element = Element(tag, hidden, above.pre or tag in ("pre", "textarea", "xmp"), None if tag in BLOCKS else above.block)
         if tag in BLOCKS and not hidden:
             above.block.end_line()
-            if tag in ("td", "th") and values.get("colspan", "").isdecimal():
-                element.span = min(1000, max(1, int(values["colspan"])))
+            if tag in ("td", "th"):
+                element.across = min(1000, _number(values.get("colspan")) or 1)
+                down = _number(values.get("rowspan"))
+                element.down = MOST_ROWS if down == 0 else min(MOST_ROWS, down or 1)
             elif tag == "ol" and re.fullmatch(r"-?\d{1,9}", values.get("start", "")):
                 element.number = int(values["start"]) - 1
         self.open.append(element)
@@ -167,18 +206,19 @@ class Page:
             return
         own.end_line()
         lines, tag = own.lines, own.tag
-        if tag in ("td", "th") and (above.tag == "tr" or above.tag in SECTIONS):
-            above.rows.append((lines, own.span))
+        if tag in ("td", "th") and above.tag == "tr":
+            above.rows.append((lines, own.across, own.down))
         elif tag == "tr" and above.tag in SECTIONS:
             if own.rows:
                 above.add(lines, False)  # text between cells stands before the table
-            above.rows.append(own.rows or [(lines, 1)])
+            above.rows.append(own.rows or [(lines, 1, 1)])
         elif tag in ("thead", "tbody", "tfoot") and above.tag == "table":
-            above.rows += own.rows
+            # A cell reaches down to the end of its row group at most.
+            above.rows += [[(cell, across, min(down, len(own.rows) - at)) for cell, across, down in row]
+                           for at, row in enumerate(own.rows)]
             above.add(lines, False)
         elif tag == "table":
-            rows = [row if isinstance(row, list) else [row] for row in own.rows]
-            above.add(lines + _table_lines(rows), True)
+            above.add(lines + _table_lines(own.rows), True)
         elif own.rows:
             above.add(lines + [line for cell in own.rows for part in (cell if isinstance(cell, list) else [cell])
                                for line in part[0]], tag in SPACED)
