@@ -120,17 +120,19 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("text", pa.string()), ("removed_lines", pa.int64())]))
 
 
-def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated multi-line chunks cut from column ``text``, and a column ``removed_lines``.
+def remove_repeated_chunks(docs: DataFrame, count_column: str = "removed_lines") -> DataFrame:
+    """``docs`` with repeated multi-line chunks cut from column ``text``, and the number of lines cut in ``count_column``.
 
     The occurrence in the document with the smallest doc_id stays (null ids come
     last), the first one there if it repeats within the document.  All other
-    columns and all rows stay; a text may become empty.
+    columns and all rows stay; a text may become empty.  A column of ``docs`` named
+    like ``count_column`` is replaced.
 
     Null texts stay null and lose nothing.  Rows with the same id and text count
     as one document and stay alike.  An empty table gives none.
     """
     steps = Steps(docs.sparkSession, "line-chunks")
+    docs = docs.drop(count_column)
     document = F.xxhash64("doc_id", "text")
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", document.alias("document"))
     spans = repeated_spans(keyed.where("text is not null"), steps)
@@ -146,11 +148,15 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     cut = joined.withColumn("_cut", F.when(F.col("_spans").isNotNull(), _cut(
         F.coalesce("text", F.lit("")), F.coalesce("_spans", F.array().cast("array<struct<start: bigint, end: bigint>>")))))
     changed = cut.select(*(F.coalesce("_cut.text", "text").alias("text") if c == "text" else F.col(c) for c in docs.columns),
-                         F.coalesce("_cut.removed_lines", F.lit(0)).alias("removed_lines"))
-    return docs.where(~maybe).withColumn("removed_lines", F.lit(0).cast("long")).unionByName(changed)
+                         F.coalesce("_cut.removed_lines", F.lit(0)).alias(count_column))
+    return docs.where(~maybe).withColumn(count_column, F.lit(0).cast("long")).unionByName(changed)
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated chunks cut out, without the rows of which nothing is left."""
-    kept = remove_repeated_chunks(docs)
-    return kept.where("removed_lines = 0 or trim(text) <> ''").drop("removed_lines")
+    """``docs`` with repeated chunks cut out, without the rows of which nothing is left.
+
+    Null and empty texts had nothing to lose and stay, as do repeated rows (same
+    id and text); every column of ``docs`` stays as it is but for ``text``.
+    """
+    kept = remove_repeated_chunks(docs, "_removed_lines")
+    return kept.where("_removed_lines = 0 or trim(text) <> ''").drop("_removed_lines")

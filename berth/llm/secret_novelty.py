@@ -1,16 +1,18 @@
-"""Secrets in texts: known shapes, and strings that neither their surroundings nor common identifiers explain.
+"""Secrets in texts: known shapes, and strings that neither their surroundings nor common words explain.
 
-A candidate is a long run of letters and digits shortly after a sensitive word.
-It is compressed together with the text around it, with a zstandard dictionary
-of the identifiers that are common around candidates in the whole corpus.  A
-name, path or repeated value adds few bytes; a random key adds nearly its full
-length and is reported.
+Every string of a known shape, and every long string shortly after a sensitive
+word, is compressed with a zstandard dictionary made of the text around it and
+of the words that are common in the whole corpus.  A name, path or repeated
+value adds few bytes; a random key adds its full length.  Strings of known
+shape are reported with that measure, others only if it reaches a threshold.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
@@ -23,12 +25,18 @@ SHAPES = {
     "hex": re.compile(r"[0-9a-f]{24,}"),
 }
 LEAST_ASSIGNED = 6
-NOVELTY = 0.8
+NOVELTY = 0.97
 AROUND = 160
-DICTIONARY_WORDS = 4000
+DICTIONARY_WORDS = 8000
+COUNTED_AT_ONCE = 200_000
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}", re.A)
 _SENSITIVE = re.compile(r"key|secret|token|passw|pwd|auth|credential|bearer|private|signature", re.I | re.A)
-_IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]{3,39}", re.A)
+_WORD = re.compile(r"[A-Za-z][a-z]{3,15}", re.A)
+#: Stands before every measured string and in its dictionary, so that fixed costs of a compressed block cancel out.
+_CARRIER = b"~0~1~2~3~4~5~6~7~8~9~" * 2
+#: The fast strategy with a target length leaves literals as they are, so a byte that nothing explains costs a byte.
+_MEASURE = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, window_log=18,
+                                               hash_log=16, write_content_size=False)
 
 
 def known_shapes(text: str) -> list[tuple[int, int, str]]:
@@ -38,31 +46,46 @@ def known_shapes(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 
-def candidates(text: str):
-    """(start, end, text around it) of long mixed strings with a sensitive word up to 40 characters before them."""
+def candidates(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of the long strings with a sensitive word up to 40 characters before them."""
     for m in _CANDIDATE.finditer(text):
-        value = m[0]
-        if any(c.isdigit() for c in value) and any(c.isalpha() for c in value) and _SENSITIVE.search(
-                text, max(0, m.start() - 40), m.start()):
-            yield m.start(), m.end(), text[max(0, m.start() - AROUND):m.start()] + text[m.end():m.end() + AROUND]
+        if _SENSITIVE.search(text, max(0, m.start() - 40), m.start()):
+            yield m.span()
 
 
-def novelty(value: str, around: str, compressor: zstandard.ZstdCompressor) -> float:
-    """Compressed bytes that ``value`` adds to the text around it, per character."""
-    return (len(compressor.compress(f"{around}\n{value}".encode())) - len(compressor.compress(f"{around}\n".encode()))) / len(value)
+def novelty(text: str, start: int, end: int, words: bytes) -> float:
+    """Compressed bytes that ``text[start:end]`` adds, per byte, to the text around it and the common ``words``."""
+    around = f"{text[max(0, start - AROUND):start]}\n{text[end:end + AROUND]}".encode()
+    primed = zstandard.ZstdCompressionDict(words + around + _CARRIER, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    compressor = zstandard.ZstdCompressor(compression_params=_MEASURE, dict_data=primed)
+    value = text[start:end].encode()
+    return (len(compressor.compress(_CARRIER + value)) - len(compressor.compress(_CARRIER))) / len(value)
 
 
-def common_identifiers(docs: DataFrame) -> bytes:
-    """The identifiers most often found around candidates in all documents, commonest last, as zstandard wants them."""
-    def words(batches):
+def common_words(docs: DataFrame) -> bytes:
+    """The ``DICTIONARY_WORDS`` commonest words and parts of identifiers of all texts, commonest last, as zstandard wants them.
+
+    Candidates themselves are not counted: a key that thousands of copies share stays new.
+    """
+    def count(batches):
+        found = Counter()
+        rows = lambda: pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
+                                                  names=["word", "uses"])
         for batch in batches:
-            found = [w for text in batch.column("text").to_pylist() if text
-                     for _, _, around in candidates(text) for w in _IDENTIFIER.findall(around)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["word"])
+            for text in batch.column("text").to_pylist():
+                at = 0
+                for start, end in candidates(text or ""):
+                    found.update(_WORD.findall(text, at, start))
+                    at = end
+                found.update(_WORD.findall(text or "", at))
+                if len(found) > COUNTED_AT_ONCE:
+                    yield rows()
+                    found.clear()
+        yield rows()
 
-    counts = docs.select("text").mapInArrow(words, "word string").groupBy("word").count().where("count > 1")
-    top = counts.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()
-    return "\n".join(row["word"] for row in reversed(top)).encode()
+    counts = docs.select("text").mapInArrow(count, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+    top = counts.where("uses > 1").orderBy(F.desc("uses"), "word").limit(DICTIONARY_WORDS).collect()
+    return "".join(row["word"] + "\n" for row in reversed(top)).encode()
 
 
 def find_secrets(docs: DataFrame, threshold: float = NOVELTY) -> DataFrame:
@@ -70,35 +93,40 @@ def find_secrets(docs: DataFrame, threshold: float = NOVELTY) -> DataFrame:
 
     n_assign, n_access and n_hex count the known shapes; base_sha256 is the
     SHA-256 of their spans, written kind:start:end in code points and joined
-    with commas; spans lists these and the ``novel`` ones likewise.
+    with commas; spans lists these and the ``novel`` ones likewise.  novelty holds
+    for each span in that order the compressed bytes that its value adds per
+    byte: about 1 for a random key, little for a placeholder or a plain word.
 
-    A null text counts as the empty text; without secrets, spans is empty and
-    the digest that of the empty string.  Repeated rows stay; an empty table
+    A null text counts as the empty text; without secrets, spans and novelty
+    are empty and the digest is that of the empty string.  Repeated rows stay; an empty table
     gives none.
     """
-    identifiers = docs.sparkSession.sparkContext.broadcast(common_identifiers(docs))
+    words = docs.sparkSession.sparkContext.broadcast(common_words(docs))
 
     def scan(batches):
-        content = identifiers.value
-        primed = {"dict_data": zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)} if len(
-            content) >= 8 else {}
-        compressor = zstandard.ZstdCompressor(level=3, write_content_size=False, **primed)
         spell = lambda spans: ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         for batch in batches:
             out = []
             for text in batch.column("text").to_pylist():
-                base = known_shapes(text or "")
-                novel = [(start, end, "novel") for start, end, around in candidates(text or "")
-                         if not any(s < end and start < e for s, e, _ in base)
-                         and novelty(text[start:end], around, compressor) >= threshold]
+                text = text or ""
+                base = known_shapes(text)
+                # What is measured of an assignment is the value, not the name before it.
+                found = [(span, novelty(text, SHAPES["assign"].match(text, *span[:2]).start(2) if span[2] == "assign" else span[0],
+                                        span[1], words.value)) for span in base]
+                for start, end in candidates(text):
+                    if not any(s < end and start < e for s, e, _ in base):
+                        added = novelty(text, start, end, words.value)
+                        if added >= threshold:
+                            found.append(((start, end, "novel"), added))
+                found.sort(key=lambda item: item[0][0])
                 kinds = [kind for *_, kind in base]
                 out.append((*(kinds.count(kind) for kind in SHAPES), hashlib.sha256(spell(base).encode()).hexdigest(),
-                            spell(sorted(base + novel, key=lambda span: span[0]) if novel else base)))
-            columns = list(zip(*out)) or [()] * 5
+                            spell(span for span, _ in found), [added for _, added in found]))
+            columns = list(zip(*out)) or [()] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]),
-                 *(pa.array(c, pa.string()) for c in columns[3:])],
-                names=["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
+                 *(pa.array(c, pa.string()) for c in columns[3:5]), pa.array(columns[5], pa.list_(pa.float64()))],
+                names=["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "novelty"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        scan, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
+        scan, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, novelty array<double>")

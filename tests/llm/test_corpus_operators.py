@@ -111,6 +111,10 @@ def test_repeated_passages_go_once(spark, empty):
     for i in (1, 2, 3):
         assert got[i].removed_lines >= 4 and got[i].text.startswith(own[i]) and got[i].text.endswith(own[i][::-1])
     assert got[0].node == "extra" and line_chunks.remove_repeated_chunks(empty).count() == 0
+    again = line_chunks.remove_repeated_chunks(line_chunks.remove_repeated_chunks(table))
+    assert again.columns == [*table.columns, "removed_lines"] and again.agg(F.sum("removed_lines")).first()[0] == 0
+    named = table.withColumn("removed_lines", F.lit("own"))
+    assert {r.removed_lines for r in line_chunks.drop_repeated_passages(named).collect()} == {"own"}
 
 
 def test_each_wording_of_a_passage_stays_once(spark):
