@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from berth.llm.shared import Steps
+
 SHAPES = {
     "assign": re.compile(r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.A),
     "access": re.compile(r"AKIA[A-Z0-9]{16,}"),
@@ -84,7 +86,15 @@ def common_words(docs: DataFrame) -> bytes:
         yield rows()
 
     counts = docs.select("text").mapInArrow(count, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
-    top = counts.where("uses > 1").orderBy(F.desc("uses"), "word").limit(DICTIONARY_WORDS).collect()
+    size = F.floor(F.log2("uses") * 8)
+    counts = Steps(docs.sparkSession, "common-words").keep(counts.where("uses > 1").withColumn("size", size), "counts")
+    # Every partition would send that many words to the driver; first leave out those surely too rare.
+    least, more = 0, 0
+    for row in counts.groupBy("size").count().orderBy(F.desc("size")).collect():
+        least, more = row["size"], more + row["count"]
+        if more >= DICTIONARY_WORDS:
+            break
+    top = counts.where(F.col("size") >= least).orderBy(F.desc("uses"), "word").limit(DICTIONARY_WORDS).collect()
     return "".join(row["word"] + "\n" for row in reversed(top)).encode()
 
 
