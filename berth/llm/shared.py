@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from berth.session import checkpoint_root, run_folder
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 WORD_WIDTH = 5
 
 _BLANK = np.zeros(256, bool)
@@ -176,5 +176,5 @@ def bound_memory(spark: SparkSession) -> None:
     Long texts would otherwise fill an executor that runs several tasks and
     their Python workers at once.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     spark.conf.set("parquet.block.size", str(16 << 20))
