@@ -146,6 +146,29 @@ def score(df: DataFrame, tree: Tree, feature_map: Mapping[str, str], out: str =
     return scored.select(*[c for c in df.columns], *[F.col(f"{out}.{f}").alias(f) for f in LEAF_FIELDS])
 
 
+def explained(df: DataFrame, tree: Tree, feature_map: Mapping[str, str]) -> DataFrame:
+    """Append ``base``, an ``<feature>_effect`` per feature, and the leaf's ``probability``, their sum.
+
+    ``base`` is the root's share of class 1.  Each step down a row's path
+    changes that share; the change is the effect of the feature that the node
+    splits on, or part of ``base`` where a node has no split.  A node without
+    training rows has share 0.
+    """
+    def walk(node_id: int, effects: dict[str, float]) -> str:
+        node = tree[node_id]
+        share = node.probability or 0.0
+        if node.is_leaf:
+            fields = [f"'{name}', {_double(value)}" for name, value in effects.items()]
+            return f"named_struct({', '.join(fields)}, 'probability', {_double(share)})"
+        credited = f"{node.feature}_effect" if node.feature else "base"
+        left, right = (walk(child, effects | {credited: effects[credited] + (tree[child].probability or 0.0) - share})
+                       for child in (node.left, node.right))
+        return f"CASE WHEN {condition_sql(node, feature_map)} THEN {left} ELSE {right} END"
+
+    start = {"base": tree[0].probability or 0.0} | {f"{name}_effect": 0.0 for name in feature_map}
+    return df.select("*", F.expr(walk(0, start)).alias("_explained")).select(*df.columns, "_explained.*")
+
+
 def tree_groups(trees: Mapping[int, Tree], nodes: int) -> list[list[int]]:
     """Artifact ids in groups of about ``nodes`` tree nodes each (at least one tree)."""
     groups: list[list[int]] = [[]]

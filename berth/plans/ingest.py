@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berth import layout
-from berth.operators import cleaning, trees
+from berth.operators import cleaning, trees, versions
 from berth.plans import common
 from berth.session import run_folder
 from berth.sources import delivered_csv, tables
@@ -121,6 +121,42 @@ def upsert_passengers_from_manifest(spark: SparkSession, base: str) -> DataFrame
     return upsert_into(spark, db, "passengers_raw", good).select(*layout.PASSENGER_COLUMNS)
 
 
+def load_history(spark: SparkSession, database: str, lines: DataFrame) -> DataFrame:
+    """Add delivered records to the stored ``passenger_states`` and derive ``passenger_history`` from them.
+
+    Every good record is kept with its file and line, so files may be loaded in
+    any order, and loading them again adds nothing.
+    """
+    states = tables.table_scan(spark, "passenger_states", database)
+    same = ["file", "line_no", layout.KEY]
+    new = delivered_csv.good_records(lines).withColumnRenamed("file_name", "file").join(states.select(*same), same, "left_anti")
+    tables.table_write(new.select(*states.columns), "passenger_states", database, mode="append")
+    values = [c for c in layout.PASSENGER_COLUMNS if c != layout.KEY]
+    last = (tables.table_scan(spark, "passenger_states", database).groupBy(layout.KEY, "file")
+            .agg(F.max_by(F.struct(*values), "line_no").alias("state")).select(layout.KEY, "file", "state.*"))
+    tables.table_write(versions.record_versions(last, layout.KEY, "file", values), "passenger_history", database)
+    return tables.table_scan(spark, "passenger_history", database)
+
+
+def start_history(spark: SparkSession, database: str, raw: DataFrame) -> None:
+    """Store the raw passenger rows as the first state of each record."""
+    first = raw.dropDuplicates([layout.KEY]).select(
+        F.lit(None).cast("string").alias("file"), F.lit(0).cast("bigint").alias("line_no"), *layout.PASSENGER_COLUMNS)
+    tables.table_write(first, "passenger_states", database)
+
+
+def passengers_as_of(history: DataFrame, file_name: str) -> DataFrame:
+    """The raw passenger table as it stood after ``file_name``, from the stored history."""
+    return versions.as_of_source(history, "file", file_name).select(*layout.PASSENGER_COLUMNS)
+
+
+def passenger_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every state of each passenger's record over all deliveries, with the files between which it held."""
+    db, _ = common.work_database(spark, "history")
+    start_history(spark, db, common.passengers(spark, base))
+    return load_history(spark, db, _lines(spark, base))
+
+
 def score_manifest_files(spark: SparkSession, base: str, artifact_id: int | None = None) -> DataFrame:
     """Parse delivered files, keep scorable records, score them with a saved tree."""
     a = artifact_id if artifact_id is not None else common.default_artifact(spark, base)

@@ -13,9 +13,10 @@ from pyspark.sql import types as T
 
 from berth import layout
 from berth.functions import tree_expr
-from berth.operators import exact_tree, mllib_trees, splits, trees, tuning
+from berth.operators import exact_tree, mllib_trees, segments, splits, trees, tuning
 from berth.plans import common
 from berth.session import cut_lineage, run_folder
+from berth.sources import tables
 
 # The exact small-feature tree: class and family counts by threshold, sex by category set.
 EXACT_NUMERIC = ["Pclass", "SibSp", "Parch"]
@@ -25,6 +26,9 @@ EXACT_CATEGORICAL = ["Sex"]
 NUMERIC = ["PassengerClass", "Age", "SiblingsSpouses", "ParentsChildren", "Fare"]
 CATEGORICAL = ["Sex", "Embarked"]
 
+# What a fare is predicted from, beside the categories.
+FARE_NUMERIC = ["Pclass", "SibSp", "Parch"]
+
 DEPTHS = [2, 3, 4, 5, 6]
 BINS = [16, 32, 48, 64]
 FOLDS = 5
@@ -208,5 +212,46 @@ def tune_logistic_regression(spark: SparkSession, base: str) -> DataFrame:
                          F.col("mean_score").alias("mean_accuracy"), (F.col("point") == best).alias("best"))
 
 
+# ---------------------------------------------------------------- fares and segments
+
+def fare_regression(spark: SparkSession, base: str) -> DataFrame:
+    """Predict every passenger's Fare with a regression tree, and fill in the missing ones.
+
+    The errors on the test rows are stored beside the predictions, in ``fare_errors``.
+    """
+    known = F.col("Fare").isNotNull() & ~F.isnan("Fare")
+    rows = common.keyed(common.passengers(spark, base, [layout.KEY, "Fare", *FARE_NUMERIC, *CATEGORICAL])).withColumn(
+        "part", F.when(known, F.col("part")).otherwise("missing"))
+    train = rows.where("part = 'train'")
+    if train.isEmpty():
+        raise ValueError("no training rows with a fare")
+    model = mllib_trees.fit_regression_tree(train, "Fare", FARE_NUMERIC, CATEGORICAL)
+    predicted = model.transform(rows).select(layout.KEY, "part", F.when(known, F.col("Fare")).otherwise(F.col("predicted")).alias("Fare"),
+                                             "predicted")
+    db, _ = common.work_database(spark, "fares")
+    tables.table_write(predicted, "predicted_fares", db)
+    predicted = tables.table_scan(spark, "predicted_fares", db)
+    tables.table_write(fare_errors(predicted), "fare_errors", db)
+    return predicted
+
+
+def fare_errors(predicted: DataFrame) -> DataFrame:
+    """Root mean squared error on the test rows: the tree's (``rmse``) and that of the training mean (``mean_rmse``)."""
+    mean = predicted.where("part = 'train'").agg(F.avg("Fare")).first()[0]
+    error = lambda guess: F.sqrt(F.avg(F.pow(F.col("Fare") - guess, 2)))
+    return predicted.where("part = 'test'").agg(F.count("*").alias("n_test"), error(F.col("predicted")).alias("rmse"),
+                                                error(F.lit(mean)).alias("mean_rmse"))
+
+
+def segment_passengers(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
+    """The segment of every clean passenger, found without the label; ``segment_profile`` is stored beside it."""
+    db, _ = common.work_database(spark, "segments")
+    numeric = [layout.TREE_FEATURES[name] for name in NUMERIC]
+    tables.table_write(segments.segment_rows(_clean(spark, base), numeric, CATEGORICAL, k), "segments", db)
+    segmented = tables.table_scan(spark, "segments", db)
+    tables.table_write(segments.segment_profile(segmented, numeric, layout.LABEL), "segment_profile", db)
+    return segmented.select(layout.KEY, "segment")
+
+
 def scored_by_tree(df: DataFrame, tree: tree_expr.Tree) -> DataFrame:
     return trees.tree_predict(df, tree, {n: n for n in NUMERIC + CATEGORICAL})

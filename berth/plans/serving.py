@@ -69,6 +69,18 @@ def batch_score_production_model(spark: SparkSession, base: str, model: str = "s
     return tables.table_scan(spark, "predictions", db)
 
 
+def explain_predictions(spark: SparkSession, base: str, model: str = "survival-classifier") -> DataFrame:
+    """How much every feature raised or lowered each clean passenger's probability under the served version of ``model``."""
+    events = registry.with_named_stages(
+        common.read(spark, base, "registry_events", ["seq", "name", "action", "version", "stage", "source"]))
+    version, artifact = production_artifact(events, common.read(spark, base, "run_log"), model)
+    trees = common.trees(spark, base, [artifact])
+    if artifact not in trees:
+        raise LookupError(f"artifact {artifact} of {model} v{version} is not among the saved trees")
+    explained = tree_expr.explained(common.clean_rows(spark, base), trees[artifact], layout.TREE_FEATURES)
+    return explained.select(layout.KEY, "base", *(f"{name}_effect" for name in layout.TREE_FEATURES), "probability")
+
+
 def promote_next(spark: SparkSession, events: DataFrame, runs: DataFrame, nodes: DataFrame, model: str,
                  appended: str) -> int | None:
     """Promote another live version of ``model`` with a saved tree: archive the

@@ -7,6 +7,8 @@ its run; ``Logs`` presents each log as the stored rows plus those appends.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,6 +168,46 @@ def promote_staged_models(spark: SparkSession, base: str) -> DataFrame:
     return result
 
 
+def retrain_on_outcomes(spark: SparkSession, base: str, name: str = MODEL_NAME, since: dt.datetime | None = None) -> DataFrame:
+    """Fit a new tree on the requests whose outcome is known, and compare it with the served one on the newest.
+
+    Outcomes observed from ``since`` on (default: the last UTC month that has
+    any) are kept for the test.  The new tree is logged as a run, registered as
+    the next version of ``name`` and moved to Staging.
+    """
+    logs = _logs(spark, base, "retraining")
+    outcomes = (common.read(spark, base, "boarding_outcomes", ["request_id", "observed_at", layout.LABEL])
+                .where(F.col(layout.LABEL).isNotNull()).dropDuplicates(["request_id"]))
+    requests = common.scorable(common.read(spark, base, "boarding_feed", ["request_id", *layout.SCORABLE])).dropDuplicates(["request_id"])
+    rows = cut_lineage(requests.join(outcomes, "request_id").withColumn("observed", F.unix_micros("observed_at")))
+    latest = rows.agg(F.max("observed")).first()[0] or 0
+    since = since or dt.datetime.fromtimestamp(latest // 1_000_000, dt.timezone.utc).replace(day=1, hour=0, minute=0, second=0)
+    old = F.col("observed") < int(since.timestamp() * 1_000_000)
+    train = rows.where(old)
+    if train.isEmpty():
+        raise ValueError("no outcomes to train on")
+    features = [F.col(source).alias(feature) for feature, source in layout.TREE_FEATURES.items()]
+    model = modeling.fit_tree(train.select(layout.LABEL, *features), 5, 32)
+    path = f"{logs.root}/tree"
+    nodes = mllib_trees.node_rows(spark, model, modeling.NUMERIC + modeling.CATEGORICAL, path)
+
+    try:
+        _, artifact = serving.production_artifact(registry.with_named_stages(logs.registry()), logs.run_log(), name)
+        served = common.trees(spark, base, [artifact]).get(artifact)
+    except LookupError:
+        served = None
+    leaf = lambda tree: tree_expr.compile_tree(tree, layout.TREE_FEATURES)
+    share = F.coalesce(leaf(mllib_trees.as_tree(nodes))["probability"], F.lit(0.0)).alias("probability")
+    scored = rows.select("request_id", F.when(old, "train").otherwise("test").alias("part"), layout.LABEL, share,
+                         (leaf(served)["prediction"] if served else F.lit(None).cast("double")).alias("served_prediction"))
+    compared = cut_lineage(scored.select("request_id", "part", layout.LABEL, "served_prediction", "probability",
+                                         (F.col("probability") > 0.5).cast("double").alias("prediction")))
+    accuracy = metrics.accuracy(compared.where("part = 'test'"), layout.LABEL).first()["accuracy"]
+    run_id, _ = log_run(logs, "retrained_model", {"maxDepth": "5", "maxBins": "32", "path": path}, accuracy, save_tree(logs, nodes))
+    register_and_promote(logs, name, run_id, "Staging")
+    return compared
+
+
 def save_and_serve_fitted_model(spark: SparkSession, base: str, name: str = "survival-pipeline") -> DataFrame:
     """Save a whole fitted pipeline, register it in Production, load it back from there, and score every clean
     passenger with it twice: in batch and as a stream.  One row per passenger row and mode."""

@@ -10,6 +10,7 @@ lost or repeated rows would show in the result.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import zip_longest
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from berth.streaming import streams
 
 LATE_ALERT_SECONDS = 10 * 60
 ON_TIME_SECONDS = 60 * 60
+LABELLED_COLUMNS = ["request_id", "received_at", "observed_at", "PassengerId", "Survived", "Pclass", "Name", "Sex", "Age",
+                    "SibSp", "Parch", "Ticket", "Fare", "Cabin", "Embarked"]
 
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
@@ -205,6 +208,32 @@ def hourly_request_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     return count_requests_by_hour(spark, arrival_increments(_feed(spark, base)), run_folder(spark, "hourly"))[0]
 
 
+def label_requests(spark: SparkSession, requests: list[DataFrame], outcomes: list[DataFrame], root: str, target: str) -> DataFrame:
+    """Append each request to the table ``target`` once both it and its outcome have arrived, in whichever order.
+
+    Both sides arrive in increments, with a restart after each.  A request waits
+    for its outcome without a time limit, and copies may come any time later, so
+    the state keeps an entry per request; it lies on disk, divided by request id.
+    """
+    for increments in zip_longest(requests, outcomes):
+        for rows, side in zip(increments, ("requests", "outcomes")):
+            if rows is not None:
+                streams.append_to_source(rows, f"{root}/{side}")
+        asked, observed = (streams.read_source(spark, f"{root}/{side}", rows[0].schema, None).dropDuplicates(["request_id"])
+                           for side, rows in (("requests", requests), ("outcomes", outcomes)))
+        streams.to_table(asked.join(observed, "request_id").select(*LABELLED_COLUMNS), target, f"{root}/checkpoint")
+    return spark.read.table(target)
+
+
+def label_requests_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Join scoring requests with their observed outcomes as both arrive, into a labelled table for the next training."""
+    db, root = common.work_database(spark, "labelled")
+    requests = arrival_increments(_feed(spark, base).drop("requested_at", "sender"))
+    known = common.read(spark, base, "boarding_outcomes", ["request_id", "observed_at", layout.LABEL]).where(F.col(layout.LABEL).isNotNull())
+    return label_requests(spark, requests, arrival_increments(known, "observed_at"), f"{root}/streams",
+                          tables.qualified(db, "labelled_requests"))
+
+
 def stream_score_with_registry(spark: SparkSession, base: str, model: str = "survival-classifier") -> DataFrame:
     """Score the clean table as a stream with whichever version is in Production when
     each micro-batch runs; a promotion between runs switches the model used."""

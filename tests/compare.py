@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["passengers", "manifest_lines", "boarding_feed", "run_log", "registry_events", "tree_nodes",
+TABLES = ["passengers", "manifest_lines", "boarding_feed", "boarding_outcomes", "run_log", "registry_events", "tree_nodes",
           "notebook_users"]
 
 
