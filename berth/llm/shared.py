@@ -76,6 +76,7 @@ def text_batches(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
         end = min(len(texts), max(first + 1, end))
         yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
+    pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -171,10 +172,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
 
 
 def bound_memory(spark: SparkSession) -> None:
-    """Let the session pass texts to Python in small batches and write small Parquet row groups.
+    """Let the session read texts and pass them to Python in small batches, and write small Parquet row groups.
 
     Long texts would otherwise fill an executor that runs several tasks and
     their Python workers at once.
     """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     spark.conf.set("parquet.block.size", str(16 << 20))
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", "512")
