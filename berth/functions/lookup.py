@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from berth.functions import scan
 
+# Whole rows are carried along the time axis, so a block holds fewer of them than one of plain running sums.
+AS_OF_BLOCK_ROWS = 200_000
+
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str, total: int) -> DataFrame:
     """Left join of ``rows`` with one ``table`` row per key, safe for keys that hold many rows.
@@ -38,5 +41,5 @@ def as_of(rows: DataFrame, time: str, events: DataFrame, event_time: str, keys:
     axis = lambda column, later: (F.unix_micros(column) * 2 + later).alias("_at")
     both = events.select(*keys, axis(event_time, 0), latest.alias("_event")).unionByName(
         rows.select(*keys, axis(time, 1), F.struct(*rows.columns).alias("_row")), allowMissingColumns=True)
-    carried = scan.running(both, keys, "_at", "_event", how="max", out="_latest")
+    carried = scan.running(both, keys, "_at", "_event", how="max", out="_latest", block_rows=AS_OF_BLOCK_ROWS)
     return carried.where("_row is not null").select("_row.*", *(F.col(f"_latest.{v}").alias(v) for v in values))

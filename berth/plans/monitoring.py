@@ -11,6 +11,7 @@ from berth.functions.columns import all_present
 from berth.functions.lookup import as_of
 from berth.operators import registry
 from berth.plans import common, tracking
+from berth.session import cut_lineage
 from berth.sources import delivered_csv
 from berth.streaming.streams import late_by
 
@@ -32,16 +33,14 @@ def online_accuracy_by_month(spark: SparkSession, base: str, model: str = "survi
                 .where(F.col(layout.LABEL).isNotNull()).dropDuplicates(["request_id"]))
     requests = (common.scorable(common.read(spark, base, "boarding_feed", ["request_id", "received_at", *layout.SCORABLE]))
                 .dropDuplicates(["request_id"]).join(outcomes, "request_id"))
-    served = as_of(requests, "received_at", events, "logged_at", [], "seq", ["version"]).where("version is not null")
     versions = life.select("version", "source").join(tracking.saved_artifacts(common.read(spark, base, "run_log")), "source")
-    saved = {r["version"]: r["artifact_id"] for r in versions.join(served.select("version").distinct(), "version").collect()}
-    trees = common.trees(spark, base, sorted({a for a in saved.values() if a is not None}))
-    saved = {version: artifact for version, artifact in saved.items() if artifact in trees}
-    if not saved:
+    events = events.join(versions.select("version", "artifact_id"), "version", "left")
+    served = cut_lineage(as_of(requests, "received_at", events, "logged_at", [], "seq", ["version", "artifact_id"])
+                         .where("artifact_id is not null"))
+    trees = common.trees(spark, base, [r["artifact_id"] for r in served.select("artifact_id").distinct().collect()])
+    if not trees:
         return spark.createDataFrame([], "month string, version int, n bigint, n_correct bigint, accuracy double")
-    artifact = F.create_map(*(F.lit(x) for pair in saved.items() for x in pair))[F.col("version")].alias("served_by")
-    scored = tree_expr.score_many(served.select("*", artifact).where("served_by is not null"), trees, layout.TREE_FEATURES,
-                                  keep=["received_at", "version", "served_by", layout.LABEL]).where("artifact_id = served_by")
+    scored = tree_expr.score_assigned(served, trees, layout.TREE_FEATURES, "artifact_id")
     right = F.count_if(F.col("prediction") == F.col(layout.LABEL))
     return (scored.groupBy(F.date_format("received_at", "yyyy-MM").alias("month"), F.col("version").cast("int").alias("version"))
             .agg(F.count("*").alias("n"), right.alias("n_correct"), (right / F.count("*")).alias("accuracy")))

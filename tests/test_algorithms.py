@@ -272,6 +272,18 @@ def test_trees_compiled_in_groups_score_as_one(spark):
     assert tree_expr.score_many(rows, {}, layout.TREE_FEATURES, [layout.KEY]).count() == 0
 
 
+def test_each_row_passes_through_its_own_tree(spark):
+    base = dataset("odd")
+    models = dict(sorted(common.trees(spark, base).items())[:3])
+    names = F.array(*map(F.lit, [*models, -1, None]))
+    rows = (common.clean_raw(common.passengers(spark, base, [layout.KEY] + layout.REQUIRED)).distinct()
+            .withColumn("served_by", F.get(names, (F.col(layout.KEY) % (len(models) + 2)).cast("int"))))
+    want = tree_expr.score_many(rows, models, layout.TREE_FEATURES, rows.columns).where("artifact_id = served_by")
+    for size in ({}, {"group_nodes": 1}):
+        got = tree_expr.score_assigned(rows, models, layout.TREE_FEATURES, "served_by", **size)
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.drop("artifact_id").collect()))
+
+
 def test_exact_tree_with_missing_values_and_many_categories(spark):
     """Missing numbers and categories go right; a feature may have as many values as rows."""
     rows = [(int(i % 7 < 3), None if i % 5 == 0 else i / 3, None if i % 4 == 0 else f"c{i % 7}", 0) for i in range(700)]
