@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from berth.llm import quality_gam, toxicity_cnn
@@ -32,3 +33,14 @@ def test_held_out_texts_are_told_apart(corpus, score, label):
     assert len(known) > 150 and (known["predicted"] == known[label]).mean() > 0.9
     assert score(docs, labels.limit(0)).select("score").distinct().count() == 1
     assert score(docs.limit(0), labels).count() == 0
+
+
+def test_every_labelled_text_is_learnt_from(corpus):
+    docs, labels = corpus
+    rows, shards = toxicity_cnn.labelled_slots(docs, labels, shard_texts=100)
+    known = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").distinct()
+    want = docs.join(known, "doc_id").where(~toxicity_cnn.held_out()).count()
+    sizes = toxicity_cnn.sum_over_shards(rows, shards, lambda texts, y, aside: np.array([1, len(texts), y.sum()]))
+    assert shards > 5 and list(sizes[:2]) == [shards, want] and 0 < sizes[2] < want
+    scored = toxicity_cnn.score_toxicity(docs, labels, shard_texts=100).where("held_out").join(known, "doc_id").toPandas()
+    assert (scored["predicted"] == scored["toxic"]).mean() > 0.9
