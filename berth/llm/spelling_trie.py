@@ -8,6 +8,10 @@ behind its first n // 2.  So every word starts half-way down the trie, once as
 it is written and once backwards, and the crowded nodes near the root are never
 searched.  A state that has used its edit lives on only if the next letter
 leads on from its node.
+
+Nodes, edges and words grow with the vocabulary, and their stored files are far
+smaller than the same rows in memory.  So joins with them ask for a merge join:
+Spark would judge them by their files and gather them whole to broadcast them.
 """
 
 from __future__ import annotations
@@ -90,7 +94,7 @@ def _trie(words: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
         .drop("begins"), "nodes")
     total = nodes.agg(F.sum("uses")).first()[0] or 0
     paths = steps.keep(
-        look_up(prefixes, nodes, "node", "uses", total).where("nexts is not null").groupBy("spelled", "n")
+        look_up(prefixes, nodes.hint("merge"), "node", "uses", total).where("nexts is not null").groupBy("spelled", "n")
         .agg(F.sort_array(F.collect_list(F.struct("depth", "node", "nexts"))).alias("path")), "paths")
     pairs = paths.select("spelled", "n", F.inline(F.arrays_zip(
         F.expr("slice(path, 1, size(path) - 1)").alias("top"), F.expr("slice(path, 2, size(path) - 1)").alias("below"))))
@@ -99,7 +103,7 @@ def _trie(words: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
         F.first(F.expr("substring(spelled, top.depth + 1, below.depth - top.depth)")).alias("label"),
         F.first("below.nexts").alias("nexts"), F.max(F.when(ends, F.col("spelled"))).alias("near"),
         F.max(F.when(ends, F.col("n"))).alias("near_n"))
-        .join(nodes.select("node", "uses"), "node"))
+        .join(nodes.select("node", "uses").hint("merge"), "node"))
     first = paths.select("spelled", F.col("path")[0]["depth"].alias("position"), F.col("path")[0]["node"].alias("node"),
                          F.lit(0).alias("edits"))
     return first, steps.keep(edges.withColumn("crowded", F.col("uses") * 1000 >= total).drop("uses"), "edges")
@@ -114,7 +118,7 @@ def _step(states: DataFrame, edges: DataFrame) -> DataFrame:
     at most one edge per letter, so the edges of those are broadcast.
     """
     crowded = F.broadcast(edges.where("crowded").drop("crowded"))
-    calm = edges.where("not crowded").drop("crowded")
+    calm = edges.where("not crowded").drop("crowded").hint("merge")
     elsewhere = states.join(crowded.select("node").distinct(), "node", "left_anti")
     met = states.join(crowded, "node").unionByName(elsewhere.join(calm, "node"))
     met = met.withColumn("m", F.length("label")).withColumn("part", F.expr("substring(spelled, position + 1, m + 1)"))
@@ -160,7 +164,7 @@ def _roots(links: DataFrame, steps: Steps) -> DataFrame:
     """(word, root): from every ``word`` along its ``form`` to the last one, doubling the distance each time."""
     roots, turn = steps.keep(links.select("word", F.col("form").alias("root")), "roots-0"), 0
     while True:
-        beyond = roots.select(F.col("word").alias("root"), F.col("root").alias("beyond"))
+        beyond = roots.select(F.col("word").alias("root"), F.col("root").alias("beyond")).hint("merge")
         if roots.join(beyond, "root", "left_semi").isEmpty():
             return roots
         turn += 1
@@ -186,9 +190,9 @@ def spelling_variants(docs: DataFrame, least_letters: int = LEAST_LETTERS, least
     near = (near_words(words, steps).groupBy("word").agg(F.collect_set(F.struct((-F.col("near_n")).alias("less"), "near")).alias("near"))
             .select("word", F.size("near").cast("long").alias("n_near"), F.array_min("near").alias("best")))
     formed = steps.keep(
-        words.join(near, "word", "left").withColumn("common", -F.col("best.less") >= F.col("n") * dominance)
+        words.join(near.hint("merge"), "word", "left").withColumn("common", -F.col("best.less") >= F.col("n") * dominance)
         .select("word", "n", F.when(F.col("common"), F.col("best.near")).alias("form"),
                 F.when(F.col("common"), -F.col("best.less")).alias("form_n"), F.coalesce("n_near", F.lit(0)).alias("n_near")), "forms")
     roots = _roots(formed.where("form is not null"), steps)
-    return steps.finish(formed.join(roots, "word", "left").select(
+    return steps.finish(formed.join(roots.hint("merge"), "word", "left").select(
         "word", "n", "form", "form_n", F.coalesce("root", "word").alias("root"), "n_near"))

@@ -6,6 +6,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from berth.llm import spelling_trie
+from berth.llm.shared import Steps
 from berth.llm.spelling_trie import spelling_variants
 
 SCHEMA = "doc_id long, text string, word string"
@@ -57,3 +59,11 @@ def test_tables_without_words(spark):
     assert spelling_variants(none).isEmpty() and spelling_variants(none.where(F.lit(False))).isEmpty()
     single = spark.createDataFrame([(1, "lonely " * 5, "extra")], SCHEMA)
     assert [tuple(r) for r in spelling_variants(single).collect()] == [("lonely", 5, None, None, "lonely", 0)]
+
+
+def test_only_crowded_edges_are_broadcast(spark):
+    words = spark.createDataFrame([(f"word{i:04d}".translate(str.maketrans("0123456789", "abcdefghij")), 9) for i in range(300)],
+                                  "word string, n long")
+    states, edges = spelling_trie._trie(words, Steps(spark, "few-broadcasts"))
+    plan = spelling_trie._step(states, edges)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and plan.count("SortMergeJoin") == 1
