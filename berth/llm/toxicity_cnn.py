@@ -3,7 +3,7 @@
 A word's vector is the sum of the vectors of its hash and of the hash of its
 beginning, so inflected and compound forms share what their stem has taught.
 Filters of one to three words slide over the text; the largest response of each
-filter anywhere in the text goes into a logistic output.  Every partition of the
+filter anywhere in the text goes into a logistic output.  Every shard of the
 texts trains a copy of the network with numpy; after each epoch the copies are
 averaged.
 """
@@ -13,6 +13,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from copy import deepcopy
 from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from berth.functions import scan
-from berth.llm.shared import hash_spans, held_out, text_batches, word_spans
+from berth.llm.shared import hash_spans, held_out, in_bits, membership_bits, text_batches, word_spans
 from berth.session import cut_lineage
 
 SHARD_TEXTS = 8_000
@@ -134,7 +136,7 @@ class Training:
         """One row of numbers; the sum of several such rows holds what ``averaged`` needs."""
         shared, words = self.arrays()
         return np.concatenate([[1, self.step, self.model.intercept], *(a.ravel() for a in shared), self.touched,
-                               *((a * self.touched[:, None]).ravel() for a in words)], dtype=np.float32, casting="unsafe")
+                               *(np.where(self.touched[:, None], a, 0).ravel() for a in words)], dtype=np.float32, casting="unsafe")
 
     def averaged(self, total: np.ndarray) -> Training:
         """The mean of the trainings packed in ``total``: of a word's vector, only over those that met the word."""
@@ -211,51 +213,67 @@ def word_evidence(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 
 def labelled_slots(docs: DataFrame, labels: DataFrame, shard_texts: int) -> tuple[DataFrame, int]:
-    """(doc_id, y, lang, slots) of every labelled text outside the held-out quarter, and the number of its partitions.
+    """(shard, doc_id, y, lang, slots) of every labelled text outside the held-out quarter, and the number of shards.
 
-    A partition has about ``shard_texts`` texts, chosen by id, so the cluster's size does not change what is learnt.
+    A shard has about ``shard_texts`` texts, chosen by id, so the cluster's size does not change what is learnt.
+    Only the word slots of texts that may have a label are shuffled, once, for the join and the shards together.
     """
+    key, lang = F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
+    known = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
+             .groupBy(key.alias("doc_id")).agg(F.max("toxic").cast("int").alias("y")))
+    shards = max(1, -(-known.count() // shard_texts))
+    wanted = docs.sparkSession.sparkContext.broadcast(
+        membership_bits(known.select(F.xxhash64("doc_id").alias("hash")), "hash"))
+
     def slots(batches):
         for batch in batches:
-            found = [own[at[i]:at[i + 1]].astype(np.int32).tobytes() for _, _, own, at in word_slots(batch.column("text"))
+            batch = batch.filter(pa.array(in_bits(wanted.value, batch.column("hash").to_numpy())))
+            found = [own[at[i]:at[i + 1]].astype(np.uint16).tobytes() for _, _, own, at in word_slots(batch.column("text"))
                      for i in range(len(at) - 1)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), batch.column("y").cast(pa.int32()),
-                                              batch.column("lang"), pa.array(found, pa.binary())],
-                                             names=["doc_id", "y", "lang", "slots"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), pa.array(found, pa.binary())],
+                                             names=["doc_id", "lang", "slots"])
 
-    known = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
-             .groupBy("doc_id").agg(F.max("toxic").alias("y")))
-    shards = max(1, -(-known.count() // shard_texts))
-    lang = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
-    rows = (docs.select("doc_id", lang.alias("lang"), "text").join(known, "doc_id").select("doc_id", "y", "lang", "text")
-            .mapInArrow(slots, "doc_id long, y int, lang string, slots binary"))
-    return cut_lineage(rows.repartition(shards, "doc_id")), shards
+    def sharded(rows):
+        return rows.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards))).repartitionById(shards, "shard")
+
+    texts = (docs.select(key.alias("doc_id"), lang.alias("lang"), "text", F.xxhash64(key).alias("hash"))
+             .mapInArrow(slots, "doc_id long, lang string, slots binary"))
+    rows = sharded(texts).join(sharded(known).hint("merge"), ["shard", "doc_id"])
+    return cut_lineage(rows.select("shard", "doc_id", "y", "lang", "slots")), shards
 
 
 def sum_over_shards(rows: DataFrame, shards: int, numbers: Callable) -> np.ndarray:
-    """Sum of ``numbers(texts, y, aside)`` over all partitions; one text in five is set ``aside``.
+    """Sum of ``numbers(texts, y, aside)`` over all shards; one text in five is set ``aside``.
 
-    The rows of numbers are added up by ever fewer tasks, so the driver gets one.
+    Where there are more shards than cores, a task takes several in turn (up to
+    ``ADDED_AT_ONCE``) and passes on only their sum.  The sums are added up by
+    ever fewer tasks, so the driver gets one.
     """
     def work(batches):
-        found = sorted((i, slots, y) for batch in batches for i, slots, y in zip(
-            *(batch.column(name).to_pylist() for name in ("doc_id", "slots", "y"))))
-        texts = [np.frombuffer(slots, np.int32).reshape(-1, 2) for _, slots, _ in found]
-        row = numbers(texts, np.array([y for *_, y in found], float), np.arange(len(found)) % 5 == 4)
-        yield pa.RecordBatch.from_arrays([pa.array([row.astype(np.float32).tobytes()], pa.binary())], names=["numbers"])
+        total = 0
+        each = (row for batch in batches for row in zip(
+            *(batch.column(name).to_pylist() for name in ("shard", "doc_id", "slots", "y"))))
+        for _, shard in groupby(each, itemgetter(0)):
+            found = sorted(shard)
+            texts = [np.frombuffer(slots, np.uint16).reshape(-1, 2) for _, _, slots, _ in found]
+            row = numbers(texts, np.array([y for *_, y in found], float), np.arange(len(found)) % 5 == 4)
+            total = total + row.astype(np.float32)
+        yield from packed_sum(total)
 
     def add(batches):
-        total = 0
-        for batch in batches:
-            for value in batch.column("numbers"):
-                total = total + np.frombuffer(value.as_buffer(), np.float32)
+        yield from packed_sum(sum(np.frombuffer(value.as_buffer(), np.float32)
+                                  for batch in batches for value in batch.column("numbers")))
+
+    def packed_sum(total):
         if np.ndim(total):
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["numbers"])
 
-    sums = rows.mapInArrow(work, "numbers binary")
-    while shards > 1:
-        shards = -(-shards // ADDED_AT_ONCE)
-        sums = sums.repartition(shards).mapInArrow(add, "numbers binary")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shards, max(cores, -(-shards // ADDED_AT_ONCE)))
+    sums = rows.coalesce(tasks).mapInArrow(work, "numbers binary")
+    while tasks > 1:
+        tasks = -(-tasks // ADDED_AT_ONCE)
+        sums = sums.repartition(tasks).mapInArrow(add, "numbers binary")
     found = sums.collect()
     return np.frombuffer(found[0]["numbers"], np.float32) if found else numbers([], np.zeros(0), np.zeros(0, bool))
 
@@ -263,7 +281,7 @@ def sum_over_shards(rows: DataFrame, shards: int, numbers: Callable) -> np.ndarr
 def train(rows: DataFrame, shards: int, epochs: int = 8, seed: int = 1) -> ConvolutionalModel:
     """Fit the network by Adam on all ``rows``.
 
-    In every epoch each partition passes over its texts from the same start, and
+    In every epoch each shard passes over its texts from the same start, and
     what they have learnt is averaged.  The epoch that predicts the texts set
     aside best is kept.  Without rows of both labels the model answers the share
     of label 1.
@@ -289,10 +307,11 @@ def train(rows: DataFrame, shards: int, epochs: int = 8, seed: int = 1) -> Convo
             for part in np.array_split(own, -(-len(own) // 64) or 1):
                 p = np.clip(state.model.score(*joined([texts[i] for i in part])), 1e-6, 1 - 1e-6)
                 loss -= float(np.where(y[part] == 1, np.log(p), np.log(1 - p)).sum())
+            if turn == epochs:
+                return np.array([loss])
             new = deepcopy(state)
             new.touched[:] = False
-            if turn < epochs:
-                new.learn([texts[i] for i in np.flatnonzero(~aside)], y[~aside], uses, turn, seed=seed)
+            new.learn([texts[i] for i in np.flatnonzero(~aside)], y[~aside], uses, turn, seed=seed)
             return np.append(loss, new.packed() * (new.step > state.step))
 
         total = sum_over_shards(rows, shards, learn)
@@ -322,7 +341,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, shard_texts: int = SH
 
     def score(batches):
         for batch in batches:
-            found = [model.score(*joined([np.frombuffer(s.as_buffer(), np.int32).reshape(-1, 2)]))[0] for s in batch.column("slots")]
+            found = [model.score(*joined([np.frombuffer(s.as_buffer(), np.uint16).reshape(-1, 2)]))[0] for s in batch.column("slots")]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("y"), pa.array(found, pa.float64())],
                                              names=["lang", "y", "score"])
 

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from berth.llm import quality_gam, toxicity_cnn
 
@@ -44,3 +45,11 @@ def test_every_labelled_text_is_learnt_from(corpus):
     assert shards > 5 and list(sizes[:2]) == [shards, want] and 0 < sizes[2] < want
     scored = toxicity_cnn.score_toxicity(docs, labels, shard_texts=100).where("held_out").join(known, "doc_id").toPandas()
     assert (scored["predicted"] == scored["toxic"]).mean() > 0.9
+
+
+def test_a_task_passes_on_one_sum_for_all_its_shards(spark, corpus):
+    rows, shards = toxicity_cnn.labelled_slots(*corpus, shard_texts=30)
+    shards_by_task = toxicity_cnn.sum_over_shards(
+        rows, shards, lambda texts, y, aside: np.eye(shards)[TaskContext.get().partitionId()])
+    assert shards_by_task.sum() == shards > 4 * spark.sparkContext.defaultParallelism
+    assert np.count_nonzero(shards_by_task) == spark.sparkContext.defaultParallelism
